@@ -34,8 +34,14 @@ CSV_WRITE = {
     "lineSep": "\n",
     **TIME_FORMATS,
 }
+# On read, an unquoted empty field is NULL and a quoted "" the empty string:
+# Spark maps a field to NULL when it equals ``nullValue``, so ``nullValue`` is
+# set to a control-character marker that text exports do not contain, which
+# leaves only the unquoted empty field (the parser's own NULL) as NULL.
+CSV_NULL_MARKER = "\u0000\u0001"
 CSV_READ = {
     "header": "true",
+    "nullValue": CSV_NULL_MARKER,
     "sep": ",",
     "quote": '"',
     "escape": '"',
