@@ -122,7 +122,7 @@ def _grouping_id(members) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(_SET_COLUMNS) if c not in members)
 
 
-def suite_partials(df: DataFrame, cols: SalesColumns = SalesColumns()) -> DataFrame:
+def suite_partials(df: DataFrame, cols: SalesColumns = SalesColumns(), sets=tuple(_SETS)) -> DataFrame:
     """The shared pass: per grouping set, ``sum(sales)`` as ``_p0`` and ``count(sales)`` as ``_p1``.
 
     One scan feeds an ``Expand`` of four copies per row and a map-side partial
@@ -138,14 +138,25 @@ def suite_partials(df: DataFrame, cols: SalesColumns = SalesColumns()) -> DataFr
         F.to_date("sold_at").alias("sale_date"),
         "sales",
     )
-    sets = [[F.col(c) for c in members] for members in _SETS.values()]
+    sets = [[F.col(c) for c in _SETS[key]] for key in sets]
     return sales.groupingSets(sets, *[F.col(c) for c in _SET_COLUMNS]).agg(
         F.sum("sales").alias("_p0"), F.count("sales").alias("_p1"), F.grouping_id().alias("_gid")
     )
 
 
+# Grouping sets each report is rolled up from.
+REPORT_SETS = {
+    "hour_band_sales": "hour_class",
+    "four_week_sales": "day",
+    "ninety_day_sales": "day",
+    "route_class_sales": "route_class",
+    "service_class_sales": "service_class",
+    "hour_class_sales": "hour_class",
+}
+
+
 def reports_from_partials(
-    partials: DataFrame, sum_type, bands=STANDARD_BANDS, ordered: bool = True
+    partials: DataFrame, sum_type, bands=STANDARD_BANDS, ordered: bool = True, names=tuple(REPORT_SETS)
 ) -> dict[str, DataFrame]:
     """Roll the shared-pass partials up into the six reports.
 
@@ -185,14 +196,15 @@ def reports_from_partials(
             .agg(F.sum("_p0").cast(sum_type).alias("total_sales"))
         )
 
-    return {
-        "hour_band_sales": maybe_sorted(bands_out, "pos").select("hour_band", "total_sales"),
-        "four_week_sales": maybe_sorted(periods(28), "window_start"),
-        "ninety_day_sales": maybe_sorted(periods(90), "window_start"),
-        "route_class_sales": grouping_set("route_class").select("route", "travel_class", mean()),
-        "service_class_sales": grouping_set("service_class").select("service_type", "travel_class", mean()),
-        "hour_class_sales": grouping_set("hour_class").select("sale_hour", "travel_class", mean()),
+    build = {
+        "hour_band_sales": lambda: maybe_sorted(bands_out, "pos").select("hour_band", "total_sales"),
+        "four_week_sales": lambda: maybe_sorted(periods(28), "window_start"),
+        "ninety_day_sales": lambda: maybe_sorted(periods(90), "window_start"),
+        "route_class_sales": lambda: grouping_set("route_class").select("route", "travel_class", mean()),
+        "service_class_sales": lambda: grouping_set("service_class").select("service_type", "travel_class", mean()),
+        "hour_class_sales": lambda: grouping_set("hour_class").select("sale_hour", "travel_class", mean()),
     }
+    return {name: build[name]() for name in names}
 
 
 def report_suite(
