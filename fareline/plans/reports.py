@@ -226,9 +226,98 @@ def sales_sum_type(df: DataFrame, cols: SalesColumns = SalesColumns()):
     return result_type(sales_roles(df, cols), "sales", MEASURES["sum"])
 
 
+def stacked_from_partials(partials: DataFrame, sum_type, bands=STANDARD_BANDS, names=tuple(REPORT_SETS)) -> DataFrame:
+    """The reports in ``names``, stacked, rolled up from the shared-pass partials in one plan.
+
+    Every partial row is mapped, by expressions only, to the report rows it
+    contributes to: a route-class row to one ``route_class_sales`` row, an
+    hour-class row to one ``hour_class_sales`` row and to each standard band
+    holding its hour, a day row to its 28-day and 90-day periods. One small
+    aggregate then merges the contributions. Each band also gets an empty
+    contribution, so all bands appear even without sales.
+    """
+    spark = partials.sparkSession
+    gid = F.col("_gid")
+    wanted = set(names)
+
+    def row(report: str, key1, key2) -> F.Column:
+        return F.struct(
+            F.lit(report).alias("report"), key1.cast("string").alias("key1"), key2.cast("string").alias("key2")
+        )
+
+    none = F.lit(None).cast("string")
+    hour = F.col("sale_hour")
+    band_list = F.array(
+        *[F.struct(F.lit(f"{lo}-{hi}").alias("label"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for lo, hi in bands]
+    )
+    per_set: dict[str, list[F.Column]] = {k: [] for k in _SETS}
+    if "route_class_sales" in wanted:
+        per_set["route_class"].append(F.array(row("route_class_sales", F.col("route"), F.col("travel_class"))))
+    if "service_class_sales" in wanted:
+        per_set["service_class"].append(
+            F.array(row("service_class_sales", F.col("service_type"), F.col("travel_class")))
+        )
+    if "hour_class_sales" in wanted:
+        per_set["hour_class"].append(F.array(row("hour_class_sales", hour, F.col("travel_class"))))
+    if "hour_band_sales" in wanted:
+        per_set["hour_class"].append(
+            F.transform(
+                F.filter(band_list, lambda b: (hour >= b["lo"]) & (hour <= b["hi"])),
+                lambda b: row("hour_band_sales", b["label"], none),
+            )
+        )
+    day = F.col("sale_date")
+    for report, n_days in (("four_week_sales", 28), ("ninety_day_sales", 90)):
+        if report in wanted:
+            per_set["day"].append(
+                F.when(
+                    day.isNotNull(),
+                    F.array(
+                        row(
+                            report,
+                            day_period_start(day, n_days).cast("string"),
+                            day_period_end(day, n_days).cast("string"),
+                        )
+                    ),
+                ).otherwise(F.array().cast("array<struct<report:string,key1:string,key2:string>>"))
+            )
+    targets = None
+    for key, parts in per_set.items():
+        if not parts:
+            continue
+        arr = parts[0] if len(parts) == 1 else F.concat(*parts)
+        cond = gid == _grouping_id(_SETS[key])
+        targets = F.when(cond, arr) if targets is None else targets.when(cond, arr)
+    contributions = partials.select(F.explode(targets).alias("r"), "_p0", "_p1").select("r.*", "_p0", "_p1")
+    if "hour_band_sales" in wanted:
+        empty_bands = spark.createDataFrame(
+            [("hour_band_sales", f"{lo}-{hi}", None, None, 0) for lo, hi in bands],
+            f"report string, key1 string, key2 string, _p0 {sum_type.simpleString()}, _p1 bigint",
+        )
+        contributions = contributions.unionByName(empty_bands)
+    sums = ("hour_band_sales", "four_week_sales", "ninety_day_sales")
+    is_sum = F.col("report").isin(*sums)
+    return (
+        contributions.groupBy("report", "key1", "key2")
+        .agg(F.sum("_p0").alias("_s"), F.sum("_p1").alias("_c"))
+        .select(
+            "report",
+            "key1",
+            "key2",
+            F.when(is_sum, F.col("_s")).cast(DecimalType(20, 2)).alias("total"),
+            F.when(~is_sum, F.try_divide(F.col("_s").cast("double"), F.col("_c"))).alias("mean"),
+        )
+    )
+
+
 def stacked_suite(df: DataFrame, cols: SalesColumns = SalesColumns()) -> DataFrame:
-    """All six reports stacked, from one scan and one shuffle of ``df``."""
-    return stack_reports(report_suite(df, cols, ordered=False))
+    """All six reports stacked as ``report, key1, key2, total, mean``, from one scan of ``df``.
+
+    Plan: scan, ``Expand`` into four grouping sets, partial and final
+    aggregate (one shuffle of partial rows), expression-only mapping to
+    report rows, and one more small aggregate.
+    """
+    return stacked_from_partials(suite_partials(df, cols), sales_sum_type(df, cols))
 
 
 def _ts_text(c: str) -> F.Column:

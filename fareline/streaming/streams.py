@@ -32,7 +32,7 @@ from fareline.functions.names import ColumnLike, column
 from fareline.operators.measures import MeasureLike, as_measure
 from fareline.operators.periods import by_period
 from fareline.plans.columns import SalesColumns
-from fareline.plans.reports import reports_from_partials, sales_sum_type, stack_reports, suite_partials
+from fareline.plans.reports import sales_sum_type, stacked_from_partials, suite_partials
 from fareline.sources import files, schemas
 
 # Micro-batch interval when none is given.
@@ -72,11 +72,12 @@ def read_stream(
 
 
 def _with_trigger(writer, trigger: str | None):
-    if trigger in (None, "available_now"):
-        return writer.trigger(availableNow=True) if trigger else writer.trigger(processingTime=DEFAULT_TRIGGER)
+    """``available_now`` processes what has arrived and stops; ``once`` one batch; else an interval."""
+    if trigger == "available_now":
+        return writer.trigger(availableNow=True)
     if trigger == "once":
         return writer.trigger(once=True)
-    return writer.trigger(processingTime=trigger)
+    return writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
 
 
 def closed_period_totals(
@@ -201,6 +202,6 @@ def start_report_suite(
     sum_type = sales_sum_type(stream, cols)
 
     def finish(batch: DataFrame) -> DataFrame:
-        return stack_reports(reports_from_partials(batch, sum_type, ordered=False, names=STREAM_REPORTS))
+        return stacked_from_partials(batch, sum_type, names=STREAM_REPORTS)
 
     return start_replacing(partials, sink, checkpoint, trigger, finish)
