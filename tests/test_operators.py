@@ -58,7 +58,8 @@ def test_membership_filter_reaches_the_scan(spark, data_root):
 
 @pytest.mark.parametrize("name", sorted(reports.SEPARATE_REPORTS))
 def test_building_a_report_runs_no_job(spark, data_root, name):
+    sales = spark.read.parquet(str(data_root / "sf0.001" / "ticket_sales.parquet"))
     tracker = spark.sparkContext.statusTracker()
     before = set(tracker.getJobIdsForGroup(None))
-    reports.SEPARATE_REPORTS[name](spark.read.parquet(str(data_root / "sf0.001" / "ticket_sales.parquet")))
+    reports.SEPARATE_REPORTS[name](sales)
     assert set(tracker.getJobIdsForGroup(None)) == before
