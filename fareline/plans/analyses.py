@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.functions.keys import composite_key
 from fareline.operators.aggregate import by_keys
 from fareline.operators.approx import approx_distinct, approx_quantiles
 from fareline.operators.bands import by_bands
@@ -85,6 +86,17 @@ def band_class_sales(df: DataFrame, bands=STANDARD_BANDS) -> DataFrame:
     return out.select("hour_band", "travel_class", "total_sales")
 
 
+def station_route_class_sales(df: DataFrame) -> DataFrame:
+    """``route, travel_class, avg_sales`` with the route built as ``outbound-inbound``.
+
+    The stored route column is ignored; a sale missing either station has a
+    NULL route. Comparing this with ``route_class_sales`` shows how far the
+    stored route labels drift from the stations actually sold.
+    """
+    keyed = df.select(composite_key("outbound", "inbound").alias("route"), "travel_class", "sales")
+    return by_keys(keyed, ["route", "travel_class"], "sales", "mean", "avg_sales")
+
+
 def class_measure(df: DataFrame, measure: MeasureLike, name: str) -> DataFrame:
     """Any caller-supplied measure of sales per passenger class."""
     return by_keys(df, ["travel_class"], "sales", measure, name)

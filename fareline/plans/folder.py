@@ -278,6 +278,11 @@ def class_ninety_day_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.class_period_means(_sales(spark, data_dir), "90 days")
 
 
+def station_route_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sale per station-built route key and class."""
+    return analyses.station_route_class_sales(_sales(spark, data_dir))
+
+
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.daily_sales(_sales(spark, data_dir))
 

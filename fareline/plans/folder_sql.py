@@ -144,6 +144,9 @@ SELECT CAST(hour(sold_at) AS INTEGER) AS sale_hour, travel_class, {MEAN_AGG} AS
 FROM ticket_sales GROUP BY ALL
 """
 
+STATION_ROUTE_CLASS_SALES_SQL = f"""
+SELECT outbound || '-' || inbound AS route, travel_class, {MEAN_AGG} AS avg_sales FROM ticket_sales GROUP BY ALL
+"""
 DAILY_SALES_SQL = f"""
 SELECT CAST(sold_at AS DATE) AS sale_date, count(*) AS n_rows, {SUM_AGG} AS total_sales
 FROM ticket_sales WHERE sold_at IS NOT NULL GROUP BY ALL
