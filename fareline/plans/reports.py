@@ -28,6 +28,7 @@ from fareline.operators.bands import by_bands, merge_into_bands
 from fareline.operators.measures import MEASURES, result_type
 from fareline.operators.periods import by_period, day_period_end, day_period_start
 from fareline.plans.columns import SalesColumns, sales_roles, with_sale_hour
+from fareline.sources.literal import literal_table
 
 # The standard hour bands (inclusive): morning 3-7, midday 8-12, evening 15-19.
 STANDARD_BANDS = ((3, 7), (8, 12), (15, 19))
@@ -48,7 +49,7 @@ STACKED_SCHEMA = "report string, key1 string, key2 string, total decimal(20,2),
 def band_table(spark: SparkSession, bands=STANDARD_BANDS) -> DataFrame:
     """Literal band table ``pos int, hour_band string, lo int, hi int`` labelled ``lo-hi``."""
     rows = [(i, f"{lo}-{hi}", lo, hi) for i, (lo, hi) in enumerate(bands)]
-    return spark.createDataFrame(rows, "pos int, hour_band string, lo int, hi int")
+    return literal_table(spark, rows, "pos int, hour_band string, lo int, hi int")
 
 
 def hour_band_sales(df: DataFrame, cols: SalesColumns = SalesColumns(), bands=STANDARD_BANDS) -> DataFrame:
@@ -290,7 +291,8 @@ def stacked_from_partials(partials: DataFrame, sum_type, bands=STANDARD_BANDS, n
         targets = F.when(cond, arr) if targets is None else targets.when(cond, arr)
     contributions = partials.select(F.explode(targets).alias("r"), "_p0", "_p1").select("r.*", "_p0", "_p1")
     if "hour_band_sales" in wanted:
-        empty_bands = spark.createDataFrame(
+        empty_bands = literal_table(
+            spark,
             [("hour_band_sales", f"{lo}-{hi}", None, None, 0) for lo, hi in bands],
             f"report string, key1 string, key2 string, _p0 {sum_type.simpleString()}, _p1 bigint",
         )

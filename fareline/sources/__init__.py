@@ -1,5 +1,5 @@
 """Sources and sinks: files, JDBC databases, the legacy text export, scratch space."""
 
-from fareline.sources import export, files, jdbc, scratch
+from fareline.sources import export, files, jdbc, literal, scratch
 
-__all__ = ["export", "files", "jdbc", "scratch"]
+__all__ = ["export", "files", "jdbc", "literal", "scratch"]
