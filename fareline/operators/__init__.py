@@ -3,12 +3,15 @@
 from fareline.operators.aggregate import by_keys, total
 from fareline.operators.approx import approx_distinct, approx_quantiles
 from fareline.operators.bands import by_bands
-from fareline.operators.measures import MEASURES, Measure, as_measure
+from fareline.operators.measures import MEASURES, GroupedMeasure, Measure, as_measure
+from fareline.operators.ranks import EXACT_MEDIAN, exact_median
 from fareline.operators.periods import by_period
 from fareline.operators.positions import with_positions
 from fareline.operators.select import keep_columns, keep_range, keep_values, rename
 
 __all__ = [
+    "EXACT_MEDIAN",
+    "GroupedMeasure",
     "MEASURES",
     "Measure",
     "approx_distinct",
@@ -17,6 +20,7 @@ __all__ = [
     "by_bands",
     "by_keys",
     "by_period",
+    "exact_median",
     "keep_columns",
     "keep_range",
     "keep_values",

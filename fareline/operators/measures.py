@@ -79,3 +79,16 @@ def as_measure(measure: MeasureLike) -> Measure:
 def result_type(df: DataFrame, value: ColumnLike, measure: Measure) -> DataType:
     """Type the direct aggregate would have over ``df`` (analysis only, no job)."""
     return df.select(measure.direct(column(value))).schema.fields[0].dataType
+
+
+@dataclass(frozen=True)
+class GroupedMeasure:
+    """A holistic measure computed by a whole plan rather than one aggregate expression.
+
+    ``plan(df, keys, value, name)`` returns one row per group with ``name``.
+    Use it for statistics such as an exact median, whose state cannot be a
+    fixed-size buffer merged map-side.
+    """
+
+    name: str
+    plan: Callable[[DataFrame, list, ColumnLike, str], DataFrame]

@@ -20,6 +20,7 @@ from fareline.operators.aggregate import by_keys, total
 from fareline.operators.bands import by_bands
 from fareline.operators.periods import by_period
 from fareline.operators.positions import with_positions
+from fareline.operators.ranks import EXACT_MEDIAN
 from fareline.operators.select import keep_columns, keep_range, keep_values, rename
 from fareline.plans import analyses, jobs, reports
 from fareline.sources import export, files, jdbc
@@ -168,8 +169,8 @@ def global_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A caller-supplied measure: the exact median sale per class."""
-    return analyses.class_measure(_sales(spark, data_dir), F.median, "median_sales")
+    """A caller-supplied measure: the exact median sale per class, by distributed rank selection."""
+    return analyses.class_measure(_sales(spark, data_dir), EXACT_MEDIAN, "median_sales")
 
 
 # -- bands -----------------------------------------------------------------

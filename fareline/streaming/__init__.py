@@ -1,6 +1,7 @@
 """Structured Streaming jobs: ingest, closed-period totals, running totals and reports."""
 
 from fareline.streaming.streams import (
+    DEFAULT_STATE_PARTITIONS,
     DEFAULT_TRIGGER,
     closed_period_totals,
     instant_as_wall_clock,
@@ -15,6 +16,7 @@ from fareline.streaming.streams import (
 )
 
 __all__ = [
+    "DEFAULT_STATE_PARTITIONS",
     "DEFAULT_TRIGGER",
     "closed_period_totals",
     "instant_as_wall_clock",

@@ -22,7 +22,8 @@ session time zone shifts anything.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ from fareline.sources import files, schemas
 
 # Micro-batch interval when none is given.
 DEFAULT_TRIGGER = "15 seconds"
+# Partitions of a stream's aggregation state. The state is one row per open
+# period or per report group, not per sale, so a few partitions suffice at
+# any input volume; every micro-batch pays one task per partition.
+DEFAULT_STATE_PARTITIONS = 8
 # Reports a stream keeps up to date: those that need no calendar periods.
 STREAM_REPORTS = ("hour_band_sales", "route_class_sales", "service_class_sales", "hour_class_sales")
 
@@ -71,6 +76,26 @@ def read_stream(
     return reader.load(path)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a query with ``n`` state partitions, leaving the session's setting as it was.
+
+    A query copies the session's settings when it starts and keeps the
+    partition count in its checkpoint, so the value only has to hold during
+    ``start()``.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if not n:
+        yield
+        return
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def _with_trigger(writer, trigger: str | None):
     """``available_now`` processes what has arrived and stops; ``once`` one batch; else an interval."""
     if trigger == "available_now":
@@ -109,11 +134,18 @@ def closed_period_totals(
     )
 
 
-def start_append(df: DataFrame, sink: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+def start_append(
+    df: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
+) -> StreamingQuery:
     """Append a stream's rows to the Parquet folder ``sink`` (exactly once, via its log)."""
     writer = df.writeStream.format("parquet").outputMode("append")
     writer = writer.option("path", sink).option("checkpointLocation", checkpoint)
-    return _with_trigger(writer, trigger).start()
+    with _state_partitions(df.sparkSession, state_partitions):
+        return _with_trigger(writer, trigger).start()
 
 
 def start_replacing(
@@ -122,6 +154,7 @@ def start_replacing(
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the whole result of an aggregating stream in ``sink``, replaced after each micro-batch.
 
@@ -134,7 +167,8 @@ def start_replacing(
         files.write(finish(batch) if finish else batch, sink, "parquet", mode="overwrite")
 
     writer = df.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return _with_trigger(writer, trigger).start()
+    with _state_partitions(df.sparkSession, state_partitions):
+        return _with_trigger(writer, trigger).start()
 
 
 def start_ingest(
@@ -146,7 +180,7 @@ def start_ingest(
     trigger: str | None = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Copy arriving sales files, unchanged, into the Parquet folder ``sink``."""
-    return start_append(read_stream(spark, source, schema), sink, checkpoint, trigger)
+    return start_append(read_stream(spark, source, schema), sink, checkpoint, trigger, state_partitions=None)
 
 
 def start_period_totals(

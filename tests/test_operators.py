@@ -63,3 +63,33 @@ def test_building_a_report_runs_no_job(spark, data_root, name):
     before = set(tracker.getJobIdsForGroup(None))
     reports.SEPARATE_REPORTS[name](sales)
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_exact_median_matches_sorting(spark):
+    import random
+
+    from fareline.operators import EXACT_MEDIAN, by_keys
+
+    rnd = random.Random(7)
+    rows = [("hot", rnd.randint(-50, 500)) for _ in range(3000)]
+    rows += [("odd", v) for v in (5, 1, 3)] + [("even", v) for v in (4, 1, 3, 10)]
+    rows += [(None, 7), (None, 9), ("empty", None)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(5)
+    got = {r.k: r.m for r in by_keys(df, ["k"], "v", EXACT_MEDIAN, "m").collect()}
+
+    def median(vs):
+        vs = sorted(vs)
+        n = len(vs)
+        return float(vs[n // 2]) if n % 2 else (vs[n // 2 - 1] + vs[n // 2]) / 2
+
+    want = {}
+    for k, v in rows:
+        want.setdefault(k, [])
+        if v is not None:
+            want[k].append(v)
+    assert got == {k: (median(vs) if vs else None) for k, vs in want.items()}
+
+
+def test_median_plan_has_no_single_partition_step(spark, data_root):
+    plan = _plan(folder.custom_measure(spark, str(data_root / "sf0.001")))
+    assert "SinglePartition" not in plan
