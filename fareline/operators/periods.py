@@ -13,13 +13,32 @@ partition crosses the shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.names import ColumnLike, column
-from fareline.operators.measures import MeasureLike, as_measure
+from fareline.operators.measures import MeasureLike, as_measure, result_type
+
+_UNIT_MICROS = {
+    "week": 7 * 86_400_000_000,
+    "day": 86_400_000_000,
+    "hour": 3_600_000_000,
+    "minute": 60_000_000,
+    "second": 1_000_000,
+    "millisecond": 1_000,
+    "microsecond": 1,
+}
+
+
+def duration_micros(text: str) -> int | None:
+    """Microseconds in a fixed-length duration such as ``'28 days'``; None if not understood."""
+    m = re.fullmatch(r"\s*(\d+)\s+([a-z]+?)s?\s*", text.lower())
+    if not m or m.group(2) not in _UNIT_MICROS:
+        return None
+    return int(m.group(1)) * _UNIT_MICROS[m.group(2)]
 
 
 def by_period(
@@ -42,8 +61,13 @@ def by_period(
     not allowed).
     """
     m = as_measure(measure)
-    window = F.window(column(time), length, slide) if slide else F.window(column(time), length)
     key_cols = [column(k) for k in keys]
+    if slide and m.decomposable and not df.isStreaming:
+        n_micros, s_micros = duration_micros(length), duration_micros(slide)
+        if n_micros and s_micros and n_micros % s_micros == 0 and n_micros > s_micros:
+            out = _sliding_from_buckets(df, time, value, m, name, key_cols, n_micros // s_micros, slide, s_micros)
+            return out.orderBy(*key_cols, "window_start") if ordered and not df.isStreaming else out
+    window = F.window(column(time), length, slide) if slide else F.window(column(time), length)
     out = (
         df.groupBy(*key_cols, window.alias("w"))
         .agg(m.direct(column(value)).alias(name))
@@ -54,6 +78,30 @@ def by_period(
     return out
 
 
+def _sliding_from_buckets(df, time, value, m, name, key_cols, copies, slide, slide_micros) -> DataFrame:
+    """Sliding periods from per-slide partial aggregates.
+
+    Each row is aggregated once into its slide-long bucket; every bucket lies
+    wholly inside exactly ``copies`` periods, so only the bucket partials,
+    not the rows, are copied before the final merge.
+    """
+    v = column(value)
+    out_type = result_type(df, v, m)
+    parts = [p.alias(f"_p{i}") for i, p in enumerate(m.partials(v))]
+    buckets = df.groupBy(*key_cols, F.window(column(time), slide).start.alias("_bucket")).agg(*parts)
+    slide_seconds = slide_micros / 1_000_000
+    shift = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.col("_k") * slide_seconds).cast("decimal(18,6)"))
+    shifted = buckets.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_k")).select(
+        *key_cols,
+        (F.col("_bucket") - shift).alias("window_start"),
+        *[F.col(f"_p{i}") for i in range(len(parts))],
+    )
+    length = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(copies * slide_seconds).cast("decimal(18,6)"))
+    return shifted.groupBy(*key_cols, "window_start").agg(
+        m.merge([F.col(f"_p{i}") for i in range(len(parts))]).cast(out_type).alias(name)
+    ).select(*key_cols, "window_start", (F.col("window_start") + length).alias("window_end"), name)
+
+
 def day_period_start(day: Column, days: int) -> Column:
     """Start, as ``timestamp_ntz``, of the ``days``-long period holding calendar date ``day``.
 
