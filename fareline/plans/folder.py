@@ -338,7 +338,7 @@ def sink_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three named tables written under one root; ``name, n_rows`` read back from each folder."""
     names = ["ticket_sales", "sales_feed", "hour_bands"]
     root = scratch_path(spark, "sink-many")
-    paths = files.write_many({n: _table(spark, data_dir, n) for n in names}, root, expected=names)
+    paths = files.write_many({n: _table(spark, data_dir, n) for n in names}, root, mode="overwrite", expected=names)
     parts = [
         files.read(spark, p).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("name"), "n_rows")
         for n, p in paths.items()

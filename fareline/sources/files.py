@@ -109,11 +109,15 @@ def write(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     options: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write ``df`` to the folder ``path`` from the executors; by default replace what was there."""
+    """Write ``df`` to the folder ``path`` from the executors.
+
+    ``mode`` is Spark's save mode: by default an existing folder is an error;
+    ``overwrite`` replaces it, ``append`` adds files, ``ignore`` keeps it.
+    """
     fmt = _format(fmt)
     writer = df.write.format(fmt).mode(mode).options(**{**_default_write_options(fmt), **(options or {})})
     if partition_by:
@@ -125,7 +129,7 @@ def write_many(
     tables: Mapping[str, DataFrame],
     root: str,
     fmt: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     expected: Sequence[str] | None = None,
     **kwargs,
 ) -> dict[str, str]:

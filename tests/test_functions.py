@@ -39,6 +39,7 @@ def test_qualified_name_keeps_names_as_stored(spark):
 
 
 def test_wall_clock_parser(spark):
+    # Malformed export values, made up for the test.
     cases = {
         "2021-06-19 15:47:28": dt.datetime(2021, 6, 19, 15, 47, 28),
         "  2021-12-12T11:00:25 ": dt.datetime(2021, 12, 12, 11, 0, 25),

@@ -37,7 +37,9 @@ def _bag(df):
 def test_file_round_trip(spark, sales, scratch, fmt):
     path = f"{scratch}/{fmt}"
     files.write(sales, path, fmt)
-    files.write(sales, path, fmt)  # the second write replaces the first
+    with pytest.raises(Exception):
+        files.write(sales, path, fmt)  # an existing folder is kept unless replacement is asked for
+    files.write(sales, path, fmt, mode="overwrite")  # this one replaces the first
     back = files.read(spark, path, fmt, schema=schemas.TICKET_SALES if fmt in ("json", "csv") else None)
     assert back.columns == sales.columns
     assert _bag(back) == _bag(sales)

@@ -1,4 +1,7 @@
-"""Streaming jobs on made-up sales files, including late and out-of-order rows."""
+"""Streaming jobs on made-up sales files, including late and out-of-order rows.
+
+All rows are made up for the tests.
+"""
 
 from __future__ import annotations
 
