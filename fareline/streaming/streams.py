@@ -77,23 +77,35 @@ def read_stream(
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """Start a query with ``n`` state partitions, leaving the session's setting as it was.
+def _query_settings(spark: SparkSession, settings: dict[str, str | None]) -> Iterator[None]:
+    """Start a query under ``settings``, leaving the session's own values as they were.
 
-    A query copies the session's settings when it starts and keeps the
-    partition count in its checkpoint, so the value only has to hold during
-    ``start()``.
+    A query copies the session's settings when it starts (and keeps its state
+    partition count in its checkpoint), so they only have to hold during
+    ``start()``. ``None`` values are skipped.
     """
-    key = "spark.sql.shuffle.partitions"
-    if not n:
-        yield
-        return
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    wanted = {k: v for k, v in settings.items() if v is not None}
+    old = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _stateful(state_partitions: int | None) -> dict[str, str | None]:
+    # No-data micro-batches close periods as soon as the watermark passes
+    # them, and make each micro-batch filter late rows with a watermark that
+    # reflects every earlier micro-batch.
+    return {
+        "spark.sql.shuffle.partitions": str(state_partitions) if state_partitions else None,
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    }
 
 
 def _with_trigger(writer, trigger: str | None):
@@ -144,7 +156,7 @@ def start_append(
     """Append a stream's rows to the Parquet folder ``sink`` (exactly once, via its log)."""
     writer = df.writeStream.format("parquet").outputMode("append")
     writer = writer.option("path", sink).option("checkpointLocation", checkpoint)
-    with _state_partitions(df.sparkSession, state_partitions):
+    with _query_settings(df.sparkSession, _stateful(state_partitions)):
         return _with_trigger(writer, trigger).start()
 
 
@@ -167,7 +179,7 @@ def start_replacing(
         files.write(finish(batch) if finish else batch, sink, "parquet", mode="overwrite")
 
     writer = df.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", checkpoint)
-    with _state_partitions(df.sparkSession, state_partitions):
+    with _query_settings(df.sparkSession, _stateful(state_partitions)):
         return _with_trigger(writer, trigger).start()
 
 

@@ -70,3 +70,13 @@ def test_instant_conversions_round_trip(spark):
         assert [r.b for r in back.collect()] == values
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_query_settings_do_not_leak(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _add(spark, landing, [(dt.datetime(2024, 1, 1, 10), 1)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = streams.start_period_totals(spark, landing, sink, ckpt, schema=SCHEMA, trigger="available_now")
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert q.lastProgress is not None
