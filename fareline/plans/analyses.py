@@ -97,6 +97,21 @@ def station_route_class_sales(df: DataFrame) -> DataFrame:
     return by_keys(keyed, ["route", "travel_class"], "sales", "mean", "avg_sales")
 
 
+def stale_hour_monthly(df: DataFrame) -> DataFrame:
+    """``sale_year, sale_month, n_checked, n_stale`` for the recorded ``sale_hour`` column.
+
+    ``n_checked`` counts rows with both a sale time and a recorded hour;
+    ``n_stale`` those whose recorded hour differs from the hour of the sale
+    time. It shows how far the ticket offices' hour can be trusted, which is
+    why every report derives the hour from the time instead.
+    """
+    checked = df.where(F.col("sold_at").isNotNull() & F.col("sale_hour").isNotNull())
+    return checked.groupBy(F.year("sold_at").alias("sale_year"), F.month("sold_at").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("n_checked"),
+        F.count(F.when(F.col("sale_hour") != F.hour("sold_at"), F.lit(1))).alias("n_stale"),
+    )
+
+
 def class_measure(df: DataFrame, measure: MeasureLike, name: str) -> DataFrame:
     """Any caller-supplied measure of sales per passenger class."""
     return by_keys(df, ["travel_class"], "sales", measure, name)

@@ -284,6 +284,11 @@ def station_route_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.station_route_class_sales(_sales(spark, data_dir))
 
 
+def stale_hour_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many recorded hours disagree with the sale time."""
+    return analyses.stale_hour_monthly(_sales(spark, data_dir))
+
+
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.daily_sales(_sales(spark, data_dir))
 

@@ -147,6 +147,11 @@ FROM ticket_sales GROUP BY ALL
 STATION_ROUTE_CLASS_SALES_SQL = f"""
 SELECT outbound || '-' || inbound AS route, travel_class, {MEAN_AGG} AS avg_sales FROM ticket_sales GROUP BY ALL
 """
+STALE_HOUR_MONTHLY_SQL = """
+SELECT CAST(year(sold_at) AS INTEGER) AS sale_year, CAST(month(sold_at) AS INTEGER) AS sale_month,
+       count(*) AS n_checked, count(*) FILTER (WHERE sale_hour <> hour(sold_at)) AS n_stale
+FROM ticket_sales WHERE sold_at IS NOT NULL AND sale_hour IS NOT NULL GROUP BY ALL
+"""
 DAILY_SALES_SQL = f"""
 SELECT CAST(sold_at AS DATE) AS sale_date, count(*) AS n_rows, {SUM_AGG} AS total_sales
 FROM ticket_sales WHERE sold_at IS NOT NULL GROUP BY ALL

@@ -51,6 +51,7 @@ CASES = {
     "route_window_sales": (folder.route_window_sales, q.ROUTE_WINDOW_SALES_SQL),
     "class_ninety_day_means": (folder.class_ninety_day_means, q.CLASS_NINETY_DAY_MEANS_SQL),
     "daily_sales": (folder.daily_sales, q.DAILY_SALES_SQL),
+    "stale_hour_monthly": (folder.stale_hour_monthly, q.STALE_HOUR_MONTHLY_SQL),
     "station_route_class_sales": (folder.station_route_class_sales, q.STATION_ROUTE_CLASS_SALES_SQL),
     "monthly_route_sales": (folder.monthly_route_sales, q.MONTHLY_ROUTE_SALES_SQL),
     "weekday_hour_sales": (folder.weekday_hour_sales, q.WEEKDAY_HOUR_SALES_SQL),
