@@ -68,6 +68,8 @@ def as_measure(measure: MeasureLike) -> Measure:
     """Resolve a measure name, ``Measure`` or aggregate function to a ``Measure``."""
     if isinstance(measure, Measure):
         return measure
+    if isinstance(measure, GroupedMeasure):
+        raise ValueError(f"{measure.name!r} is computed by its own plan; use it with by_keys")
     if isinstance(measure, str):
         try:
             return MEASURES[measure]
