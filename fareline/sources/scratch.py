@@ -16,8 +16,12 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set one up in local mode if none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder; set one up in local mode if none is configured.
+
+    The folder in effect for ``DataFrame.checkpoint`` wins (it follows both
+    ``spark.checkpoint.dir`` and an explicit ``setCheckpointDir``).
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
