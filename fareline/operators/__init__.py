@@ -7,7 +7,7 @@ from fareline.operators.measures import MEASURES, GroupedMeasure, Measure, as_me
 from fareline.operators.ranks import EXACT_MEDIAN, exact_median
 from fareline.operators.periods import by_period
 from fareline.operators.positions import with_positions
-from fareline.operators.select import keep_columns, keep_range, keep_values, rename
+from fareline.operators.select import keep_columns, keep_period, keep_range, keep_values, rename
 
 __all__ = [
     "EXACT_MEDIAN",
@@ -22,6 +22,7 @@ __all__ = [
     "by_period",
     "exact_median",
     "keep_columns",
+    "keep_period",
     "keep_range",
     "keep_values",
     "rename",

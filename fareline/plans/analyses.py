@@ -17,6 +17,7 @@ from fareline.operators.approx import approx_distinct, approx_quantiles
 from fareline.operators.bands import by_bands
 from fareline.operators.measures import MeasureLike
 from fareline.operators.periods import by_period
+from fareline.operators.select import keep_period
 from fareline.plans.reports import STANDARD_BANDS, band_table
 
 
@@ -45,18 +46,14 @@ def weekday_hour_sales(df: DataFrame) -> DataFrame:
     return by_keys(timed, ["sale_weekday", "sale_hour"], "sales", "mean", "avg_sales")
 
 
-def ntz(text: str):
-    """A ``timestamp_ntz`` literal, independent of the session time zone."""
-    return F.to_timestamp_ntz(F.lit(text))
-
-
-def period_route_class_sales(df: DataFrame, start: str, end: str) -> DataFrame:
+def period_route_class_sales(df: DataFrame, start: str, end: str, date_partition: str | None = None) -> DataFrame:
     """Mean sale per route and class for sales in ``[start, end)`` (wall-clock text).
 
     The period bounds are plain comparisons on the stored time, so they are
-    pushed into the Parquet scan and skip row groups outside the period.
+    pushed into the Parquet scan and skip row groups outside the period; with
+    a date-partitioned layout, ``date_partition`` also skips whole partitions.
     """
-    kept = df.where((F.col("sold_at") >= ntz(start)) & (F.col("sold_at") < ntz(end)))
+    kept = keep_period(df, "sold_at", start, end, date_partition)
     return by_keys(kept, ["route", "travel_class"], "sales", "mean", "avg_sales")
 
 

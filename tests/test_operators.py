@@ -93,3 +93,18 @@ def test_exact_median_matches_sorting(spark):
 def test_median_plan_has_no_single_partition_step(spark, data_root):
     plan = _plan(folder.custom_measure(spark, str(data_root / "sf0.001")))
     assert "SinglePartition" not in plan
+
+
+def test_period_filter_prunes_date_partitions(spark, scratch):
+    import datetime as dt
+
+    from fareline.operators import keep_period
+
+    rows = [(dt.datetime(2024, 1, d, 12), dt.date(2024, 1, d)) for d in range(1, 11)]
+    spark.createDataFrame(rows, "sold_at timestamp_ntz, sale_date date").write.partitionBy("sale_date").parquet(
+        f"{scratch}/t"
+    )
+    df = spark.read.parquet(f"{scratch}/t")
+    kept = keep_period(df, "sold_at", "2024-01-03 00:00:00", "2024-01-05 00:00:00", date_partition="sale_date")
+    assert sorted(r.sold_at.day for r in kept.collect()) == [3, 4]
+    assert "PartitionFilters: [isnotnull(sale_date" in _plan(kept)
