@@ -57,6 +57,9 @@ MEASURES: dict[str, Measure] = {
     "mean": Measure("mean", _mean, lambda v: [F.sum(v), F.count(v)], _merge_mean),
     "min": Measure("min", F.min, lambda v: [F.min(v)], lambda p: F.min(p[0])),
     "max": Measure("max", F.max, lambda v: [F.max(v)], lambda p: F.max(p[0])),
+    # Spark's exact median keeps a map of distinct values to counts per group
+    # and merges each group's map in one task; for groups that may be huge use
+    # fareline.operators.ranks.EXACT_MEDIAN, which never gathers a group.
     "median": Measure("median", F.median),
 }
 MEASURES["avg"] = MEASURES["mean"]
