@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under the checkpoint folder for this run's ``label``."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def local_scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh local file-system path, for tools that cannot take a URI (an embedded database).
+
+    Only meaningful in local mode, where driver and executors share one
+    machine; on a cluster this raises.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("a machine-local scratch path is only available in local mode")
+    path = scratch_path(spark, label)
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return parsed.path if parsed.scheme else path
+    return f"{tempfile.mkdtemp(prefix='fareline-')}/{label}"

@@ -151,3 +151,10 @@ def test_scan_many_counts(spark, data_root):
     rows = {r.name: (r.n_rows, r.n_columns) for r in folder.scan_many(spark, str(data_root / "sf0.001")).collect()}
     assert set(rows) == {"ticket_sales", "sales_feed", "sales_export"}
     assert rows["ticket_sales"][1] == 9
+
+
+def test_local_scratch_path_is_a_plain_path(spark):
+    from fareline.sources.scratch import local_scratch_path
+
+    path = local_scratch_path(spark, "db")
+    assert path.startswith("/") and ":" not in path
