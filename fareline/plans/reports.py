@@ -211,12 +211,14 @@ def reports_from_partials(
 def report_suite(
     df: DataFrame, cols: SalesColumns = SalesColumns(), ordered: bool = True
 ) -> dict[str, DataFrame]:
-    """The six reports from one shared grouping-sets pass over ``df``.
-
-    Equal to :func:`separate_reports`. When all six are consumed in one query
-    (see :func:`stack_reports`) Spark reuses the one shuffle of the shared
-    aggregate; when they are written one by one, persist or checkpoint
-    :func:`suite_partials` first (``report_job`` does).
+    """The six reports as roll-ups of one grouping-sets aggregate over ``df``.
+
+    Equal to :func:`separate_reports`. Each report is still its own plan:
+    Catalyst pushes each report's grouping-set filter below the shared
+    aggregate, so run separately they scan ``df`` once each. For one result
+    from one scan use :func:`stacked_suite`; to write the six separately from
+    one scan, checkpoint :func:`suite_partials` first, as
+    :func:`fareline.plans.jobs.published_reports` does.
     """
     sum_type = result_type(sales_roles(df, cols), "sales", MEASURES["sum"])
     return reports_from_partials(suite_partials(df, cols), sum_type, ordered=ordered)
