@@ -113,26 +113,32 @@ def time_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of the month (1-31) of each sale."""
     return _with_part(spark, data_dir, "sale_day", "day_of_month")
 
 
 def time_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of the week of each sale, Sunday 1 to Saturday 7."""
     return _with_part(spark, data_dir, "sale_weekday", "day_of_week")
 
 
 def time_week_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ISO-8601 week number of each sale."""
     return _with_part(spark, data_dir, "sale_week", "week_of_year")
 
 
 def time_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar month of each sale."""
     return _with_part(spark, data_dir, "sale_month", "month")
 
 
 def time_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar year (not the ISO week-year) of each sale."""
     return _with_part(spark, data_dir, "sale_year", "year")
 
 
 def time_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar date of each sale."""
     return _with_part(spark, data_dir, "sale_date", "date")
 
 
@@ -145,26 +151,32 @@ def custom_time_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per passenger class."""
     return by_keys(_sales(spark, data_dir), ["travel_class"], "sales", "sum", "total_sales")
 
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sale per service type."""
     return by_keys(_sales(spark, data_dir), ["service_type"], "sales", "mean", "avg_sales")
 
 
 def group_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest sale per route."""
     return by_keys(_sales(spark, data_dir), ["route"], "sales", "max", "max_sales")
 
 
 def group_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest sale (largest refund) per route."""
     return by_keys(_sales(spark, data_dir), ["route"], "sales", "min", "min_sales")
 
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of sales with an amount per class and service type."""
     return by_keys(_sales(spark, data_dir), ["travel_class", "service_type"], "sales", "count", "n_sales")
 
 
 def global_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales over the whole table, as one row."""
     return total(_sales(spark, data_dir), "sales", "sum", "total_sales")
 
 
@@ -186,14 +198,17 @@ def _band_table_query(spark: SparkSession, data_dir: str, measure: str, name: st
 
 
 def band_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales for every row of the hour-band table, bands as stored."""
     return _band_table_query(spark, data_dir, "sum", "total_sales", ("band_id", "band_set", "lo", "hi"))
 
 
 def band_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sale for every row of the hour-band table."""
     return _band_table_query(spark, data_dir, "mean", "avg_sales", ("band_id",))
 
 
 def band_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of sales with an amount for every row of the hour-band table."""
     return _band_table_query(spark, data_dir, "count", "n_sales", ("band_id",))
 
 
@@ -210,10 +225,12 @@ def band_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard report: total sales in the hour bands 3-7, 8-12 and 15-19."""
     return reports.hour_band_sales(_sales(spark, data_dir))
 
 
 def band_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per standard hour band and passenger class."""
     return analyses.band_class_sales(_sales(spark, data_dir))
 
 
@@ -226,10 +243,12 @@ def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sale per 28-day period."""
     return by_period(_sales(spark, data_dir), "sold_at", "sales", "28 days", measure="mean", name="avg_sales")
 
 
 def window_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of sales with an amount per 90-day period."""
     return by_period(_sales(spark, data_dir), "sold_at", "sales", "90 days", measure="count", name="n_sales")
 
 
@@ -244,22 +263,27 @@ def window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def four_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard report: total sales per 28-day period."""
     return reports.four_week_sales(_sales(spark, data_dir))
 
 
 def ninety_day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard report: total sales per 90-day period."""
     return reports.ninety_day_sales(_sales(spark, data_dir))
 
 
 def route_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard report: mean sale per route and passenger class."""
     return reports.route_class_sales(_sales(spark, data_dir))
 
 
 def service_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard report: mean sale per service type and passenger class."""
     return reports.service_class_sales(_sales(spark, data_dir))
 
 
 def hour_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard report: mean sale per hour of day and passenger class."""
     return reports.hour_class_sales(_sales(spark, data_dir))
 
 
@@ -272,10 +296,12 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per route and 28-day period."""
     return analyses.route_window_sales(_sales(spark, data_dir), "28 days")
 
 
 def class_ninety_day_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sale per passenger class and 90-day period."""
     return analyses.class_period_means(_sales(spark, data_dir), "90 days")
 
 
@@ -290,14 +316,17 @@ def stale_hour_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and total sales per calendar day."""
     return analyses.daily_sales(_sales(spark, data_dir))
 
 
 def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sale per day of week and hour of day."""
     return analyses.weekday_hour_sales(_sales(spark, data_dir))
 
 
 def monthly_route_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and total sales per calendar month and route."""
     return analyses.monthly_route_sales(_sales(spark, data_dir))
 
 
@@ -307,10 +336,12 @@ def period_route_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate sale-amount quartiles per class, from a quantile sketch."""
     return analyses.approx_sales_quantiles(_sales(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct routes per 28-day period, from HyperLogLog."""
     return analyses.approx_distinct_routes(_sales(spark, data_dir))
 
 
