@@ -27,15 +27,22 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def ranked_values(df: DataFrame, keys: Sequence[str], value: ColumnLike) -> DataFrame:
+def value_counts(df: DataFrame, keys: Sequence[str], value: ColumnLike) -> DataFrame:
+    """``keys..., _v, _c``: each group's distinct values (NULL included) with their multiplicity."""
+    return df.groupBy(*[column(k) for k in keys], column(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys..., _v, _first, _last, _n``: each distinct non-NULL value with its rank range.
 
-    ``_first``..``_last`` are the 1-based ranks the value's copies occupy in
-    its group's ascending order; ``_n`` is the group's number of non-NULL values.
+    ``counts`` comes from :func:`value_counts`. ``_first``..``_last`` are the
+    1-based ranks the value's copies occupy in its group's ascending order;
+    ``_n`` is the group's number of non-NULL values.
     """
     key_cols = [column(k) for k in keys]
-    v = column(value)
-    counts = df.where(v.isNotNull()).groupBy(*key_cols, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    # NULL values weigh nothing instead of being filtered out, so every
+    # branch below shares one (group, value) aggregate and its shuffle.
+    counts = counts.withColumn("_c", F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(F.lit(0)))
     ranged = counts.repartitionByRange(*key_cols, F.col("_v")).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_cum",
@@ -67,7 +74,9 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: ColumnLike, name: st
     NULL key is a group of its own.
     """
     key_cols = [column(k) for k in keys]
-    ranked = ranked_values(df, keys, value)
+    # Every group has at least one counted row (all-NULL groups too, with
+    # weight 0), so one aggregate over the ranked rows yields every group.
+    ranked = ranked_values(value_counts(df, keys, value), keys)
     n = F.col("_n")
     lower_rank = F.floor((n + 1) / 2)
     upper_rank = F.ceil((n + 1) / 2)
@@ -76,13 +85,10 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: ColumnLike, name: st
         return (F.col("_first") <= rank) & (rank <= F.col("_last"))
 
     v = F.col("_v").cast("double")
-    middle = ranked.where(covers(lower_rank) | covers(upper_rank)).groupBy(*key_cols).agg(
+    middle = ranked.groupBy(*key_cols).agg(
         F.max(F.when(covers(lower_rank), v)).alias("_lo"), F.max(F.when(covers(upper_rank), v)).alias("_hi")
     )
-    groups = df.select(*key_cols).distinct()
-    return _join_on_keys(groups, middle, keys, "left").select(
-        *key_cols, (F.col("_lo") * 0.5 + F.col("_hi") * 0.5).alias(name)
-    )
+    return middle.select(*key_cols, (F.col("_lo") * 0.5 + F.col("_hi") * 0.5).alias(name))
 
 
 # The exact median as a measure for ``by_keys``.
