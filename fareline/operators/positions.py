@@ -16,10 +16,20 @@ from pyspark.sql import functions as F
 from fareline.functions.names import column
 
 
+def range_partitions(df: DataFrame) -> int:
+    """Partition count for a range shuffle whose partition ids are used in two branches.
+
+    An explicit count is never coalesced by adaptive execution, and range
+    bounds are sampled deterministically, so every branch of the plan sees
+    the same partition id for the same row.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_positions(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
     """Add ``name``: the row's 0-based rank by ``order`` (ties broken arbitrarily, ranks unique)."""
     order_cols = [column(c) for c in order]
-    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(range_partitions(df), *order_cols).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)) - 1
     )

@@ -108,3 +108,18 @@ def test_period_filter_prunes_date_partitions(spark, scratch):
     kept = keep_period(df, "sold_at", "2024-01-03 00:00:00", "2024-01-05 00:00:00", date_partition="sale_date")
     assert sorted(r.sold_at.day for r in kept.collect()) == [3, 4]
     assert "PartitionFilters: [isnotnull(sale_date" in _plan(kept)
+
+
+def test_positions_survive_adaptive_coalescing(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "4k")
+    try:
+        df = spark.range(0, 20000, 1, 9).select(
+            (F.col("id") * 7919 % 20000).alias("k"), F.repeat(F.lit("x"), 50).alias("payload")
+        )
+        out = with_positions(df, ["k"], "pos").select("k", "pos", "payload")
+        rows = out.collect()
+        assert sorted((r.k, r.pos) for r in rows) == [(k, k) for k in range(20000)]
+    finally:
+        spark.conf.set(key, old)
