@@ -102,17 +102,35 @@ def _sliding_from_buckets(df, time, value, m, name, key_cols, copies, slide, sli
     ).select(*key_cols, "window_start", (F.col("window_start") + length).alias("window_end"), name)
 
 
-def day_period_start(day: Column, days: int) -> Column:
-    """Start, as ``timestamp_ntz``, of the ``days``-long period holding calendar date ``day``.
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of a zoned ``timestamp`` (independent of the session time zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def _period_first_day(day: Column, days: int) -> Column:
+    n = F.unix_date(day)
+    return n - F.pmod(n, F.lit(days))
+
+
+def _day_bound(first_day: Column, instant: bool) -> Column:
+    if instant:
+        return F.timestamp_micros(first_day.cast("long") * 86_400_000_000)
+    return F.date_from_unix_date(first_day).cast("timestamp_ntz")
+
+
+def day_period_start(day: Column, days: int, instant: bool = False) -> Column:
+    """Start of the ``days``-long period holding calendar date ``day``.
 
     Equal to ``window(t, f'{days} days').start`` for any time ``t`` on that
-    date, which lets daily partial aggregates be rolled up into periods.
+    date, which lets daily partial aggregates be rolled up into periods. For
+    zone-less times ``day`` is the wall-clock date and the start is a
+    ``timestamp_ntz``; with ``instant`` it is the UTC date (see
+    :func:`utc_day`) and the start a zoned ``timestamp``, as ``window``
+    aligns zoned times to UTC.
     """
-    n = F.unix_date(day)
-    return F.date_from_unix_date(n - F.pmod(n, F.lit(days))).cast("timestamp_ntz")
+    return _day_bound(_period_first_day(day, days), instant)
 
 
-def day_period_end(day: Column, days: int) -> Column:
+def day_period_end(day: Column, days: int, instant: bool = False) -> Column:
     """End (exclusive) of the period given by :func:`day_period_start`."""
-    n = F.unix_date(day)
-    return F.date_from_unix_date(n - F.pmod(n, F.lit(days)) + days).cast("timestamp_ntz")
+    return _day_bound(_period_first_day(day, days) + days, instant)

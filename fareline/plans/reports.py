@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, TimestampType
 
 from fareline.operators.aggregate import by_keys
 from fareline.operators.bands import by_bands, merge_into_bands
 from fareline.operators.measures import MEASURES, result_type
-from fareline.operators.periods import by_period, day_period_end, day_period_start
+from fareline.operators.periods import by_period, day_period_end, day_period_start, utc_day
 from fareline.plans.columns import SalesColumns, sales_roles, with_sale_hour
 from fareline.sources.literal import literal_table
 
@@ -123,20 +123,29 @@ def _grouping_id(members) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(_SET_COLUMNS) if c not in members)
 
 
+def instant_times(df: DataFrame, cols: SalesColumns = SalesColumns()) -> bool:
+    """True when the sale time is a zoned ``timestamp`` rather than a wall-clock ``timestamp_ntz``."""
+    return isinstance(sales_roles(df, cols).schema["sold_at"].dataType, TimestampType)
+
+
 def suite_partials(df: DataFrame, cols: SalesColumns = SalesColumns(), sets=tuple(_SETS)) -> DataFrame:
     """The shared pass: per grouping set, ``sum(sales)`` as ``_p0`` and ``count(sales)`` as ``_p1``.
 
     One scan feeds an ``Expand`` of four copies per row and a map-side partial
     aggregate; the result has one row per route-class, service-class,
     hour-class and day group, small enough to persist or checkpoint when the
-    six reports are written separately.
+    six reports are written separately. The day is the wall-clock date of a
+    zone-less time, or the UTC date of a zoned one (periods of zoned times
+    align to UTC, as Spark's ``window`` does).
     """
-    sales = sales_roles(df, cols).select(
+    roles = sales_roles(df, cols)
+    day = utc_day(F.col("sold_at")) if instant_times(df, cols) else F.to_date("sold_at")
+    sales = roles.select(
         "route",
         "travel_class",
         "service_type",
         F.hour("sold_at").alias("sale_hour"),
-        F.to_date("sold_at").alias("sale_date"),
+        day.alias("sale_date"),
         "sales",
     )
     sets = [[F.col(c) for c in _SETS[key]] for key in sets]
@@ -157,12 +166,18 @@ REPORT_SETS = {
 
 
 def reports_from_partials(
-    partials: DataFrame, sum_type, bands=STANDARD_BANDS, ordered: bool = True, names=tuple(REPORT_SETS)
+    partials: DataFrame,
+    sum_type,
+    bands=STANDARD_BANDS,
+    ordered: bool = True,
+    names=tuple(REPORT_SETS),
+    instant: bool = False,
 ) -> dict[str, DataFrame]:
     """Roll the shared-pass partials up into the six reports.
 
     ``ordered`` sorts the band report by band and the period reports by start;
     leave it off when the reports are stacked, where order is lost anyway.
+    ``instant`` tells that the sale times were zoned (see :func:`suite_partials`).
     """
 
     def maybe_sorted(d: DataFrame, *by: str) -> DataFrame:
@@ -191,8 +206,8 @@ def reports_from_partials(
     def periods(n_days: int) -> DataFrame:
         return (
             days.groupBy(
-                day_period_start(F.col("sale_date"), n_days).alias("window_start"),
-                day_period_end(F.col("sale_date"), n_days).alias("window_end"),
+                day_period_start(F.col("sale_date"), n_days, instant).alias("window_start"),
+                day_period_end(F.col("sale_date"), n_days, instant).alias("window_end"),
             )
             .agg(F.sum("_p0").cast(sum_type).alias("total_sales"))
         )
@@ -221,7 +236,9 @@ def report_suite(
     :func:`fareline.plans.jobs.published_reports` does.
     """
     sum_type = result_type(sales_roles(df, cols), "sales", MEASURES["sum"])
-    return reports_from_partials(suite_partials(df, cols), sum_type, ordered=ordered)
+    return reports_from_partials(
+        suite_partials(df, cols), sum_type, ordered=ordered, instant=instant_times(df, cols)
+    )
 
 
 def sales_sum_type(df: DataFrame, cols: SalesColumns = SalesColumns()):
@@ -229,7 +246,9 @@ def sales_sum_type(df: DataFrame, cols: SalesColumns = SalesColumns()):
     return result_type(sales_roles(df, cols), "sales", MEASURES["sum"])
 
 
-def stacked_from_partials(partials: DataFrame, sum_type, bands=STANDARD_BANDS, names=tuple(REPORT_SETS)) -> DataFrame:
+def stacked_from_partials(
+    partials: DataFrame, sum_type, bands=STANDARD_BANDS, names=tuple(REPORT_SETS), instant: bool = False
+) -> DataFrame:
     """The reports in ``names``, stacked, rolled up from the shared-pass partials in one plan.
 
     Every partial row is mapped, by expressions only, to the report rows it
@@ -278,8 +297,8 @@ def stacked_from_partials(partials: DataFrame, sum_type, bands=STANDARD_BANDS, n
                     F.array(
                         row(
                             report,
-                            day_period_start(day, n_days).cast("string"),
-                            day_period_end(day, n_days).cast("string"),
+                            day_period_start(day, n_days, instant).cast("timestamp_ntz").cast("string"),
+                            day_period_end(day, n_days, instant).cast("timestamp_ntz").cast("string"),
                         )
                     ),
                 ).otherwise(F.array().cast("array<struct<report:string,key1:string,key2:string>>"))
@@ -321,7 +340,9 @@ def stacked_suite(df: DataFrame, cols: SalesColumns = SalesColumns()) -> DataFra
     aggregate (one shuffle of partial rows), expression-only mapping to
     report rows, and one more small aggregate.
     """
-    return stacked_from_partials(suite_partials(df, cols), sales_sum_type(df, cols))
+    return stacked_from_partials(
+        suite_partials(df, cols), sales_sum_type(df, cols), instant=instant_times(df, cols)
+    )
 
 
 def _ts_text(c: str) -> F.Column:

@@ -74,3 +74,20 @@ def test_shared_pass_equals_separate_plans(spark, rows):
 def test_decimal_sums_are_exact(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1), Decimal("0.10"), None, None, None)] * 1000, SCHEMA)
     assert by_period(df, "sold_at", "sales", "1 day", name="t").first().t == Decimal("100.00")
+
+
+@SETTINGS
+@given(rows=rows)
+def test_shared_pass_equals_separate_plans_for_zoned_times(spark, rows):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Istanbul")
+    try:
+        df = spark.createDataFrame(rows, SCHEMA).withColumn("sold_at", F.col("sold_at").cast("timestamp"))
+        shared = reports.stacked_suite(df).collect()
+        separate = reports.stack_reports(reports.separate_reports(df)).collect()
+
+        def norm(r):
+            return (r.report, r.key1, r.key2, r.total, None if r.mean is None else round(r.mean, 9))
+
+        assert sorted(map(norm, shared), key=repr) == sorted(map(norm, separate), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
