@@ -28,6 +28,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampType
 
 from fareline.functions.names import ColumnLike, column
 from fareline.operators.measures import MeasureLike, as_measure
@@ -130,17 +131,22 @@ def closed_period_totals(
 
     The watermark is ``delay`` before the latest sale time seen in earlier
     micro-batches; a row whose period already ended at or before it is
-    dropped as late.
+    dropped as late. Wall-clock (``timestamp_ntz``) times give wall-clock
+    period bounds; zoned times are used as they are.
     """
     m = as_measure(measure)
-    events = stream.select(wall_clock_as_instant(time).alias("_event"), column(value).alias("_value"))
+    zoned = isinstance(stream.select(column(time)).schema.fields[0].dataType, TimestampType)
+    # A zoned time already is an instant; a wall-clock time is read as UTC.
+    event = column(time) if zoned else wall_clock_as_instant(time)
+    bound = (lambda c: c) if zoned else instant_as_wall_clock
+    events = stream.select(event.alias("_event"), column(value).alias("_value"))
     return (
         events.withWatermark("_event", delay)
         .groupBy(F.window("_event", length).alias("w"))
         .agg(m.direct(F.col("_value")).alias(name))
         .select(
-            instant_as_wall_clock(F.col("w.start")).alias("window_start"),
-            instant_as_wall_clock(F.col("w.end")).alias("window_end"),
+            bound(F.col("w.start")).alias("window_start"),
+            bound(F.col("w.end")).alias("window_end"),
             name,
         )
     )

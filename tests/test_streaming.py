@@ -80,3 +80,14 @@ def test_query_settings_do_not_leak(spark, scratch):
     q.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert q.lastProgress is not None
+
+
+def test_closed_days_for_zoned_times(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    zoned = "sold_at timestamp, sales decimal(10,2)"
+    rows = [(dt.datetime(2024, 1, 1, 10), Decimal(1)), (dt.datetime(2024, 1, 3, 5), Decimal(2))]
+    files.write(spark.createDataFrame(rows, zoned), landing, mode="append")
+    q = streams.start_period_totals(spark, landing, sink, ckpt, schema=zoned, trigger="available_now")
+    q.awaitTermination()
+    got = {(r.window_start, r.total_sales) for r in files.read(spark, sink).collect()}
+    assert got == {(dt.datetime(2024, 1, 1), Decimal("1.00"))}
