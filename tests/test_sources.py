@@ -158,3 +158,17 @@ def test_local_scratch_path_is_a_plain_path(spark):
 
     path = local_scratch_path(spark, "db")
     assert path.startswith("/") and ":" not in path
+
+
+def test_literal_table(spark):
+    from fareline.sources.literal import literal_table
+
+    rows = [(1, "it's \"q\"", None), (2, None, Decimal("1.50"))]
+    df = literal_table(spark, rows, "id int, label string, amount decimal(10,2)")
+    assert df.schema.simpleString() == "struct<id:int,label:string,amount:decimal(10,2)>"
+    assert [tuple(r) for r in df.collect()] == rows
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    assert stats.rowCount().get() == 2
+    assert literal_table(spark, [], "id int").count() == 0
+    with pytest.raises(ValueError):
+        literal_table(spark, [(1, 2)], "id int")
