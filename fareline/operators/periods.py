@@ -5,10 +5,14 @@ Periods are half-open ``[start, end)`` and aligned to 1970-01-01 00:00:00, so
 ``timestamp_ntz`` times the alignment is on the stored wall-clock value.
 Empty periods give no row and rows with a NULL time count nowhere.
 
-Catalyst rewrites a tumbling ``window`` into a projection and a sliding one
-into an ``Expand`` of ``length / slide`` copies, both followed by a partial
-aggregate in the same stage, so only one partial row per period and input
-partition crosses the shuffle.
+Catalyst rewrites a tumbling ``window`` into a projection followed by a
+partial aggregate in the same stage, so only one partial row per period and
+input partition crosses the shuffle. Sliding periods whose slide divides the
+length are computed from per-slide bucket partials: each row is aggregated
+once, and only the small bucket results are copied into the ``length /
+slide`` periods covering them (Spark's own sliding ``window`` would copy
+every row that many times first). Streams keep the plain ``window``, since
+they cannot chain aggregations.
 """
 
 from __future__ import annotations
@@ -58,7 +62,8 @@ def by_period(
     row counting in every period that covers it. Month lengths are rejected by
     Spark, as is a slide longer than the length. With ``ordered`` the result
     is sorted by ``window_start`` (skipped for streams, where sorting is
-    not allowed).
+    not allowed). Custom measures that do not decompose use Spark's sliding
+    ``window`` directly.
     """
     m = as_measure(measure)
     key_cols = [column(k) for k in keys]
