@@ -12,3 +12,14 @@ def test_reports_to_files(spark, data_root, scratch):
     assert set(written) == set(reports.REPORT_TABLES)
     assert written["hour_band_sales"].count() == 3
     assert written["four_week_sales"].columns == ["window_start", "window_end", "total_sales"]
+
+
+def test_ingest_export_from_csv(spark, data_root, scratch):
+    from fareline.sources import files
+
+    export = files.read(spark, str(data_root / "sf0.001" / "sales_export.parquet"))
+    files.write(export, f"{scratch}/csv", "csv")
+    main(["ingest-export", f"{scratch}/csv", f"{scratch}/typed"])
+    typed = files.read(spark, f"{scratch}/typed")
+    assert typed.count() == export.count()
+    assert typed.schema.simpleString().startswith("struct<sold_at:timestamp_ntz,sales:decimal(10,2)")
