@@ -55,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         schema = schemas.SALES_EXPORT if args.format in ("csv", "json") else None
         export.ingest_export(files.read(spark, args.source, args.format, schema=schema), args.target)
     elif args.command == "daily-stream":
-        streams.start_period_totals(spark, args.landing, args.sink, args.checkpoint, trigger=args.trigger).awaitTermination()
+        query = streams.start_period_totals(spark, args.landing, args.sink, args.checkpoint, trigger=args.trigger)
+        query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -20,7 +20,8 @@ def by_keys(
     """One row per distinct combination of ``keys`` with ``measure(value)`` as ``name``.
 
     ``measure`` is a name from ``MEASURES``, an aggregate function of a
-    Column, or a :class:`GroupedMeasure` such as ``EXACT_MEDIAN``. Keys compare exactly and a NULL key is a group of its own. Spark plans a
+    Column, or a :class:`GroupedMeasure` such as ``EXACT_MEDIAN``. Keys
+    compare exactly and a NULL key is a group of its own. Spark plans a
     partial aggregate before the shuffle, so a hot key costs one partial row
     per input partition rather than its whole row count.
     """

@@ -40,7 +40,9 @@ FROM (
 
 TIME_HOUR_SQL = "SELECT sale_id, sold_at, CAST(hour(sold_at) AS INTEGER) AS sale_hour FROM ticket_sales"
 TIME_DAY_OF_MONTH_SQL = "SELECT sale_id, sold_at, CAST(day(sold_at) AS INTEGER) AS sale_day FROM ticket_sales"
-TIME_DAY_OF_WEEK_SQL = "SELECT sale_id, sold_at, CAST(dayofweek(sold_at) + 1 AS INTEGER) AS sale_weekday FROM ticket_sales"
+TIME_DAY_OF_WEEK_SQL = (
+    "SELECT sale_id, sold_at, CAST(dayofweek(sold_at) + 1 AS INTEGER) AS sale_weekday FROM ticket_sales"
+)
 TIME_WEEK_OF_YEAR_SQL = "SELECT sale_id, sold_at, CAST(weekofyear(sold_at) AS INTEGER) AS sale_week FROM ticket_sales"
 TIME_MONTH_SQL = "SELECT sale_id, sold_at, CAST(month(sold_at) AS INTEGER) AS sale_month FROM ticket_sales"
 TIME_YEAR_SQL = "SELECT sale_id, sold_at, CAST(year(sold_at) AS INTEGER) AS sale_year FROM ticket_sales"

@@ -270,7 +270,10 @@ def stacked_from_partials(
     none = F.lit(None).cast("string")
     hour = F.col("sale_hour")
     band_list = F.array(
-        *[F.struct(F.lit(f"{lo}-{hi}").alias("label"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for lo, hi in bands]
+        *[
+            F.struct(F.lit(f"{lo}-{hi}").alias("label"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+            for lo, hi in bands
+        ]
     )
     per_set: dict[str, list[F.Column]] = {k: [] for k in _SETS}
     if "route_class_sales" in wanted:
@@ -364,7 +367,12 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
         "ninety_day_sales": lambda d: (_ts_text("window_start"), _ts_text("window_end"), F.col("total_sales"), none),
         "route_class_sales": lambda d: (F.col("route"), F.col("travel_class"), none, F.col("avg_sales")),
         "service_class_sales": lambda d: (F.col("service_type"), F.col("travel_class"), none, F.col("avg_sales")),
-        "hour_class_sales": lambda d: (F.col("sale_hour").cast("string"), F.col("travel_class"), none, F.col("avg_sales")),
+        "hour_class_sales": lambda d: (
+            F.col("sale_hour").cast("string"),
+            F.col("travel_class"),
+            none,
+            F.col("avg_sales"),
+        ),
     }
     parts = []
     for name, d in reports.items():

@@ -36,5 +36,8 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str | Stru
     aliases = ", ".join(f"c{j}" for j in range(len(names)))
     values = spark.sql(f"SELECT * FROM VALUES {', '.join(tuples)} AS t({aliases})", args=args)
     return values.selectExpr(
-        *[f"CAST(c{j} AS {f.dataType.simpleString()}) AS `{f.name.replace('`', '``')}`" for j, f in enumerate(struct.fields)]
+        *[
+            f"CAST(c{j} AS {f.dataType.simpleString()}) AS `{f.name.replace('`', '``')}`"
+            for j, f in enumerate(struct.fields)
+        ]
     )
