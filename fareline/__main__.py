@@ -2,6 +2,7 @@
 
     python -m fareline reports-to-files SALES.parquet OUT_FOLDER
     python -m fareline reports-to-db SALES.parquet --url jdbc:postgresql://host/db --user u
+    python -m fareline export-to-db EXPORT_FOLDER --url jdbc:postgresql://host/db --user u [--format csv]
     python -m fareline ingest-export EXPORT_FOLDER OUT_FOLDER [--format csv]
     python -m fareline daily-stream LANDING SINK CHECKPOINT
 
@@ -34,6 +35,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("source")
     p.add_argument("--url", required=True)
     p.add_argument("--user", required=True)
+    p = sub.add_parser("export-to-db", help="type the legacy text export and publish the six reports over it")
+    p.add_argument("source")
+    p.add_argument("--url", required=True)
+    p.add_argument("--user", required=True)
+    p.add_argument("--format", default="csv")
     p = sub.add_parser("ingest-export", help="type the legacy text export and store it as Parquet")
     p.add_argument("source")
     p.add_argument("target")
@@ -51,6 +57,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "reports-to-db":
         db = jdbc.postgres(args.url, args.user, os.environ.get("FARELINE_DB_PASSWORD", ""))
         print(jobs.run_database_job(spark, args.source, db))
+    elif args.command == "export-to-db":
+        db = jdbc.postgres(args.url, args.user, os.environ.get("FARELINE_DB_PASSWORD", ""))
+        print(jobs.run_export_backfill(spark, args.source, db, args.format))
     elif args.command == "ingest-export":
         schema = schemas.SALES_EXPORT if args.format in ("csv", "json") else None
         export.ingest_export(files.read(spark, args.source, args.format, schema=schema), args.target)
