@@ -91,3 +91,35 @@ def test_shared_pass_equals_separate_plans_for_zoned_times(spark, rows):
         assert sorted(map(norm, shared), key=repr) == sorted(map(norm, separate), key=repr)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+bounds = st.one_of(st.none(), st.integers(min_value=-2, max_value=26))
+hours = st.one_of(st.none(), st.integers(0, 23))
+small_amounts = st.one_of(st.none(), st.integers(-50, 50))
+
+
+@SETTINGS
+@given(
+    values=st.lists(st.tuples(hours, small_amounts), max_size=40),
+    bands=st.lists(st.tuples(bounds, bounds), min_size=1, max_size=6),
+)
+def test_bands_equal_brute_force(spark, values, bands):
+    from fareline.operators import by_bands
+
+    df = spark.createDataFrame(values, "h int, v int")
+    band_df = spark.createDataFrame([(i, lo, hi) for i, (lo, hi) in enumerate(bands)], "band_id int, lo int, hi int")
+    got = {
+        m: {r.band_id: r.x for r in by_bands(df, "h", "v", band_df, measure=m, name="x").collect()}
+        for m in ("sum", "count", "mean", "min", "max")
+    }
+    for i, (lo, hi) in enumerate(bands):
+        inside = [v for h, v in values if h is not None and lo is not None and hi is not None and lo <= h <= hi]
+        present = [v for v in inside if v is not None]
+        assert got["count"][i] == len(present)
+        assert got["sum"][i] == (sum(present) if present else None)
+        assert got["min"][i] == (min(present) if present else None)
+        assert got["max"][i] == (max(present) if present else None)
+        if present:
+            assert abs(got["mean"][i] - sum(present) / len(present)) < 1e-9
+        else:
+            assert got["mean"][i] is None
