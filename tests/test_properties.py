@@ -123,3 +123,29 @@ def test_bands_equal_brute_force(spark, values, bands):
             assert abs(got["mean"][i] - sum(present) / len(present)) < 1e-9
         else:
             assert got["mean"][i] is None
+
+
+@SETTINGS
+@given(
+    values=st.lists(
+        st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "c"])), st.one_of(st.none(), st.integers(-5, 5))),
+        max_size=60,
+    )
+)
+def test_exact_median_equals_brute_force(spark, values):
+    from fareline.operators import EXACT_MEDIAN, by_keys
+
+    df = spark.createDataFrame(values, "k string, v int")
+    got = {r.k: r.m for r in by_keys(df, ["k"], "v", EXACT_MEDIAN, "m").collect()}
+    groups = {}
+    for k, v in values:
+        groups.setdefault(k, [])
+        if v is not None:
+            groups[k].append(v)
+
+    def median(vs):
+        vs = sorted(vs)
+        n = len(vs)
+        return float(vs[n // 2]) if n % 2 else (vs[n // 2 - 1] + vs[n // 2]) / 2
+
+    assert got == {k: (median(vs) if vs else None) for k, vs in groups.items()}
