@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("sink")
     p.add_argument("checkpoint")
     p.add_argument("--trigger", default=streams.DEFAULT_TRIGGER)
+    p.add_argument("--layout", choices=["feed", "sales"], default="feed", help="column layout of arriving files")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"fareline {args.command}").getOrCreate()
@@ -64,7 +65,10 @@ def main(argv: list[str] | None = None) -> None:
         schema = schemas.SALES_EXPORT if args.format in ("csv", "json") else None
         export.ingest_export(files.read(spark, args.source, args.format, schema=schema), args.target)
     elif args.command == "daily-stream":
-        query = streams.start_period_totals(spark, args.landing, args.sink, args.checkpoint, trigger=args.trigger)
+        schema = schemas.SALES_FEED if args.layout == "feed" else schemas.TICKET_SALES
+        query = streams.start_period_totals(
+            spark, args.landing, args.sink, args.checkpoint, schema=schema, trigger=args.trigger
+        )
         query.awaitTermination()
 
 
