@@ -108,6 +108,7 @@ def test_catalog_and_publish_plan(spark, db):
 
 
 def test_publish_replaces_and_reruns(spark, sales, db):
+    # An earlier table with other columns, made up for the test.
     stale = spark.createDataFrame([(1, "stale")], "id int, note string")
     jdbc.write_table(stale, db, "alpha")
     tables = {"alpha": sales.select("sale_id"), "beta": sales.select("route")}
