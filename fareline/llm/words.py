@@ -29,11 +29,15 @@ _BASE = 0x9E3779B97F4A7C13
 class Words(NamedTuple):
     """Words of a column of texts; ``first[i]:first[i + 1]`` are those of text i."""
 
+    data: np.ndarray
     first: np.ndarray
     begin: np.ndarray
     end: np.ndarray
     hashes: np.ndarray
 
+    def word(self, i: int) -> bytes:
+        return self.data[self.begin[i] : self.end[i]].tobytes()
+
 
 def pieces(
     batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = PIECE_BYTES
@@ -76,7 +80,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
-def _span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each ``values[begin:end]``, equal for equal spans wherever they stand."""
     up, down = _powers(max(PIECE_BYTES * 2, 1 << len(values).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
@@ -95,7 +99,21 @@ def split(texts: pa.Array, lower: bool = False) -> Words:
     after = np.concatenate((dark[1:], [False])) if len(data) else dark
     end = np.flatnonzero(dark & (~after | edge[1:])) + 1
     table = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
-    return Words(np.searchsorted(begin, at), begin, end, _span_hashes(table[data], begin, end))
+    return Words(data, np.searchsorted(begin, at), begin, end, span_hashes(table[data], begin, end))
+
+
+def cut(data: np.ndarray, at: np.ndarray, begin: np.ndarray) -> Words:
+    """Texts cut at the positions ``begin`` instead of into words; nothing is left out."""
+    edges = boundaries(at, begin)
+    ends = np.append(edges[1:], len(data))[: len(edges)]
+    return Words(data, np.searchsorted(edges, at), edges, ends, span_hashes(_BYTE_VALUES[data], edges, ends))
+
+
+def boundaries(at: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The positions ``begin`` and the starts of all texts that are not empty, in order."""
+    edge = np.zeros(at[-1] + 1, bool)
+    edge[begin] = edge[at] = True
+    return np.flatnonzero(edge[:-1])
 
 
 def runs(first: np.ndarray, n: int) -> np.ndarray:
@@ -106,7 +124,7 @@ def runs(first: np.ndarray, n: int) -> np.ndarray:
 
 def run_hashes(words: Words, at: np.ndarray, n: int) -> np.ndarray:
     """Hashes of the ``n`` words that begin at each position ``at``."""
-    return _span_hashes(words.hashes, at, at + n)
+    return span_hashes(words.hashes, at, at + n)
 
 
 def integers(column: pa.Array) -> np.ndarray:
