@@ -152,7 +152,9 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return at[clear & (after > 32) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))]
 
 
-_vocabulary = lru_cache(maxsize=1)(Vocabulary)
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
 
 
 def _ranks(path: str | None) -> str:
