@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import words
-from .memo import Memo, flat, totals
+from .memo import Memo, totals
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's makers split texts; merges stay within a match.
@@ -38,7 +38,7 @@ PIECES = 400_000
 MERGED = """
 with recursive step as (
     select word, pos, id, lead(pos) over places as next_pos, lead(id) over places as next_id, false as done
-    from bytes window places as (partition by word order by pos)
+    from tokens window places as (partition by word order by pos)
     union all
     (with pairs as materialized (
         select word, pos, id, next_pos, next_id, merged::bigint << 32 | pos as merge
@@ -60,7 +60,7 @@ select list(id order by pos) as ids from step where done group by word order by
 """
 
 DECODED = """
-select string_agg(bytes, '' order by pos) as bytes from ids join vocabulary using (id) group by word order by word
+select string_agg(bytes, '' order by pos) as bytes from tokens join vocabulary using (id) group by word order by word
 """
 
 
@@ -70,7 +70,7 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         halves = (
             (ranks.get(token[:cut]), ranks.get(token[cut:]), rank)
             for token, rank in ranks.items()
@@ -84,7 +84,7 @@ class Vocabulary:
         self.spaced = np.zeros(max(ranks.values()) + 1, bool)
         self.spaced[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.pattern = regex.compile(PATTERN)
-        self.pieces: dict[str, np.ndarray] = {}
+        self.pieces = Memo(self._merged, "<u4", PIECES)
         self.words = Memo(self._encoded, "<u4")
         self.texts = Memo(self._decoded, np.uint8)
 
@@ -92,30 +92,36 @@ class Vocabulary:
         self.db.register("new_rows", pa.table(columns))
         self.db.execute(f"create table {name} as select * from new_rows")
 
-    def _rows(self, items: list[np.ndarray]) -> pa.Table:
-        """One row per token position."""
-        n = np.array([len(x) for x in items])
+    def _query(self, query: str, items: list[np.ndarray]) -> pa.ChunkedArray:
+        """Run a query over one row per token position; it returns one row per item."""
+        n = np.fromiter(map(len, items), np.int64, len(items))
         pos = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         word = np.repeat(np.arange(len(n), dtype=np.int32), n)
-        return pa.table({"word": word, "pos": pos.astype(np.int32), "id": np.concatenate(items).astype(np.int32)})
+        rows = {"word": word, "pos": pos.astype(np.int32), "id": np.concatenate(items).astype(np.int32)}
+        self.db.register("tokens", pa.table(rows))
+        return self.db.sql(query).to_arrow_table().column(0)
+
+    def _merged(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = [], []
+        for at in range(0, len(pieces), WORDS_A_QUERY):
+            some = [self.byte_ids[np.frombuffer(x.encode(), np.uint8)] for x in pieces[at : at + WORDS_A_QUERY]]
+            for found in self._query(MERGED, some).chunks:
+                ids.append(found.flatten().to_numpy())
+                counts.append(np.diff(found.offsets.to_numpy()))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def _encoded(self, new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         split = [self.pattern.findall(word.decode()) for word in new]
-        pieces = list(set(chain.from_iterable(split)).difference(self.pieces))
-        if len(self.pieces) + len(pieces) > PIECES:
-            self.pieces.clear()
-            pieces = list(set(chain.from_iterable(split)))
-        for at in range(0, len(pieces), WORDS_A_QUERY):
-            some = pieces[at : at + WORDS_A_QUERY]
-            self.db.register("bytes", self._rows([self.byte_ids[list(x.encode())] for x in some]))
-            self.pieces.update(zip(some, (x for (x,) in self.db.execute(MERGED).fetchall()), strict=True))
-        return flat([[id for piece in word for id in self.pieces[piece]] for word in split], "<u4")
+        pieces = list(chain.from_iterable(split))
+        data, at = words.text_bytes(pa.array(pieces, pa.string()))
+        ids, counts = self.pieces.look_up(words.byte_hashes(data, at[:-1], at[1:]), pieces.__getitem__)
+        first = np.cumsum([0, *map(len, split)])
+        return ids, np.diff(totals(counts, first))
 
     def _decoded(self, new: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         texts = []
         for at in range(0, len(new), WORDS_A_QUERY):
-            self.db.register("ids", self._rows(new[at : at + WORDS_A_QUERY]))
-            texts += [x for (x,) in self.db.execute(DECODED).fetchall()]
+            texts += self._query(DECODED, new[at : at + WORDS_A_QUERY]).to_pylist()
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
         return np.frombuffer("".join(texts).encode("latin-1"), np.uint8), counts
 
@@ -161,24 +167,31 @@ def _ranks(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
-def encoded(docs: DataFrame, ranks: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
+def encoded(
+    docs: DataFrame, ranks: str | None = None, decode: bool = False, id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """``id, n_tokens, ids`` of every text, ids as little-endian unsigned 32-bit integers.
 
     ``ranks`` is a file of base64 byte strings with their ranks, read by every
     executor at the same path; the default lies in the folder named by
     ``TOKENIZER_DIR``. A NULL or empty text has no ids. Special tokens' names
-    are ordinary text.
+    are ordinary text. ``decode`` adds ``bytes``, what the ids decode to, in the
+    same pass over the texts.
     """
     path, kind = _ranks(ranks), docs.schema[id].dataType.simpleString()
 
     def run(batches):
         for batch in words.pieces(batches):
-            ids = _vocabulary(path).encode(batch.column(1))
-            n = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), n, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+            vocabulary = _vocabulary(path)
+            ids = vocabulary.encode(batch.column(1))
+            found = {"id": batch.column(0), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())}
+            found["ids"] = pa.array(ids, pa.binary())
+            if decode:
+                found["bytes"] = pa.array(vocabulary.decode(ids), pa.binary())
+            yield pa.RecordBatch.from_pydict(found)
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids binary")
+    return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids binary" + ", bytes binary" * decode)
 
 
 def decoded(tokens: DataFrame, ranks: str | None = None) -> DataFrame:

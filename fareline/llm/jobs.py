@@ -40,7 +40,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    tokens = bpe.decoded(bpe.encoded(documents(spark, folder)))
+    tokens = bpe.encoded(documents(spark, folder), decode=True)
     return tokens.select(
         F.col("id").alias("doc_id"),
         "n_tokens",

@@ -120,10 +120,11 @@ def packed(
         ),
         "tokens",
     )
+    # One row for each partition of the first pass, so small enough to broadcast.
     before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     totals = tokens.groupBy("part").agg(F.sum("n").alias("total"))
     offsets = totals.select("part", F.coalesce(before, F.lit(0)).alias("before"))
-    placed = tokens.join(offsets, "part").select("id", "n", (F.col("place") + F.col("before")).alias("place"), "ids")
+    placed = tokens.join(F.broadcast(offsets), "part").select("id", "n", (F.col("place") + F.col("before")).alias("place"), "ids")
     return placed.mapInArrow(
         lambda x: _cut(x, length),
         f"id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",

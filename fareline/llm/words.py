@@ -88,6 +88,11 @@ def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     return mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
 
 
+def byte_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of bytes."""
+    return span_hashes(_BYTE_VALUES[data], begin, end)
+
+
 def split(texts: pa.Array, lower: bool = False) -> Words:
     """The words of each text; ``lower`` folds A-Z to a-z first."""
     data, at = text_bytes(texts)
@@ -106,7 +111,7 @@ def cut(data: np.ndarray, at: np.ndarray, begin: np.ndarray) -> Words:
     """Texts cut at the positions ``begin`` instead of into words; nothing is left out."""
     edges = boundaries(at, begin)
     ends = np.append(edges[1:], len(data))[: len(edges)]
-    return Words(data, np.searchsorted(edges, at), edges, ends, span_hashes(_BYTE_VALUES[data], edges, ends))
+    return Words(data, np.searchsorted(edges, at), edges, ends, byte_hashes(data, edges, ends))
 
 
 def boundaries(at: np.ndarray, begin: np.ndarray) -> np.ndarray:
