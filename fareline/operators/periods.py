@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.names import ColumnLike, column
-from fareline.operators.measures import MeasureLike, as_measure, result_type
+from fareline.operators.measures import GroupedMeasure, MeasureLike, as_measure, result_type
 
 _UNIT_MICROS = {
     "week": 7 * 86_400_000_000,
@@ -51,7 +51,7 @@ def by_period(
     value: ColumnLike,
     length: str = "28 days",
     slide: str | None = None,
-    measure: MeasureLike = "sum",
+    measure: MeasureLike | GroupedMeasure = "sum",
     name: str = "total",
     keys: Sequence[ColumnLike] = (),
     ordered: bool = True,
@@ -63,10 +63,18 @@ def by_period(
     Spark, as is a slide longer than the length. With ``ordered`` the result
     is sorted by ``window_start`` (skipped for streams, where sorting is
     not allowed). Custom measures that do not decompose use Spark's sliding
-    ``window`` directly.
+    ``window`` directly, and so do measures with a plan of their own, such as
+    ``EXACT_MEDIAN``.
     """
-    m = as_measure(measure)
     key_cols = [column(k) for k in keys]
+    if isinstance(measure, GroupedMeasure):
+        window = F.window(column(time), length, slide) if slide else F.window(column(time), length)
+        timed = df.select(*key_cols, window.alias("w"), column(value).alias("_value"))
+        timed = timed.select(*timed.columns[:-2], "w.start", "w.end", "_value")
+        timed = timed.toDF(*timed.columns[:-3], "window_start", "window_end", "_value")
+        out = measure.plan(timed, timed.columns[:-1], "_value", name)
+        return out.orderBy(*timed.columns[:-3], "window_start") if ordered else out
+    m = as_measure(measure)
     if slide and m.decomposable and not df.isStreaming:
         n_micros, s_micros = duration_micros(length), duration_micros(slide)
         if n_micros and s_micros and n_micros % s_micros == 0 and n_micros > s_micros:

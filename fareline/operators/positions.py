@@ -10,26 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.names import column
+from fareline.sources.scratch import checkpoint_root
 
 
-def range_partitions(df: DataFrame) -> int:
-    """Partition count for a range shuffle whose partition ids are used in two branches.
+def numbered_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows dealt out in ranges of ``order``, with the range's number in ``_part``.
 
-    An explicit count is never coalesced by adaptive execution, and range
-    bounds are sampled deterministically, so every branch of the plan sees
-    the same partition id for the same row.
+    The result is checkpointed, which runs the plan now. Range bounds are
+    sampled anew whenever a range shuffle is planned, so two branches of one
+    plan could otherwise number the same row differently.
     """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(ranges, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
 
 
 def with_positions(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
     """Add ``name``: the row's 0-based rank by ``order`` (ties broken arbitrarily, ranks unique)."""
     order_cols = [column(c) for c in order]
-    ranged = df.repartitionByRange(range_partitions(df), *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = numbered_ranges(df, order_cols)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)) - 1
     )

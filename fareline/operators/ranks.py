@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.names import ColumnLike, column
 from fareline.operators.measures import GroupedMeasure
-from fareline.operators.positions import range_partitions
+from fareline.operators.positions import numbered_ranges
 
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -44,9 +44,7 @@ def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     # NULL values weigh nothing instead of being filtered out, so every
     # branch below shares one (group, value) aggregate and its shuffle.
     counts = counts.withColumn("_c", F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(F.lit(0)))
-    ranged = counts.repartitionByRange(range_partitions(counts), *key_cols, F.col("_v")).withColumn(
-        "_part", F.spark_partition_id()
-    )
+    ranged = numbered_ranges(counts, [*key_cols, F.col("_v")])
     local = ranged.withColumn(
         "_cum",
         F.sum("_c").over(

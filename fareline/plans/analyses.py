@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from fareline.functions.keys import composite_key
 from fareline.operators.aggregate import by_keys
 from fareline.operators.approx import approx_distinct, approx_quantiles
-from fareline.operators.bands import by_bands
+from fareline.operators.bands import HOURS, by_bands, rows_in_bands
 from fareline.operators.measures import MeasureLike
 from fareline.operators.periods import by_period
+from fareline.operators.ranks import EXACT_MEDIAN
 from fareline.operators.select import keep_period
 from fareline.plans.reports import STANDARD_BANDS, band_table
+from fareline.sources.literal import literal_table
 
 
 def _counted(df: DataFrame, keys) -> DataFrame:
@@ -79,10 +81,40 @@ def band_class_sales(df: DataFrame, bands=STANDARD_BANDS) -> DataFrame:
         measure="sum",
         name="total_sales",
         keys=["travel_class"],
+        domain=HOURS,
     )
     return out.select("hour_band", "travel_class", "total_sales")
 
 
+#: Fare planning looks at these ranges of the sale amount, both ends included.
+AMOUNT_BANDS = (
+    ("0-99.99", "0", "99.99"),
+    ("100-249.99", "100", "249.99"),
+    ("250-499.99", "250", "499.99"),
+    ("500-999.99", "500", "999.99"),
+    ("1000-99999999.99", "1000", "99999999.99"),
+)
+
+
+def amount_band_sales(df: DataFrame, bands=AMOUNT_BANDS) -> DataFrame:
+    """``amount_band, n_sales, total_sales, median_sales`` for every band of the sale amount.
+
+    Refunds and sales without an amount fall in no band; a band without sales
+    has the count 0 and no total or median.
+    """
+    table = literal_table(df.sparkSession, list(bands), "amount_band string, lo string, hi string").select(
+        "amount_band", *[F.col(c).cast("decimal(10,2)").alias(c) for c in ("lo", "hi")]
+    )
+    found = rows_in_bands(df, "sales", table, ["amount_band"], {"sales": F.col("sales")})
+    totals = found.groupBy("amount_band").agg(F.count("sales").alias("n_sales"), F.sum("sales").alias("total_sales"))
+    return totals.join(by_keys(found, ["amount_band"], "sales", EXACT_MEDIAN, "median_sales"), "amount_band")
+
+
+def period_medians(df: DataFrame, length: str = "28 days") -> DataFrame:
+    """``window_start, window_end, median_sales``: the exact median sale per period."""
+    return by_period(df, "sold_at", "sales", length, measure=EXACT_MEDIAN, name="median_sales", ordered=False)
+
+
 def station_route_class_sales(df: DataFrame) -> DataFrame:
     """``route, travel_class, avg_sales`` with the route built as ``outbound-inbound``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fareline.functions.keys import composite_key, qualified_name
 from fareline.functions.time_parts import time_part
 from fareline.operators.aggregate import by_keys, total
-from fareline.operators.bands import by_bands
+from fareline.operators.bands import HOURS, by_bands
 from fareline.operators.periods import by_period
 from fareline.operators.positions import with_positions
 from fareline.operators.ranks import EXACT_MEDIAN
@@ -194,7 +194,8 @@ def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _band_table_query(spark: SparkSession, data_dir: str, measure: str, name: str, carry) -> DataFrame:
     bands = _table(spark, data_dir, "hour_bands")
-    return by_bands(_hourly(spark, data_dir), "sale_hour", "sales", bands, band_key=carry, measure=measure, name=name)
+    hourly = _hourly(spark, data_dir)
+    return by_bands(hourly, "sale_hour", "sales", bands, band_key=carry, measure=measure, name=name, domain=HOURS)
 
 
 def band_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,11 +220,27 @@ def band_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour_band", F.concat(F.col("lo").cast("string"), F.lit("-"), F.col("hi").cast("string"))
     )
     out = by_bands(
-        _hourly(spark, data_dir), "sale_hour", "sales", labelled, band_key=("pos", "hour_band"), name="total_sales"
+        _hourly(spark, data_dir),
+        "sale_hour",
+        "sales",
+        labelled,
+        band_key=("pos", "hour_band"),
+        name="total_sales",
+        domain=HOURS,
     )
     return out.orderBy("pos")
 
 
+def amount_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, total and median of sales per band of the sale amount."""
+    return analyses.amount_band_sales(_sales(spark, data_dir))
+
+
+def four_week_median_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median sale per 28-day period."""
+    return analyses.period_medians(_sales(spark, data_dir))
+
+
 def hour_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard report: total sales in the hour bands 3-7, 8-12 and 15-19."""
     return reports.hour_band_sales(_sales(spark, data_dir))

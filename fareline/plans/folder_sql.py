@@ -234,3 +234,20 @@ FROM {table} GROUP BY hour(sold_at), travel_class""",
 
 
 REPORT_SUITE_SQL = stacked_reports("ticket_sales")
+
+AMOUNT_BAND_SALES_SQL = """
+WITH bands(amount_band, lo, hi) AS (VALUES
+    ('0-99.99', 0, 99.99), ('100-249.99', 100, 249.99), ('250-499.99', 250, 499.99),
+    ('500-999.99', 500, 999.99), ('1000-99999999.99', 1000, 99999999.99))
+SELECT amount_band, count(sales) AS n_sales, CAST(sum(sales) AS DECIMAL(20,2)) AS total_sales,
+       median(CAST(sales AS DOUBLE)) AS median_sales
+FROM bands LEFT JOIN ticket_sales ON sales BETWEEN lo AND hi
+GROUP BY amount_band
+"""
+
+FOUR_WEEK_MEDIAN_SALES_SQL = """
+SELECT window_start, window_start + INTERVAL 28 DAY AS window_end, median(CAST(sales AS DOUBLE)) AS median_sales
+FROM (SELECT time_bucket(INTERVAL 28 DAY, sold_at, TIMESTAMP '1970-01-01') AS window_start, sales
+      FROM ticket_sales WHERE sold_at IS NOT NULL)
+GROUP BY window_start
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, TimestampType
 
 from fareline.operators.aggregate import by_keys
-from fareline.operators.bands import by_bands, merge_into_bands
+from fareline.operators.bands import HOURS, by_bands, merge_into_bands
 from fareline.operators.measures import MEASURES, result_type
 from fareline.operators.periods import by_period, day_period_end, day_period_start, utc_day
 from fareline.plans.columns import SalesColumns, sales_roles, with_sale_hour
@@ -63,6 +63,7 @@ def hour_band_sales(df: DataFrame, cols: SalesColumns = SalesColumns(), bands=ST
         band_key=("pos", "hour_band"),
         measure="sum",
         name="total_sales",
+        domain=HOURS,
     )
     return out.orderBy("pos").select("hour_band", "total_sales")
 

@@ -32,7 +32,7 @@ from pyspark.sql.types import TimestampType
 
 from fareline.functions.names import ColumnLike, column
 from fareline.operators.measures import MeasureLike, as_measure
-from fareline.operators.periods import by_period
+from fareline.operators.periods import by_period, duration_micros
 from fareline.plans.columns import SalesColumns
 from fareline.plans.reports import sales_sum_type, stacked_from_partials, suite_partials
 from fareline.sources import files, schemas
@@ -118,6 +118,19 @@ def _with_trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
 
 
+def _ahead(length: str) -> Column:
+    """A whole number of periods, about 2,000 years.
+
+    Spark's first watermark is 1970-01-01 and not "none". Times are moved this
+    far ahead while the watermark is applied, so that none lies before it.
+    """
+    micros = duration_micros(length)
+    if not micros or micros % 1_000_000:
+        raise ValueError(f"periods need a fixed length in whole seconds, not {length!r}")
+    seconds = micros // 1_000_000
+    return F.expr(f"INTERVAL '{(730_000 * 86_400 // seconds + 1) * seconds}' SECOND")
+
+
 def closed_period_totals(
     stream: DataFrame,
     time: ColumnLike = "sold_at",
@@ -131,7 +144,8 @@ def closed_period_totals(
 
     The watermark is ``delay`` before the latest sale time seen in earlier
     micro-batches; a row whose period already ended at or before it is
-    dropped as late. Wall-clock (``timestamp_ntz``) times give wall-clock
+    dropped as late. The first micro-batch has no watermark, so it keeps sales
+    of any year. Wall-clock (``timestamp_ntz``) times give wall-clock
     period bounds; zoned times are used as they are.
     """
     m = as_measure(measure)
@@ -139,14 +153,15 @@ def closed_period_totals(
     # A zoned time already is an instant; a wall-clock time is read as UTC.
     event = column(time) if zoned else wall_clock_as_instant(time)
     bound = (lambda c: c) if zoned else instant_as_wall_clock
-    events = stream.select(event.alias("_event"), column(value).alias("_value"))
+    ahead = _ahead(length)
+    events = stream.select((event + ahead).alias("_event"), column(value).alias("_value"))
     return (
         events.withWatermark("_event", delay)
         .groupBy(F.window("_event", length).alias("w"))
         .agg(m.direct(F.col("_value")).alias(name))
         .select(
-            bound(F.col("w.start")).alias("window_start"),
-            bound(F.col("w.end")).alias("window_end"),
+            bound(F.col("w.start") - ahead).alias("window_start"),
+            bound(F.col("w.end") - ahead).alias("window_end"),
             name,
         )
     )

@@ -37,6 +37,8 @@ CASES = {
     "band_mean": (folder.band_mean, q.BAND_MEAN_SQL),
     "band_count": (folder.band_count, q.BAND_COUNT_SQL),
     "band_overlap": (folder.band_overlap, q.BAND_OVERLAP_SQL),
+    "amount_band_sales": (folder.amount_band_sales, q.AMOUNT_BAND_SALES_SQL),
+    "four_week_median_sales": (folder.four_week_median_sales, q.FOUR_WEEK_MEDIAN_SALES_SQL),
     "hour_band_sales": (folder.hour_band_sales, q.HOUR_BAND_SALES_SQL),
     "band_class_sales": (folder.band_class_sales, q.BAND_CLASS_SALES_SQL),
     "window_tumbling": (folder.window_tumbling, q.WINDOW_TUMBLING_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fareline.operators import approx_distinct, approx_quantiles, with_positions
+from fareline.operators import EXACT_MEDIAN, approx_distinct, approx_quantiles, by_keys, with_positions
 from fareline.plans import folder, reports
 
 
@@ -123,3 +123,20 @@ def test_positions_survive_adaptive_coalescing(spark):
         assert sorted((r.k, r.pos) for r in rows) == [(k, k) for k in range(20000)]
     finally:
         spark.conf.set(key, old)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_and_medians_with_a_varying_payload(spark, reuse):
+    key = "spark.sql.exchange.reuse"
+    old = spark.conf.get(key)
+    spark.conf.set(key, reuse)
+    try:
+        df = spark.range(0, 30000, 1, 9).select(
+            (F.col("id") * 7919 % 30000).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("payload")
+        )
+        rows = with_positions(df, ["k"], "pos").collect()
+        assert sorted((r.k, r.pos) for r in rows) == [(k, k) for k in range(30000)]
+        found = by_keys(df.withColumn("g", F.col("k") % 3), ["g"], "k", EXACT_MEDIAN, "m").collect()
+        assert {r.g: r.m for r in found} == {0: 14998.5, 1: 14999.5, 2: 15000.5}
+    finally:
+        spark.conf.set(key, old)

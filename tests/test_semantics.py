@@ -7,12 +7,14 @@ boundary, carries a NULL, or uses non-ASCII text.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from fareline.operators import by_bands, by_keys, by_period, keep_range, keep_values, rename, total
+from fareline.operators import EXACT_MEDIAN, by_bands, by_keys, by_period, keep_range, keep_values, rename, total
 from fareline.plans import reports
 from fareline.plans.columns import SalesColumns
 
@@ -160,10 +162,38 @@ def test_band_measures_and_bad_bands(spark, edge):
     assert means[(1,)] is None
 
 
-def test_band_measure_must_decompose(spark, edge):
-    bands = spark.createDataFrame([(0, 0, 23)], "band_id int, lo int, hi int")
-    with pytest.raises(ValueError):
-        by_bands(edge.select(F.hour("sold_at").alias("h"), "sales"), "h", "sales", bands, measure="median")
+@pytest.mark.parametrize("measure", ["median", EXACT_MEDIAN, lambda v: F.percentile(v, 0.5)])
+def test_bands_take_any_measure(spark, measure):
+    rows = spark.createDataFrame([(1.0, 3), (2.5, 5), (99.9, 8), (None, 1), (2.0, None)], "x double, v int")
+    bands = spark.createDataFrame([(0, 1.0, 99.9), (1, 2.0, 3.0), (2, 5.0, 6.0)], "band_id int, lo double, hi double")
+    got = {r.band_id: r.m for r in by_bands(rows, "x", "v", bands, measure=measure, name="m").collect()}
+    assert got == {0: 5.0, 1: 5.0, 2: None}
+
+
+@pytest.mark.parametrize(
+    "values, band, total",
+    [([23, 24, 30], (20, 40), 3), ([150], (100, 500), 1), ([5.5, 7.0, 8.0], (3, 7), 2)],
+)
+def test_bands_over_any_number(spark, values, band, total):
+    rows = spark.createDataFrame([(v, 1) for v in values], "x double, v int" if 5.5 in values else "x int, v int")
+    bands = spark.createDataFrame([(0, *band)], "band_id int, lo int, hi int")
+    assert by_bands(rows, "x", "v", bands).first().total == total
+
+
+def test_median_per_period(spark, edge):
+    rows = edge.where("sold_at is not null").select("sold_at", "sales").collect()
+    epoch, span, groups = dt.datetime(1970, 1, 1), dt.timedelta(days=28), {}
+    for r in rows:
+        groups.setdefault(epoch + (r.sold_at - epoch) // span * span, []).append(r.sales)
+    want = {k: median([float(x) for x in v if x is not None] or [math.nan]) for k, v in groups.items()}
+    got = by_period(edge, "sold_at", "sales", "28 days", measure=EXACT_MEDIAN, name="m").collect()
+    assert {r.window_start: math.nan if r.m is None else r.m for r in got} == pytest.approx(want, nan_ok=True)
+
+
+def test_rename_swaps_ignores_unknown_names_and_takes_the_last_pairing(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert rename(df, ["a", "b", "x"], ["b", "a", "y"]).columns == ["b", "a", "c"]
+    assert rename(df, ["a", "a"], ["p", "q"]).columns == ["q", "b", "c"]
 
 
 def test_sliding_periods_count_each_row_four_times(edge):

@@ -44,6 +44,18 @@ def test_closed_days_with_late_rows_and_restarts(spark, scratch):
     assert _totals(spark, sink) == {dt.datetime(2024, 1, 1): Decimal("3.00"), dt.datetime(2024, 1, 2): Decimal("4.00")}
 
 
+def test_closed_days_before_1970_in_the_first_file(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _add(spark, landing, [(dt.datetime(1899, 12, 30), 1), (dt.datetime(1969, 12, 31, 21), 2), (dt.datetime(2024, 1, 2), 4)])
+    streams.start_period_totals(
+        spark, landing, sink, ckpt, schema=SCHEMA, trigger="available_now"
+    ).awaitTermination()
+    assert _totals(spark, sink) == {
+        dt.datetime(1899, 12, 30): Decimal("1.00"),
+        dt.datetime(1969, 12, 31): Decimal("2.00"),
+    }
+
+
 def test_running_totals_equal_batch(spark, scratch):
     landing, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     rows = [(dt.datetime(2024, 1, d, h), d * h) for d in range(1, 29, 3) for h in (1, 13)]
