@@ -93,7 +93,7 @@ def test_cards_cues_and_masks(spark):
     rows = spark.createDataFrame([(1, text), (2, None), (3, "clean")], "kind long, text string")
     got = {r.kind: r.text for r in pii.masked(rows).collect()}
     assert got == {
-        1: 'é [CARD], 4111111111111112 password="[ACCOUNT]" https://[LOGIN]/x',
+        1: 'é [CARD], 4111111111111112 password="[ACCOUNT]" [LOGIN]/x',
         2: None,
         3: "clean",
     }
