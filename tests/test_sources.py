@@ -110,12 +110,12 @@ def test_catalog_and_publish_plan(spark, db):
 def test_publish_replaces_and_reruns(spark, sales, db):
     # An earlier table with other columns, made up for the test.
     stale = spark.createDataFrame([(1, "stale")], "id int, note string")
-    jdbc.write_table(stale, db, "alpha")
+    jdbc.write_table(stale, db, db.prefix + "alpha")
     tables = {"alpha": sales.select("sale_id"), "beta": sales.select("route")}
     assert jdbc.publish(tables, db) == {"alpha": "replace", "beta": "create"}
     assert jdbc.publish(tables, db) == {"alpha": "replace", "beta": "replace"}
-    assert jdbc.read_table(spark, db, "alpha").columns == ["sale_id"]
-    assert jdbc.read_table(spark, db, "beta").count() == 5
+    assert jdbc.read_table(spark, db, db.prefix + "alpha").columns == ["sale_id"]
+    assert jdbc.read_table(spark, db, db.prefix + "beta").count() == 5
 
 
 def test_export_needs_its_headers(spark, scratch):
