@@ -34,6 +34,8 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_A_QUERY = 100_000
 PIECES = 400_000
+#: Text bytes at a time: more than elsewhere, since every query has a fixed cost.
+BATCH_BYTES = 3 * words.PIECE_BYTES
 
 MERGED = """
 with recursive step as (
@@ -181,7 +183,7 @@ def encoded(
     path, kind = _ranks(ranks), docs.schema[id].dataType.simpleString()
 
     def run(batches):
-        for batch in words.pieces(batches):
+        for batch in words.pieces(batches, limit=BATCH_BYTES):
             vocabulary = _vocabulary(path)
             ids = vocabulary.encode(batch.column(1))
             found = {"id": batch.column(0), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())}
@@ -199,7 +201,7 @@ def decoded(tokens: DataFrame, ranks: str | None = None) -> DataFrame:
     path, kind = _ranks(ranks), tokens.schema["id"].dataType.simpleString()
 
     def run(batches):
-        for batch in words.pieces(batches, "ids", 2 * words.PIECE_BYTES):
+        for batch in words.pieces(batches, "ids", 2 * BATCH_BYTES):
             texts = _vocabulary(path).decode([x or b"" for x in batch.column(2).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], ["id", "n_tokens", "ids", "bytes"]

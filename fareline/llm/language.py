@@ -59,7 +59,7 @@ def _probes(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each n-gram occurs per language, summed over a few megabytes at a time."""
+    """How often each n-gram occurs per language, summed over one piece of text at a time."""
     for batch in words.pieces(batches):
         languages = batch.column(0).dictionary_encode()
         found, at = grams(batch.column(1))

@@ -2,7 +2,7 @@
 
 A word is a longest run of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return. Everything works on whole Arrow columns
-with numpy, a few megabytes of text at a time, so memory stays bounded
+with numpy, half a megabyte of text at a time, so memory stays bounded
 however many or long the texts are (one very long text is a piece by itself).
 """
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
@@ -82,7 +82,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each ``values[begin:end]``, equal for equal spans wherever they stand."""
-    up, down = _powers(max(PIECE_BYTES * 2, 1 << len(values).bit_length()))
+    up, down = _powers(max(PIECE_BYTES * 4, 1 << len(values).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
