@@ -73,6 +73,52 @@ def test_running_totals_equal_batch(spark, scratch):
     assert got == {k: Decimal(v).quantize(Decimal("0.01")) for k, v in batch.items()}
 
 
+def test_ingest_copies_each_row_once_over_a_restart(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    first, second = [(dt.datetime(2024, 1, 1), 1), (None, 2)], [(dt.datetime(2024, 1, 1), 1)]
+    for rows in (first, second):
+        _add(spark, landing, rows)
+        streams.start_ingest(spark, landing, sink, ckpt, schema=SCHEMA, trigger="available_now").awaitTermination()
+    got = [tuple(r) for r in files.read(spark, sink).collect()]
+    assert sorted(got, key=str) == sorted([(t, Decimal(v)) for t, v in first + second], key=str)
+
+
+def test_sliding_totals_count_a_sale_in_every_period_around_it(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    for rows in ([(dt.datetime(2024, 1, 1, 10), 1)], [(dt.datetime(2024, 1, 4), 2)]):
+        _add(spark, landing, rows)
+        streams.start_window_totals(
+            spark, landing, sink, ckpt, schema=SCHEMA, length="28 days", slide="7 days", trigger="available_now"
+        ).awaitTermination()
+    assert _totals(spark, sink) == {
+        dt.datetime(2023, 12, 7): Decimal(1),
+        dt.datetime(2023, 12, 14): Decimal(3),
+        dt.datetime(2023, 12, 21): Decimal(3),
+        dt.datetime(2023, 12, 28): Decimal(3),
+        dt.datetime(2024, 1, 4): Decimal(2),
+    }
+
+
+def test_live_reports_follow_arriving_files(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    schema = "sold_at timestamp_ntz, sales decimal(10,2), route string, travel_class string, service_type string"
+    early = (dt.datetime(2024, 1, 1, 8), Decimal(10), "A-B", "Business", "Anahat")
+    late = (dt.datetime(2024, 1, 2, 16), Decimal(20), "A-B", "Business", None)
+    for row in (early, late):
+        files.write(spark.createDataFrame([row], schema), landing, mode="append")
+        streams.start_report_suite(spark, landing, sink, ckpt, schema=schema, trigger="available_now").awaitTermination()
+    assert {tuple(r) for r in files.read(spark, sink).collect()} == {
+        ("hour_band_sales", "3-7", None, None, None),
+        ("hour_band_sales", "8-12", None, Decimal(10), None),
+        ("hour_band_sales", "15-19", None, Decimal(20), None),
+        ("route_class_sales", "A-B", "Business", None, 15.0),
+        ("service_class_sales", "Anahat", "Business", None, 10.0),
+        ("service_class_sales", None, "Business", None, 20.0),
+        ("hour_class_sales", "8", "Business", None, 10.0),
+        ("hour_class_sales", "16", "Business", None, 20.0),
+    }
+
+
 def test_instant_conversions_round_trip(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
