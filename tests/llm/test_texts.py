@@ -140,6 +140,21 @@ def test_fertility_of_odd_texts(odd):
         assert got[id].base_failed == (len(words) < 50) and not got[id].kept
 
 
+def test_fertility_rejects_junk_by_its_bands(spark, documents, data_root):
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").selectExpr("doc_id id", "quality good")
+    found = fertility.judged(documents).filter("not base_failed").join(labels, "id").toPandas()
+    assert found.loc[found["good"] == 0, "kept"].mean() <= 0.1
+    assert found.loc[found["good"] == 1, "kept"].mean() >= 0.98
+
+
+def test_fertility_rejects_random_letters_and_numbers_in_any_collection(spark):
+    pick = random.Random(6)
+    letters = " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(500))
+    numbers = " ".join(str(pick.randrange(10**6)) for _ in range(500))
+    rows = spark.createDataFrame([(1, letters), (2, numbers)], "doc_id long, text string")
+    assert [(r.base_failed, r.kept) for r in fertility.judged(rows).collect()] == [(False, False)] * 2
+
+
 def test_licence_rules_take_the_longest_sequence():
     bsd = ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]
     text = "# " + ".\n# ".join(licences.SENTENCES[x] for x in bsd) + "."
