@@ -5,6 +5,7 @@ sentences, which turns the text into a sequence of sentence identifiers.
 Licence rules are ordered sequences of identifiers. At each place the longest
 rule that fits names the licence. Other sentences may stand between two
 identifiers of a rule, up to ``GAP``, as copyright lines and addresses often do.
+Sentences with a part that varies, such as the holder's name, are known by patterns.
 """
 
 from __future__ import annotations
@@ -30,13 +31,20 @@ SENTENCES = {
     "apache-limits": "See the License for the specific language governing permissions and limitations under the License",
     "mit-notice": "Released under the MIT License",
     "mit-notice-licensed": "Licensed under the MIT License",
-    "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software',
+    "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
+    "mit-notice-kept": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     "mit-as-is": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT',
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "boost-grant": 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following',
+    "unlicense-release": "This is free and unencumbered software released into the public domain",
+    "gnu-apply-program": "To do so, attach the following notices to the program",
+    "gnu-apply-library": "To apply these terms, attach the following notices to the library",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl3-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl2-redistribute": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
@@ -50,6 +58,82 @@ SENTENCES = {
     "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
 }
 
+#: Licences of the GNU family: SPDX name, title and versions.
+GNU = (
+    ("GPL", "gnu general public license", ("1.0", "2.0", "3.0")),
+    ("LGPL", "gnu library general public license", ("2.0",)),
+    ("LGPL", "gnu lesser general public license", ("2.1", "3.0")),
+    ("AGPL", "gnu affero general public license", ("3.0",)),
+    ("GFDL", "gnu free documentation license", ("1.1", "1.2", "1.3")),
+)
+#: Names by which one-line notices call a licence, as patterns over normalised text.
+NAMES = {
+    "Apache-2.0": r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?",
+    "MIT": r"mit|expat",
+    "ISC": r"isc",
+    "0BSD": r"0bsd|zero clause bsd|bsd zero clause",
+    "BSD-2-Clause": r"bsd 2 clause|2 clause bsd|simplified bsd",
+    "BSD-3-Clause": r"bsd 3 clause|3 clause bsd|new bsd|modified bsd",
+    "Zlib": r"zlib",
+    "BSL-1.0": r"boost software license(?: version)? 1 0|bsl 1 0",
+    "MPL-1.1": r"mozilla public license(?: version| v)? ?1 1|mpl(?: v)? ?1 1",
+    "MPL-2.0": r"mozilla public license(?: version| v)? ?2 0|mpl(?: v)? ?2 0",
+    "EPL-1.0": r"eclipse public license(?: version| v)? ?1 0|epl(?: v)? ?1 0",
+    "EPL-2.0": r"eclipse public license(?: version| v)? ?2 0|epl(?: v)? ?2 0",
+    "Unlicense": r"unlicense",
+    "CC0-1.0": r"cc0(?: 1 0)?(?: universal)?|creative commons zero(?: v1 0 universal)?",
+}
+
+
+def _patterns() -> list[tuple[str, str]]:
+    """SPDX identifier and a pattern of normalised sentences that state the licence by themselves."""
+    subject = r"(?:(?:(?:this|the) (?:(?!this )\w+ ){1,5}|\w+ )(?:is|are) )?(?:licensed|released|distributed|published|made available|available)"
+    notice = subject + r" under (?:the )?(?:terms of (?:the )?)?(?:NAME)(?: licen[sc]e)?(?: (?:which|see) .{0,200})?"
+    found = [(name, notice.replace("NAME", names)) for name, names in NAMES.items()]
+    found += [
+        ("Apache-2.0", r"apache license version 2 0 january 2004(?: https? www apache org licenses)?"),
+        ("MPL-1.1", r"mozilla public license version 1 1"),
+        ("MPL-2.0", r"mozilla public license version 2 0"),
+        ("EPL-1.0", r"eclipse public license v ?1 0"),
+        ("EPL-2.0", r"eclipse public license v ?2 0"),
+        ("CC0-1.0", r"(?:creative commons(?: legal code)? )?cc0 1 0 universal"),
+        ("CC0-1.0", r"to the extent possible under law .{1,200} waived all copyright and related or neighboring rights to .{1,200}"),
+    ]
+    terms = r"(?:(?:this|the) )?(?:(?!this )\w+ ){1,4}is free software you can redistribute it and or modify it under the terms of "
+    fsf = r" as published by the free software foundation"
+    for family, title, versions in GNU:
+        for version in versions:
+            number = version.removesuffix(".0").replace(".", " ") + ("(?: 0)?" if version.endswith(".0") else "")
+            only, later = f"{family}-{version}-only", f"{family}-{version}-or-later"
+            any_later = r" or at your option any later version"
+            found += [
+                (later, f"{terms}the {title}{fsf} (?:either )?version {number}(?: of the license)?{any_later}"),
+                (later, f"{terms}(?:the {title} version {number}|version {number} of the {title}){fsf}{any_later}"),
+                (only, f"{terms}the {title}{fsf} version {number}(?: of the license)?(?: only)?"),
+                (only, f"{terms}(?:the {title} version {number}|version {number} of the {title})(?: only)?(?:{fsf})?"),
+                (only, f"{title} version {number} (?:[0-9]+ )?[a-z]+ [0-9]{{4}}"),
+                (later, f"{subject} under (?:the )?(?:terms of )?(?:the )?{title}(?: version| v)? ?{number} or (?:any )?later(?: version)?"),
+                (only, f"{subject} under (?:the )?(?:terms of )?(?:the )?{title}(?: version| v)? ?{number}(?: only)?"),
+            ]
+    kinds = {"BY": "attribution", "BY-SA": "attribution sharealike", "BY-NC": "attribution noncommercial"}
+    kinds |= {"BY-ND": "attribution noderivatives", "BY-NC-SA": "attribution noncommercial sharealike"}
+    kinds |= {"BY-NC-ND": "attribution noncommercial noderivatives"}
+    for kind, title in kinds.items():
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            short, number = kind.lower().replace("-", " "), version.replace(".", " ")
+            name = f"(?:cc {short} {number}|creative commons {title} {number}(?: international| unported| generic)?)"
+            found.append((f"CC-{kind}-{version}", f"{subject} under (?:a |the )?{name}(?: licen[sc]e)?"))
+            found.append((f"CC-{kind}-{version}", f"(?:creative commons )?{title} {number} (?:international|unported|generic)"))
+    return found
+
+
+#: Sentences of a longer rule in which a name varies.
+VARIED = {
+    "bsd-names": r"(?:neither the names? of .{1,200} nor the names? of (?:its |their |any |other )*contributors may|the names? of .{1,200} may not)"
+    r" be used to endorse or promote products derived from this software without (?:specific )?prior written permission",
+    "bsd-source": r"redistributions of source code must retain the (?:above )?copyright notice this list of conditions and the following disclaimer",
+}
+
 #: SPDX identifier and the sentences that state the licence, in order.
 RULES = (
     ("Apache-2.0", ("apache-notice",)),
@@ -57,8 +141,13 @@ RULES = (
     ("Apache-2.0", ("apache-notice-long", "apache-copy", "apache-as-is", "apache-limits")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-licensed",)),
-    ("MIT", ("mit-grant", "mit-as-is")),
+    ("MIT", ("mit-grant", "mit-notice-kept")),
+    ("MIT", ("mit-grant", "mit-notice-kept", "mit-as-is")),
     ("ISC", ("isc-grant",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Unlicense", ("unlicense-release",)),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("GPL-3.0-only", ("gpl3-notice",)),
@@ -76,9 +165,17 @@ RULES = (
 )
 
 #: Every known sentence holds one of these, so texts without them need no splitting.
-CUES = ("licen", "permission", "permitted", "redistribut", "warrant")
+CUES = ("licen", "permission", "permitted", "redistribut", "warrant", "public domain", "waived", "cc0", "free software")
+CUES += ("following notices", *[f"{x} under" for x in ("released", "distributed", "published", "available")])
 
-SENTENCE_END = re.compile(r"(?<!\bv)[.!?][\"')\]]*(?=\s|$)")
+#: A full stop, unless it belongs to ``v.`` or to a company's name; the colon before conditions; an empty line.
+SENTENCE_END = re.compile(
+    r"(?<!\bv)[.!?](?!(?:(?<=\bInc\.)|(?<=\bLtd\.)|(?<=\bCorp\.)|(?<=\bCo\.))\s+[a-z])[\"')\]]*(?=\s|$)"
+    r"|(?:(?<=\bare met)|(?<=\bfollowing conditions)):(?=\s)|\n[ \t\r]*(?=\n)"
+)
+COPYRIGHT = re.compile(r"^[ \t]*(?:copyright[ \t]*(?:\(c\)|©|<|\[|[0-9]{4})|\(c\)[ \t]*[0-9]{4}|©).*$", re.MULTILINE | re.IGNORECASE)
+BANNER = re.compile(r"^[ \t]*[-=*#_]{3,}[^\n]*[-=*#_]{3,}[ \t]*$", re.MULTILINE)
+LIST_MARK = re.compile(r"^[ \t]*(?:\(?(?:[0-9]|[a-h]|i{1,3}|iv)[.)]|[-•])(?=[ \t])", re.MULTILINE)
 LINE = re.compile(r"[^\n]+")
 COMMENT = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|--|;+|%+|>+)[ \t]?", re.MULTILINE)
 NOT_A_WORD = re.compile(r"[\W_]+")
@@ -94,6 +191,36 @@ def _known() -> dict[str, str]:
     return {normalised(sentence): name for name, sentence in SENTENCES.items()}
 
 
+@lru_cache(maxsize=1)
+def _varied() -> tuple[re.Pattern, list[str]]:
+    """One pattern for all sentences with a varying part, and the identifier of each of its groups."""
+    both = [*VARIED.items(), *_patterns()]
+    return re.compile("|".join(f"({pattern})" for _, pattern in both)), [name for name, _ in both]
+
+
+@lru_cache(maxsize=1)
+def _rules() -> dict[str, list[tuple[str | None, tuple[str, ...]]]]:
+    """All rules by their first sentence. GNU texts end with a sample notice, which states nothing."""
+    stated = dict.fromkeys(name for name, _ in _patterns())
+    rules = [*RULES, *[(name, (name,)) for name in stated]]
+    notices = [*[x for x in stated if "GPL" in x], "gpl3-redistribute", "gpl2-redistribute"]
+    rules += [(None, (first, x)) for first in ("gnu-apply-program", "gnu-apply-library") for x in notices]
+    found = {}
+    for licence, rule in rules:
+        found.setdefault(rule[0], []).append((licence, rule))
+    return found
+
+
+def _name(sentence: str) -> str | None:
+    """The identifier of a known sentence."""
+    plain = normalised(sentence)
+    if name := _known().get(plain):
+        return name
+    pattern, names = _varied()
+    match = pattern.fullmatch(plain) if len(plain) < 1000 else None
+    return match and names[match.lastindex - 1]
+
+
 def _sentences(text: str) -> Iterator[tuple[int, int]]:
     at = 0
     for end in SENTENCE_END.finditer(text):
@@ -111,14 +238,19 @@ def identifiers(text: str) -> list[tuple[int, int, int, str]]:
     """
     if not any(cue in text.lower() for cue in CUES):
         return []
-    text = COMMENT.sub(lambda mark: " " * len(mark[0]), text)
-    known, found = _known(), []
-    for number, (start, end) in enumerate(_sentences(text)):
-        spans = [(start, end)]
-        if normalised(text[start:end]) not in known:
-            spans = [(start + x.start(), start + x.end()) for x in LINE.finditer(text[start:end])]
-        for a, b in spans:
-            if name := known.get(normalised(text[a:b])):
+    for marks in (BANNER, COMMENT, COPYRIGHT, LIST_MARK):
+        text = marks.sub(lambda mark: " " * len(mark[0]), text)
+    number, found = 0, []
+    for start, end in _sentences(text):
+        if not normalised(text[start:end]):
+            continue
+        number += 1
+        spans = [(start, end, _name(text[start:end]))]
+        if not spans[0][2]:
+            lines = [(start + x.start(), start + x.end()) for x in LINE.finditer(text[start:end])]
+            spans = [(a, b, _name(text[a:b])) for a, b in lines]
+        for a, b, name in spans:
+            if name:
                 a += len(text[a:b]) - len(text[a:b].lstrip())
                 found.append((number, a, b, name))
     return found
@@ -129,13 +261,14 @@ def licences(text: str) -> list[tuple[str, int, int]]:
     sequence, found, at = identifiers(text), [], 0
     while at < len(sequence):
         best = None
-        for licence, rule in RULES:
+        for licence, rule in _rules().get(sequence[at][3], ()):
             places = _fit(sequence, at, rule)
             if places and (best is None or len(rule) > len(best[1])):
                 best = licence, rule, places
         if best:
             licence, _, places = best
-            found.append((licence, sequence[at][1], sequence[places[-1]][2]))
+            if licence:
+                found.append((licence, sequence[at][1], sequence[places[-1]][2]))
             at = places[-1]
         at += 1
     return found
