@@ -7,7 +7,7 @@ span's boundaries and validates it. Text away from anchors is never parsed.
 
 Kinds are ``email``, ``ip``, ``card`` and ``phone``, and two that lean on their cue:
 ``login`` for addresses with a user name and password in them, and ``account`` for
-the value that follows an identifier's name.
+the value that follows an identifier's name: bank and account numbers, passwords, keys.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone", "login", "account")
 SPAN = "struct<kind:string,start:int,end:int>"
 
 SCHEMES = ("http://", "https://", "ftp://", "ssh://", "postgresql://", "mysql://", "mongodb://", "redis://")
-CUES = ("password", "passwd", "token", "secret", "api_key", "access_key", "account", "iban")
+CUES = ("token", "secret", "api_key", "access_key")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DIGITS = frozenset("0123456789")
@@ -37,6 +37,10 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 VALUE = re.compile(r"""["']?[ \t]*[:=][ \t]*["']?([A-Za-z0-9+/_-]{16,})""")
+NUMBER = r"""["']?(?:[ \t]+(?:number|no\.?|nr\.?))?[ \t]*[:=#]?[ \t]*["']?"""
+IBAN = re.compile(NUMBER + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]{4}){2,7}(?:[ -]?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", re.IGNORECASE)
+ACCOUNT = re.compile(NUMBER + r"([0-9](?:[ -]?[0-9]){7,})(?![A-Za-z0-9])", re.IGNORECASE)
+PASSWORD = re.compile(r"""["']?[ \t]*[:=][ \t]*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']\S*))""")
 
 #: What a parser returns: the span it consumed, and whether that is a finding.
 Found = tuple[int, int, bool] | None
@@ -91,6 +95,35 @@ def _account(text: str, at: int, least: int) -> Found:
     return value and (*value.span(1), not DIGITS.isdisjoint(value[1]))
 
 
+def _iban(text: str, at: int, least: int) -> Found:
+    """A bank number in one piece or in groups of four. Words after it may look like more groups."""
+    value = IBAN.match(text, _right(text, at))
+    if value:
+        start, end = value.span(1)
+        while end > start:
+            plain = re.sub("[ -]", "", text[start:end])
+            if len(plain) >= 15 and int("".join(str(int(x, 36)) for x in plain[4:] + plain[:4])) % 97 == 1:
+                return start, end, True
+            end = start + max(text[start:end].rfind(" "), text[start:end].rfind("-"), 0)
+    return _account(text, at, least)
+
+
+def _account_number(text: str, at: int, least: int) -> Found:
+    value = ACCOUNT.match(text, _right(text, at))
+    return (*value.span(1), True) if value else _account(text, at, least)
+
+
+def _password(text: str, at: int, least: int) -> Found:
+    """All between quotes, or up to the next space without the punctuation around it."""
+    value = PASSWORD.match(text, _right(text, at))
+    if not value:
+        return None
+    start, end = value.span(value.lastindex)
+    if value.lastindex == 3:
+        end = start + len(value[3].rstrip("\"',;)]}"))
+    return (start, end, True) if end > start else None
+
+
 def _right(text: str, at: int) -> int:
     while at < len(text) and (text[at].isalpha() or text[at] == "_"):
         at += 1
@@ -106,7 +139,15 @@ def _anchors() -> ahocorasick.Automaton:
         ("card", _card, list(DIGITS)),
         ("phone", _phone, ["+"]),
         ("login", _login, list(SCHEMES)),
-        ("account", _account, [form for cue in CUES for form in (cue, cue.upper(), cue.capitalize())]),
+        *[
+            ("account", parser, [form for cue in cues for form in (cue, cue.upper(), cue.capitalize())])
+            for parser, cues in (
+                (_account, CUES),
+                (_iban, ["iban"]),
+                (_account_number, ["account"]),
+                (_password, ["password", "passwd"]),
+            )
+        ],
     ]
     automaton = ahocorasick.Automaton()
     for kind, parser, anchors in parsers:
