@@ -9,8 +9,8 @@ before it kept. All but the last return the columns of ``docs``.
 4. ``personal_data`` replaces personal data in texts by its kind.
 5. ``packing`` tokenises the rest and cuts it into sequences of 2048 tokens.
 
-NULL and empty texts are rejected by the first stage. Documents need a unique
-``doc_id``.
+NULL and empty texts are rejected by the first stage. Every ``doc_id`` must be
+unique; documents may lack one, and then stay only if no copy has an id.
 """
 
 from __future__ import annotations
@@ -19,13 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import copies, packing, pii, quality, similar
+from fareline.llm.keys import document_key
 from fareline.llm.stored import stored
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with a number in place of each missing id."""
+    return docs.select(document_key("doc_id", "text").alias("doc_id"), "text")
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is among ``chosen.id``."""
+    """The documents whose id, or number in its place, is among ``chosen.id``."""
     ids = chosen.select(F.col("id").alias("chosen_id"))
-    return docs.join(ids.hint("shuffle_hash"), F.col("doc_id") == F.col("chosen_id"), "left_semi")
+    return docs.join(ids.hint("shuffle_hash"), document_key("doc_id", "text") == F.col("chosen_id"), "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,11 +39,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _only(docs, copies.equal_texts(docs).filter("kept"))
+    unnamed = docs.filter("doc_id is null").dropDuplicates(["text"])
+    docs = docs.filter("doc_id is not null").unionByName(unnamed)
+    return _only(docs, copies.equal_texts(_keyed(docs)).filter("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _only(docs, similar.similar_groups(docs).filter("id = component_id"))
+    return _only(docs, similar.similar_groups(_keyed(docs)).filter("id = component_id"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import words
+from .keys import document_key
 
 ANCHOR_WORDS = 8
 BUFFERED_WINDOWS = 2_000_000
@@ -177,14 +178,16 @@ def factors(docs: DataFrame, window: int = 20, id: str = "doc_id", text: str = "
 
     Returns ``id, start, n_words`` (the stretch, counted in words) and
     ``source_id, source_start`` (an earlier place with the same words).
-    Earlier means a smaller id, or the same id and an earlier start. Texts
+    Earlier means a smaller id, or the same id and an earlier start. Texts without
+    an id come first, under negative numbers of their own (see ``document_key``). Texts
     that are NULL, empty or shorter than a window have none.
 
     The index is cut into eight blocks for each shuffle partition, and a task
     holds one block at a time: size partitions as for any other shuffle.
     """
     blocks = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    phrases = docs.select(id, text).mapInArrow(lambda rows: _phrases(rows, window, blocks), PHRASES)
+    rows = docs.select(document_key(id, text, first=True).alias("id"), F.col(text).alias("text"))
+    phrases = rows.mapInArrow(lambda rows: _phrases(rows, window, blocks), PHRASES)
     return phrases.groupBy("block").applyInArrow(lambda rows: _block_factors(rows, window), FACTORS)
 
 
@@ -218,8 +221,9 @@ def without_repeats(docs: DataFrame, window: int = 20, id: str = "doc_id", text:
 
     Returns ``id, n_words, n_removed, kept_text``, one row per input row. The
     kept words are joined by one space. A NULL or empty text has no words and
-    an empty kept text. Rows without an id count as the earliest document;
-    rows that share an id are one document and keep the same words.
+    an empty kept text. Rows without an id count as the earliest documents;
+    rows that share an id are one document and keep the same words, and so
+    are rows without an id whose texts are equal.
     """
     cuts = (
         factors(docs, window, id, text)
@@ -227,6 +231,6 @@ def without_repeats(docs: DataFrame, window: int = 20, id: str = "doc_id", text:
         .agg(F.collect_list(F.struct("start", "n_words")).alias("cuts"))
     )
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    no_id = F.coalesce("id", F.lit(-(2**63)))
-    joined = texts.join(cuts.hint("shuffle_hash"), no_id == F.col("cut_id"), "left").select("id", "text", "cuts")
+    key = document_key("id", "text", first=True)
+    joined = texts.join(cuts.hint("shuffle_hash"), key == F.col("cut_id"), "left").select("id", "text", "cuts")
     return joined.mapInArrow(_kept, "id long, n_words long, n_removed long, kept_text string")

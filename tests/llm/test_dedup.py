@@ -84,6 +84,14 @@ def test_rows_that_share_an_id_or_lack_one(spark):
     assert sorted((r.id or 0, r.component_id) for r in near) == [(0, None), (1, 1), (1, 1), (2, 1)]
 
 
+def test_texts_without_an_id_keep_their_own_words(spark):
+    twice = " ".join(map(str, range(30)))
+    other = " ".join(f"w{i}" for i in range(150))
+    rows = spark.createDataFrame([(None, f"{twice} x {twice}"), (None, other), (None, "short")], "doc_id long, text string")
+    got = {(r.id, r.n_words, r.n_removed, r.kept_text) for r in repeats.without_repeats(rows).collect()}
+    assert got == {(None, 61, 30, f"{twice} x"), (None, 150, 0, other), (None, 1, 0, "short")}
+
+
 @pytest.mark.parametrize("capacity", [4, 100_000])
 def test_equal_texts(docs, corpus, capacity):
     groups = defaultdict(list)
