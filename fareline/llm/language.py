@@ -2,7 +2,7 @@
 
 Each language has a Bloom filter of the n-grams that are common in it. The
 filters lie side by side: row r of the table holds bit r of every language's
-filter, one language per bit. Reading an n-gram's rows and combining them with
+filter, one language per bit, in as many 64-bit words as the languages need. Reading an n-gram's rows and combining them with
 AND gives the mask of all languages that have the n-gram. A text's masks are
 counted per language, the count is corrected for the share that the filter
 would let through by chance, and the language with most n-grams wins.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from . import words
 from .memo import totals
 
-SAMPLE = 20_000
+SAMPLE = 5_000
 LEAST_SHARE = 1e-4
 ROWS = 1 << 20
 PROBES = 2
@@ -36,7 +36,7 @@ _FOLD[list(b"\t\n\v\f\r")] = ord(" ")
 
 
 class Filters(NamedTuple):
-    """Bit l of ``rows`` belongs to ``languages[l]``; ``chance`` is how often a strange n-gram passes."""
+    """Bit l % 64 of ``rows[l // 64]`` belongs to ``languages[l]``; ``chance`` is how often a strange n-gram passes."""
 
     languages: list[str]
     rows: np.ndarray
@@ -71,38 +71,43 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> Filters:
-    """Build the filters from about ``sample`` labelled texts, chosen by their hash.
+    """Build the filters from about ``sample`` labelled texts of each language, chosen by their hash.
+
+    A language with fewer texts is learned from all of them, however many others have.
 
     An n-gram is common in a language if it makes up at least ``LEAST_SHARE``
     of the language's n-grams, so a filter holds no more than 1 /
     ``LEAST_SHARE`` of them however long the texts are. Rows without text or
-    language teach nothing. Up to 64 languages.
+    language teach nothing.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    share = min(1.0, sample / max(1, rows.count()))
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("texts"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30) < F.lit(sample) / F.col("texts")
+    chosen = rows.join(F.broadcast(sizes), "lang").filter(drawn).select("lang", "text")
     grams = chosen.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     sizes = grams.groupBy("lang").agg(F.sum("n").alias("size"))
     common = grams.join(F.broadcast(sizes), "lang").filter(F.col("n") >= LEAST_SHARE * F.col("size"))
     found = common.select("lang", "gram").toPandas()
     languages = sorted(found["lang"].unique())
-    if len(languages) > 64:
-        raise ValueError(f"the filters hold 64 languages, not {len(languages)}")
-    table = np.zeros(ROWS, np.uint64)
+    table = np.zeros((-(-len(languages) // 64), ROWS), np.uint64)
     chance = np.zeros(len(languages))
-    for bit, name in enumerate(languages):
-        for probe in _probes(found.loc[found["lang"] == name, "gram"].to_numpy()):
-            table[probe] |= np.uint64(1 << bit)
-        chance[bit] = ((table >> np.uint64(bit)) & np.uint64(1)).mean() ** PROBES
+    for i, (_, own) in enumerate(found.groupby("lang")["gram"]):
+        row, bit = table[i // 64], np.uint64(i % 64)
+        for probe in _probes(own.to_numpy()):
+            row[probe] |= np.uint64(1) << bit
+        chance[i] = ((row >> bit) & np.uint64(1)).mean() ** PROBES
     return Filters(languages, table, chance)
 
 
 def _identified(batches: Iterator[pa.RecordBatch], filters: Filters) -> Iterator[pa.RecordBatch]:
     for batch in words.pieces(batches):
         found, at = grams(batch.column(1))
-        masks = np.bitwise_and.reduce([filters.rows[probe] for probe in _probes(found)])
-        bits = [(masks >> np.uint64(i)) & np.uint64(1) for i in range(len(filters.languages))]
-        hits = np.array([np.diff(totals(x.astype(np.int64), at)) for x in bits])
+        probes, hits = _probes(found), []
+        for first, row in zip(range(0, len(filters.languages), 64), filters.rows, strict=True):
+            masks = np.bitwise_and.reduce([row[probe] for probe in probes])
+            for bit in range(min(64, len(filters.languages) - first)):
+                hits.append(np.diff(totals(((masks >> np.uint64(bit)) & np.uint64(1)).astype(np.int64), at)))
+        hits = np.array(hits)
         known = (hits / np.diff(at) - filters.chance[:, None]) / (1 - filters.chance[:, None])
         best = known.argmax(0)
         readable = [any(map(str.isalpha, x or "")) for x in batch.column(1).to_pylist()]
