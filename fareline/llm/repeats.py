@@ -1,7 +1,8 @@
 """Remove passages that occur earlier in the corpus, by relative Lempel-Ziv parsing.
 
-Every document is parsed into factors: longest stretches copied from earlier
-text, the reference. The reference is indexed in blocks, and each block is
+Every document is parsed into factors: stretches copied from earlier text, the
+reference. Equal windows of words find them, and each is traced to its first
+place, so a long copy may be several factors if parts of it occur earlier. The reference is indexed in blocks, and each block is
 addressed by content: of the short word sequences inside a window, the one
 with the smallest hash (its anchor) names the block. Equal windows have equal
 anchors, so a window needs to be looked up in one block only, which gives the
