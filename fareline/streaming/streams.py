@@ -78,7 +78,7 @@ def read_stream(
 
 
 @contextmanager
-def _query_settings(spark: SparkSession, settings: dict[str, str | None]) -> Iterator[None]:
+def query_settings(spark: SparkSession, settings: dict[str, str | None]) -> Iterator[None]:
     """Start a query under ``settings``, leaving the session's own values as they were.
 
     A query copies the session's settings when it starts (and keeps its state
@@ -177,7 +177,7 @@ def start_append(
     """Append a stream's rows to the Parquet folder ``sink`` (exactly once, via its log)."""
     writer = df.writeStream.format("parquet").outputMode("append")
     writer = writer.option("path", sink).option("checkpointLocation", checkpoint)
-    with _query_settings(df.sparkSession, _stateful(state_partitions)):
+    with query_settings(df.sparkSession, _stateful(state_partitions)):
         return _with_trigger(writer, trigger).start()
 
 
@@ -200,7 +200,7 @@ def start_replacing(
         files.write(finish(batch) if finish else batch, sink, "parquet", mode="overwrite")
 
     writer = df.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", checkpoint)
-    with _query_settings(df.sparkSession, _stateful(state_partitions)):
+    with query_settings(df.sparkSession, _stateful(state_partitions)):
         return _with_trigger(writer, trigger).start()
 
 
