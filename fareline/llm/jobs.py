@@ -5,8 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, copies, fertility, language, licences, packing, pii, quality, repeats, similar
-
+from . import (
+    audit,
+    bpe,
+    copies,
+    fertility,
+    language,
+    licences,
+    packing,
+    pii,
+    quality,
+    repeats,
+    similar,
+    suffixes,
+    whitening,
+)
+
+SPLIT_BYTES = 128 << 20
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -97,3 +112,28 @@ def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
     found = licences.scanned(documents(spark, folder))
     names = F.array_distinct("licences.licence").alias("licence_ids")
     return found.select(F.col("id").alias("doc_id"), F.size("licences").cast("long").alias("n_licences"), names, "licences")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order they could be applied in."""
+    stream = (
+        spark.readStream.schema(documents(spark, folder).schema)
+        # Each micro-batch gives every core one split of usual size to read.
+        .option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * SPLIT_BYTES)
+        # A pattern, since a stream takes no path of a single file.
+        .parquet(f"{folder}/documents.[p]arquet")
+    )
+    return audit.interactions(audit.masks(stream, spark.read.parquet(f"{folder}/labels.parquet")))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without strings of 100 or more bytes that occur earlier, as digests."""
+    cut = suffixes.without_repeated_bytes(documents(spark, folder), window=100)
+    return cut.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every embedding along the first four principal components, scaled to variance 1."""
+    return whitening.whitened(spark.read.parquet(f"{folder}/embeddings.parquet")).withColumnRenamed("id", "vec_id")
