@@ -16,28 +16,27 @@ and a new file never needs the old ones to be read again.
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import permutations
 from math import factorial
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import feather
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fareline.sources.scratch import scratch_path
-from fareline.streaming.streams import query_settings
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 #: Documents without an id come after all others, so that none of them makes another one a copy.
 LAST = (1 << 63) - 1
 HELD_ROWS = 1_000_000
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _WHO = ["part", "mask", "good", "toxic"]
-_ROWS = "digest binary, part string, mask int, good boolean, toxic boolean, id long, n long"
+_ROWS = "bucket long, digest binary, part string, mask int, good boolean, toxic boolean, id long, n long"
 _CHANGES = "part string, mask int, good boolean, toxic boolean, n long"
 
 
@@ -60,14 +59,17 @@ def with_mask(docs: DataFrame) -> DataFrame:
     return docs.withColumn("mask", sum((failed.cast("int") * (1 << bit) for bit, failed in enumerate(fails)), F.lit(0)))
 
 
+def _totals(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    return rows.groupby(by, sort=False, as_index=False).agg(id=("id", "min"), n=("n", "sum"))
+
+
 def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for all copies that a task holds of a text, besides the one with the smallest id."""
 
     def together(held: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(held)
         rows["first"] = rows["id"] == rows.groupby("digest")["id"].transform("min")
-        sums = rows.groupby(["digest", *_WHO, "first"], sort=False, as_index=False).agg(id=("id", "min"), n=("n", "sum"))
-        return sums[["digest", *_WHO, "id", "n"]]
+        return _totals(rows, ["bucket", "digest", *_WHO, "first"]).drop(columns="first")
 
     held, waiting = [], 0
     for rows in batches:
@@ -80,45 +82,41 @@ def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield together(held)
 
 
-def _copy(who: Iterable) -> tuple:
-    part, mask, good, toxic = who
-    return part, mask | COPY, good, toxic
-
-
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new documents with one text change in the counters.
+    """What new documents change in the counters.
 
-    The state is the smallest id and, as JSON, who is counted under it.
+    The state holds, for every text of a bucket, the documents with its smallest id so far.
     """
-    least, holders, changes = None, Counter(), Counter()
-    if state.exists:
-        least, held = state.get
-        holders.update({tuple(who): n for who, n in json.loads(held)})
-    for rows in batches:
-        columns = [rows[name].tolist() for name in (*_WHO, "id", "n")]
-        for *who, id, n in zip(*columns, strict=True):
-            if least is not None and id > least:
-                changes[_copy(who)] += n
-                continue
-            if least is None or id < least:
-                for old, count in holders.items():
-                    changes[old] -= count
-                    changes[_copy(old)] += count
-                least, holders = id, Counter()
-            holders[tuple(who)] += n
-            changes[tuple(who)] += n
-    state.update((least, json.dumps(list(holders.items()))))
-    yield pd.DataFrame([(*who, n) for who, n in changes.items() if n], columns=[*_WHO, "n"])
+    old = feather.read_feather(pa.BufferReader(state.get[0])) if state.exists else None
+    rows = pd.concat([old, *[rows.drop(columns="bucket") for rows in batches]], ignore_index=True)
+    new = rows.index >= (0 if old is None else len(old))
+    first = rows["id"] == rows.groupby("digest")["id"].transform("min")
+
+    copies = rows[~first].assign(mask=rows["mask"] | COPY)
+    taken_back = rows[~first & ~new].assign(n=-rows["n"])
+    yield _totals(pd.concat([rows[first & new], copies, taken_back]), _WHO).drop(columns="id")
+
+    stored = pa.BufferOutputStream()
+    feather.write_feather(_totals(rows[first], ["digest", *_WHO]), stored, compression="zstd")
+    state.update((stored.getvalue().to_pybytes(),))
 
 
 def masks(
-    stream: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", part: str = "source"
+    stream: DataFrame,
+    labels: DataFrame,
+    buckets: int = 1000,
+    id: str = "doc_id",
+    text: str = "text",
+    part: str = "source",
 ) -> DataFrame:
     """``part, mask, good, toxic, n``: how many documents fail which filters, after all files have been read.
 
     ``stream`` is a stream of documents; the files it finds now are processed
     in micro-batches, and then it stops. ``labels`` says which documents are of
     good quality or toxic (``quality`` or ``toxic`` is 1); others are neither.
+    State is read and written in ``buckets`` of texts; about a thousand texts
+    in each keep the cost of a bucket small. Texts by the billion need the session's RocksDB
+    state store (``spark.sql.streaming.stateStore.providerClass``), which keeps them on disk.
 
     A NULL text counts as empty, a NULL part as the empty string. Documents that share
     an id are no copies of one another; those without one are only copies of
@@ -135,7 +133,9 @@ def masks(
         F.col(id).cast("long").alias("id"),
     )
     docs = with_mask(docs).select(F.unhex(F.sha2("text", 256)).alias("digest"), "part", "mask", "id")
+    docs = docs.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(buckets)))
     rows = docs.join(known, F.col("id") == F.col("labelled"), "left").select(
+        "bucket",
         "digest",
         "part",
         "mask",
@@ -145,8 +145,8 @@ def masks(
     )
     changes = (
         rows.mapInPandas(_combined, _ROWS)
-        .groupBy("digest")
-        .applyInPandasWithState(_changes, _CHANGES, "least long, holders string", "append", GroupStateTimeout.NoTimeout)
+        .groupBy("bucket")
+        .applyInPandasWithState(_changes, _CHANGES, "documents binary", "append", GroupStateTimeout.NoTimeout)
     )
     folder = scratch_path(spark, "filter-audit")
 
@@ -155,9 +155,8 @@ def masks(
         sums = batch.groupBy(*_WHO).agg(F.sum("n").alias("n"))
         sums.write.mode("overwrite").parquet(f"{folder}/counters/batch={number}")
 
-    with query_settings(spark, {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}):
-        writer = changes.writeStream.foreachBatch(count).option("checkpointLocation", f"{folder}/progress")
-        query = writer.trigger(availableNow=True).start()
+    writer = changes.writeStream.foreachBatch(count).option("checkpointLocation", f"{folder}/progress")
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.lastProgress is None:
         return spark.createDataFrame([], _CHANGES)

@@ -116,14 +116,16 @@ def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each source, in every order they could be applied in."""
+    docs = documents(spark, folder)
     stream = (
-        spark.readStream.schema(documents(spark, folder).schema)
+        spark.readStream.schema(docs.schema)
         # Each micro-batch gives every core one split of usual size to read.
         .option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * SPLIT_BYTES)
         # A pattern, since a stream takes no path of a single file.
         .parquet(f"{folder}/documents.[p]arquet")
     )
-    return audit.interactions(audit.masks(stream, spark.read.parquet(f"{folder}/labels.parquet")))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return audit.interactions(audit.masks(stream, labels, buckets=docs.count() // 1000 + 1))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
