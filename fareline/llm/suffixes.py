@@ -1,23 +1,26 @@
-"""Remove byte strings that occur earlier in the corpus, with a suffix array of many short texts.
-
-A window is ``window`` consecutive bytes of one text. Equal windows are found
-by the order of suffixes, which is built column by column: each round puts one
-more symbol of every text in front of its newest suffix and inserts that into
-the Burrows-Wheeler transform and into the common prefixes of neighbours.
-
-The work per round grows with everything inserted before, so the corpus is not
-one collection. Of the short strings (seeds) in a window, the one with the
-smallest hash, its anchor, addresses the window. Equal windows have equal
-anchors, so they meet in one block. Consecutive windows with one anchor travel
-as one phrase of at most ``2 * window`` bytes, and phrases are the texts of a
-block's collection.
-
-* An address that very many phrases share, such as a line that every page
-  carries, would overfill its block. All addresses are counted first; windows
-  at busy ones are addressed by a hash of all their bytes instead.
-* Equal phrases are compared byte by byte and merged within each task before
-  they are sent, and again in their block. Only phrases whose address another
-  phrase shares enter the collection: the others can hold no repeated window.
+"""Remove byte strings that occur earlier in the corpus, with a suffix order of many short texts.
+
+A window is ``window`` consecutive bytes of one text. Of the short strings
+(seeds) in a window, the one with the smallest hash is its anchor. Equal
+windows have equal anchors, so they meet at the same address, and with the same
+distance to it. Consecutive windows with one anchor form a phrase of fewer than
+``2 * window`` bytes. Phrases are lined up at their anchors and sorted column by
+column from right to left: each round puts one more symbol before every phrase
+and updates their Burrows-Wheeler order and the prefix that neighbours have in
+common. Where that reaches ``window`` bytes, neighbours hold equal windows.
+
+The corpus is not one collection. The work takes these steps:
+
+1. Addresses alone are sent around, to find phrases that share theirs with
+   another one. The others hold no repeated window and are done with.
+2. Each task sorts the rest of its phrases and sends the windows that are new to
+   it to the blocks of their addresses, where all phrases of a block are sorted.
+   So a passage that stands in a third of all documents is sent once per task.
+3. Repeated windows of all blocks come together by document, to be cut out.
+
+An address that very many phrases share, such as a line that every page
+carries, would overfill its block. All addresses are counted first; windows at
+busy ones are addressed by a hash of all their bytes instead.
 
 Hashes only decide where windows meet. What repeats is decided by their bytes.
 """
@@ -39,30 +42,42 @@ from . import words
 from .keys import document_key
 
 SEED_BYTES = 24
-BLOCK_BYTES = 4 << 20
-TASK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
+TASK_BYTES = 2 << 20
+TASK_PHRASES = 500_000
 BUSY_PHRASES = 10_000
 #: Above so many bytes of text for each of them, more phrases make an address busy: all busy ones then fit in 22 MB.
 BUSY_SHARE = 100_000_000
 COUNTED_BYTES = 64 << 20
 
-_START = 0xFF  # stands before the first byte of a phrase; no UTF-8 text holds it
-_KINDS = {"docs": np.int64, "starts": np.int32, "counts": np.uint8, "addresses": np.uint64, "text": np.uint8}
-_PACKED = "block long, cuts boolean, " + ", ".join(f"{name} binary" for name in _KINDS)
+_NONE = 0xFF  # stands where a phrase has no byte; no UTF-8 text holds it
+_ADDRESSES = {"docs": np.int64, "starts": np.int32, "counts": np.uint8, "leads": np.uint8, "addresses": np.uint64}
+_BYTES = {"docs": np.int64, "starts": np.int32, "counts": np.uint8, "leads": np.uint8, "text": np.uint8}
+#: What to cut travels in the same columns.
+_BYTES_AS_CUTS = _BYTES | {"counts": np.int32}
 
 
 class Phrases(NamedTuple):
-    """Runs of windows that share an address: their document, first byte there, number of windows, and bytes."""
+    """Runs of windows with one anchor.
+
+    They are known by document, first byte there, number of windows, bytes
+    before the anchor, address or block, and first byte in ``text``.
+    """
 
     docs: np.ndarray
     starts: np.ndarray
     counts: np.ndarray
+    leads: np.ndarray
     addresses: np.ndarray
     begin: np.ndarray
     text: np.ndarray
 
     def take(self, rows: np.ndarray) -> Phrases:
-        return Phrases(*[column[rows] for column in self[:5]], self.text)
+        return Phrases(*[column[rows] for column in self[:-1]], self.text)
+
+
+def _kinds(columns: dict) -> str:
+    return ", ".join(f"{name} binary" for name in columns)
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -88,7 +103,7 @@ def _phrases(ids: np.ndarray, texts: pa.Array, window: int, busy: np.ndarray) ->
     begin = np.flatnonzero(left >= window)
     if not len(begin):
         none = np.zeros(0, np.int64)
-        return Phrases(none, none.astype(np.int32), none, none.view(np.uint64), none, data)
+        return Phrases(none, none.astype(np.int32), none, none, none.view(np.uint64), none, data)
     whole = np.flatnonzero(left >= seed)
     hashes = np.zeros(len(data), np.uint64)
     hashes[whole] = words.byte_hashes(data, whole, whole + seed)
@@ -101,91 +116,167 @@ def _phrases(ids: np.ndarray, texts: pa.Array, window: int, busy: np.ndarray) ->
         near = np.searchsorted(busy, addresses)
         crowded = np.flatnonzero(busy[np.minimum(near, len(busy) - 1)] == addresses)
         addresses[crowded] = words.byte_hashes(data, begin[crowded], begin[crowded] + window)
-        anchors[crowded] = -begin[crowded]
+        anchors[crowded] = begin[crowded]
     fresh = np.ones(len(begin), bool)
-    fresh[1:] = (anchors[1:] != anchors[:-1]) | (begin[1:] != begin[:-1] + 1)
+    fresh[1:] = (anchors[1:] != anchors[:-1]) | (addresses[1:] != addresses[:-1]) | (begin[1:] != begin[:-1] + 1)
     first = np.flatnonzero(fresh)
+    leads = anchors[first] - begin[first]
     begin, counts = begin[first], np.diff(np.append(first, len(begin)))
     text = np.searchsorted(at, begin, side="right") - 1
-    return Phrases(ids[text], (begin - at[text]).astype(np.int32), counts, addresses[first], begin, data)
+    return Phrases(ids[text], (begin - at[text]).astype(np.int32), counts, leads, addresses[first], begin, data)
+
+
+def first_windows(found: Phrases, window: int) -> np.ndarray:
+    """For each window of all phrases, in order, the first window with the same bytes."""
+    n, lengths = len(found.docs), found.counts + (window - 1)
+    numbers = np.cumsum(found.counts) - found.counts
+    firsts = np.arange(int(found.counts.sum()))
+    order, common = np.arange(n), np.zeros(n + 1, np.uint8)
+    for column in range(int((lengths - found.leads).max(initial=0)) - 1, -int(found.leads.max(initial=0)) - 1, -1):
+        at = found.leads[order] + column
+        there = (at >= 0) & (at < lengths[order])
+        symbols = np.full(n, _NONE, np.uint8)
+        symbols[there] = found.text[(found.begin[order] + at)[there]]
+        moved = np.argsort(symbols, kind="stable")
+
+        # Neighbours with the same symbol have it in common, and what all between them had before.
+        above, below = moved[:-1], moved[1:]
+        same = (symbols[above] == symbols[below]) & (symbols[above] != _NONE)
+        follower = np.zeros(n, np.int64)
+        follower[above[same]] = below[same]
+        above = np.flatnonzero(follower)[::-1]
+        least = np.zeros(n, np.uint8)
+        if len(above):
+            bounds = np.stack((above + 1, follower[above] + 1), 1).ravel()
+            least[follower[above]] = np.minimum(np.minimum.reduceat(common, bounds)[::2], window - 1) + 1
+        order, common = order[moved], np.append(least[moved], np.uint8(0))
+
+        fresh = common[:-1] < window
+        if fresh.all():
+            continue
+        group = np.flatnonzero(fresh)
+        first = np.repeat(np.minimum.reduceat(order, group), np.diff(np.append(group, n)))
+        again = np.flatnonzero(first != order)
+        phrases, first = order[again], first[again]
+        firsts[numbers[phrases] + found.leads[phrases] + column] = numbers[first] + found.leads[first] + column
+    return firsts
+
+
+def _sorted_out(found: Phrases, window: int) -> tuple[tuple[np.ndarray, ...], Phrases]:
+    """What to cut of phrases since it repeats earlier ones, and the phrases that are left."""
+    found = found.take(np.lexsort((found.starts, found.docs)))
+    first = first_windows(found, window)
+    phrase = np.repeat(np.arange(len(found.docs)), found.counts)
+    within = np.arange(len(phrase)) - np.repeat(np.cumsum(found.counts) - found.counts, found.counts)
+    docs, starts = found.docs[phrase], found.starts[phrase] + within.astype(np.int32)
+    new = first == np.arange(len(first))
+    # Rows that share an id are one document, which repeats nothing at the same place.
+    again = np.flatnonzero((docs != docs[first]) | (starts != starts[first]))
+    cuts = _runs(again, docs[again], starts[again])
+    left = np.flatnonzero(new)
+    begin, counts = _runs(left, phrase[left], within[left])
+    at, lead = phrase[begin], within[begin]
+    rest = Phrases(docs[begin], starts[begin], counts, found.leads[at] - lead, found.addresses[at], found.begin[at] + lead, found.text)
+    return (docs[cuts[0]], starts[cuts[0]], (cuts[1] + (window - 1)).astype(np.int32)), rest
+
+
+def _runs(rows: np.ndarray, of: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row and the length of each run in which ``of`` stays and ``at`` rises by one."""
+    fresh = np.ones(len(rows), bool)
+    fresh[1:] = (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1)
+    first = np.flatnonzero(fresh)
+    return rows[first], np.diff(np.append(first, len(rows)))
 
 
-def _joined(parts: list[Phrases]) -> Phrases:
-    shift = np.cumsum([0] + [len(p.text) for p in parts[:-1]])
-    parts = [p._replace(begin=p.begin + by) for p, by in zip(parts, shift.tolist(), strict=True)]
-    return Phrases(*[np.concatenate(column) for column in zip(*parts, strict=True)])
+def _packed(head: dict, kinds: dict, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row with whole columns as compressed bytes."""
+    small = zstandard.ZstdCompressor(level=1)
+    packed = {name: small.compress(c.astype(kinds[name]).tobytes()) for name, c in zip(kinds, columns, strict=True)}
+    return pa.RecordBatch.from_pylist([head | packed])
 
 
-def _in_order(found: Phrases) -> Phrases:
-    return found.take(np.lexsort((found.starts, found.docs)))
+def _unpacked(rows: pa.Table, kinds: dict) -> list[np.ndarray]:
+    whole = zstandard.ZstdDecompressor()
+    opened = lambda name: b"".join(whole.decompress(x) for x in rows.column(name).to_pylist())
+    return [np.frombuffer(opened(name), kind) for name, kind in kinds.items()]
 
 
-def _originals(found: Phrases, window: int) -> np.ndarray:
-    """For each phrase the first one with the same bytes, or itself."""
-    lengths = found.counts + (window - 1)
-    _, first, inverse = np.unique(
-        words.byte_hashes(found.text, found.begin, found.begin + lengths), return_index=True, return_inverse=True
-    )
-    original = first[inverse]
-    copies = np.flatnonzero((original != np.arange(len(original))) & (lengths == lengths[original]))
-    size = lengths[copies]
-    differ = np.zeros(len(copies), bool)
-    if len(copies):
-        same = found.text[_spans(found.begin[copies], size)] == found.text[_spans(found.begin[original[copies]], size)]
-        differ = ~np.logical_and.reduceat(same, np.cumsum(size) - size)
-    result = np.arange(len(original))
-    result[copies[~differ]] = original[copies[~differ]]
-    return result
-
-
-def _same_place(found: Phrases, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (found.docs[a] == found.docs[b]) & (found.starts[a] == found.starts[b])
-
-
-def _cuts(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Stretches of repeated windows, in reading order, as bytes to cut; neighbours become one."""
-    fresh = np.ones(len(docs), bool)
-    fresh[1:] = (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + counts[:-1])
-    first = np.flatnonzero(fresh)
-    if len(first):
-        counts = np.add.reduceat(counts.astype(np.int32), first)
-    return docs[first], starts[first], (counts + (window - 1)).astype(np.int32)
-
-
-def _sent(held: list[Phrases], window: int, blocks: int) -> Iterator[pa.RecordBatch]:
-    """A task's distinct phrases for their blocks, and what to cut of the others."""
-    found = _in_order(_joined(held))
-    original = _originals(found, window)
-    own = original == np.arange(len(original))
-    copies = np.flatnonzero(~own & ~_same_place(found, original, np.arange(len(original))))
-    docs, starts, lengths = _cuts(found.docs[copies], found.starts[copies], found.counts[copies], window)
-    small = zstandard.ZstdCompressor(level=1)
-    pack = lambda *columns: [pa.array([small.compress(c.tobytes())]) for c in columns]
-    if len(docs):
-        none = np.zeros(0, np.uint8)
-        head = [pa.array([int(docs[0] % blocks)]), pa.array([True])]
-        yield pa.RecordBatch.from_arrays([*head, *pack(docs, starts, lengths, none, none)], ["block", "cuts", *_KINDS])
-    found = found.take(np.flatnonzero(own))
-    block = (words.mix(found.addresses) % np.uint64(blocks)).astype(np.int64)
+def _by_block(block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block and its rows."""
     order = np.argsort(block, kind="stable")
     names, starts = np.unique(block[order], return_index=True)
     for name, (a, b) in zip(names.tolist(), pairwise([*starts.tolist(), len(order)]), strict=True):
-        one = found.take(order[a:b])
-        text = one.text[_spans(one.begin, one.counts + (window - 1))]
-        columns = pack(one.docs, one.starts, one.counts.astype(np.uint8), one.addresses, text)
-        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([False]), *columns], ["block", "cuts", *_KINDS])
+        yield name, order[a:b]
 
 
 def _addressed(batches: Iterator[pa.RecordBatch], window: int, blocks: int, busy: np.ndarray):
+    """Where all phrases stand, for the blocks of their addresses."""
+
+    def sent():
+        *places, addresses = (np.concatenate(column) for column in zip(*held, strict=True))
+        block = (words.mix(addresses) % np.uint64(blocks)).astype(np.int64)
+        for name, rows in _by_block(block):
+            yield _packed({"block": name}, _ADDRESSES, *[column[rows] for column in places], addresses[rows])
+
     held, waiting = [], 0
     for batch in words.pieces(batches):
-        held.append(_phrases(words.integers(batch.column(0)), batch.column(1), window, busy))
-        waiting += len(held[-1].text)
-        if waiting >= TASK_BYTES:
-            yield from _sent(held, window, blocks)
+        held.append(_phrases(words.integers(batch.column(0)), batch.column(1), window, busy)[:5])
+        waiting += len(held[-1][0])
+        if waiting >= TASK_PHRASES:
+            yield from sent()
             held, waiting = [], 0
     if held:
-        yield from _sent(held, window, blocks)
+        yield from sent()
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """The phrases of a block that share their address with others."""
+    *places, addresses = _unpacked(table, _ADDRESSES)
+    _, inverse, sharing = np.unique(addresses, return_inverse=True, return_counts=True)
+    rows = np.flatnonzero(sharing[inverse] > 1)
+    docs, starts, counts, leads = (column[rows] for column in places)
+    block = np.full(len(rows), table.column("block")[0].as_py())
+    return pa.table([docs, starts, counts.astype(np.int16), leads.astype(np.int16), block], ["id", "start", "n", "lead", "block"])
+
+
+def _phrase_bytes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of marked phrases, for their blocks, and what already repeats within some megabytes of text."""
+    held, waiting = [], 0
+
+    def sent() -> Iterator[pa.RecordBatch]:
+        shift = np.cumsum([0] + [len(p.text) for p in held[:-1]])
+        parts = [p._replace(begin=p.begin + by) for p, by in zip(held, shift.tolist(), strict=True)]
+        cuts, found = _sorted_out(Phrases(*[np.concatenate(column) for column in zip(*parts, strict=True)]), window)
+        if len(cuts[0]):
+            yield _packed({"block": int(found.addresses[0]), "cuts": True}, _BYTES_AS_CUTS, *cuts, cuts[0][:0], cuts[0][:0])
+        for block, rows in _by_block(found.addresses):
+            one = found.take(rows)
+            text = one.text[_spans(one.begin, one.counts + (window - 1))]
+            yield _packed({"block": block, "cuts": False}, _BYTES, one.docs, one.starts, one.counts, one.leads, text)
+
+    for batch in words.pieces(batches):
+        data, at = words.text_bytes(batch.column(1))
+        each, (starts, counts, leads, blocks) = _listed(batch.column(2))
+        text = np.repeat(np.arange(len(each)), each)
+        docs, counts, leads = words.integers(batch.column(0))[text], counts.astype(np.int64), leads.astype(np.int64)
+        found = Phrases(docs, starts, counts, leads, blocks, at[text] + starts, data)
+        # A text of one repeated letter has a phrase at every byte.
+        for first in range(0, len(starts), TASK_BYTES // window):
+            part = found.take(np.arange(first, min(first + TASK_BYTES // window, len(starts))))
+            held.append(part)
+            waiting += int(part.counts.sum()) + len(part.docs) * window
+            if waiting >= TASK_BYTES:
+                yield from sent()
+                held, waiting = [], 0
+    if held:
+        yield from sent()
+
+
+def _listed(column: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """How many structs each row lists, and their fields."""
+    each = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    fields = column.flatten().flatten()
+    return each, [field.to_numpy(zero_copy_only=False) for field in fields]
 
 
 def _counted(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -210,105 +301,35 @@ def _counted(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         yield met()
 
 
-def collection(data: np.ndarray, begin: np.ndarray, end: np.ndarray, most: int):
-    """The Burrows-Wheeler transform and common prefixes of the texts ``data[begin:end]``.
+def _block_cuts(table: pa.Table, window: int) -> pa.Table:
+    """What to cut of the phrases of one block, and what tasks found before."""
+    is_cut = table.column("cuts")
+    known = _unpacked(table.filter(is_cut), _BYTES_AS_CUTS)[:3]
+    docs, starts, counts, leads, text = _unpacked(table.filter(pc.invert(is_cut)), _BYTES)
+    counts, leads = counts.astype(np.int64), leads.astype(np.int64)
+    lengths = counts + (window - 1)
+    cuts, _ = _sorted_out(Phrases(docs, starts, counts, leads, docs, np.cumsum(lengths) - lengths, text), window)
+    return pa.table([np.concatenate(c) for c in zip(known, cuts, strict=True)], ["id", "start", "length"])
 
-    Both follow the order of all suffixes of all texts, the empty ones first.
-    A round puts one more symbol before each text's newest suffix. Where the
-    result belongs follows from the transform: suffixes that begin with the
-    same symbol are in the order of what follows it. Prefixes count up to
-    ``most`` symbols. Returns the transform, the prefixes and the position
-    that each entry's suffix has once its preceding symbol is put before it.
-    """
-    n_texts = len(begin)
-    symbols, common = data[end - 1], np.zeros(n_texts, np.uint8)
-    newest, texts = np.arange(n_texts), np.arange(n_texts)
-    for size in range(1, int((end - begin).max()) + 2):
-        order = pc.array_sort_indices(pa.array(symbols)).to_numpy().view(np.int64)
-        live = symbols[newest] != _START
-        newest, texts = newest[live], texts[live]
-        if not len(newest):
-            break
-        marked = np.zeros(len(symbols), bool)
-        marked[newest] = True
-        texts = texts[np.argsort(symbols[newest], kind="stable")]
-        placed = np.flatnonzero(marked[order])
-
-        before = np.full(len(texts), _START, np.uint8)
-        more = np.flatnonzero(end[texts] - begin[texts] > size)
-        before[more] = data[end[texts[more]] - size - 1]
-        newest = placed + n_texts
-        stay = np.ones(len(symbols) + len(newest), bool)
-        stay[newest] = False
-        grown, prefixes = np.empty(len(stay), np.uint8), np.empty(len(stay), np.uint8)
-        grown[stay], grown[newest] = symbols, before
-        prefixes[stay] = common
-
-        # A new suffix changes what it and the next one share with their neighbours before them.
-        touched = np.zeros(len(stay) + 1, bool)
-        touched[newest] = touched[newest + 1] = True
-        touched = np.flatnonzero(touched[:-1]) - n_texts
-        prefixes[touched + n_texts] = 0
-        touched = touched[touched > 0]
-        above, below = order[touched - 1], order[touched]
-        same = symbols[above] == symbols[below]
-        touched, above, below = touched[same], above[same], below[same]
-        if len(touched):
-            back = np.argsort(-above)
-            bounds = np.stack((above[back] + 1, below[back] + 1), 1).ravel()
-            least = np.minimum.reduceat(np.append(common, np.uint8(0)), bounds)[::2]
-            prefixes[touched[back] + n_texts] = np.minimum(least, most - 1) + 1
-        symbols, common = grown, prefixes
-    follow = np.empty(len(symbols), np.int64)
-    follow[order] = np.arange(len(order)) + n_texts
-    return symbols, common, follow
-
-
-def first_windows(data: np.ndarray, begin: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
-    """For each window of the given phrases, in order, the first window with the same bytes."""
-    end = begin + counts + (window - 1)
-    _, common, follow = collection(data, begin, end, window)
-    group = np.cumsum(common < window)
-    at, texts = np.arange(len(begin)), np.arange(len(begin))
-    offset = np.cumsum(counts) - counts
-    groups = np.empty(int(counts.sum()), np.int64)
-    for size in range(1, int((end - begin).max()) + 1):
-        live = end[texts] - begin[texts] >= size
-        at, texts = follow[at[live]], texts[live]
-        if size >= window:
-            groups[offset[texts] + (end[texts] - begin[texts] - size)] = group[at]
-    _, first, inverse = np.unique(groups, return_index=True, return_inverse=True)
-    return first[inverse]
 
+def _busy_addresses(rows: DataFrame, window: int, size: int) -> np.ndarray:
+    """Addresses of more phrases than a block should hold, in order."""
+    met = rows.mapInArrow(lambda rows: _counted(rows, window), "address long, n long")
+    crowded = met.groupBy("address").agg(F.sum("n").alias("n")).filter(F.col("n") > max(BUSY_PHRASES, size // BUSY_SHARE))
+    return np.sort(np.array([r.address for r in crowded.select("address").collect()], np.int64).view(np.uint64))
 
-def _unpacked(rows: pa.Table, kinds: dict) -> list[np.ndarray]:
-    whole = zstandard.ZstdDecompressor()
-    opened = lambda name: b"".join(whole.decompress(x) for x in rows.column(name).to_pylist())
-    return [np.frombuffer(opened(name), kind) for name, kind in kinds.items()]
 
+def _beside(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``id, text`` of all rows and the list of what was found there; both uses read one shuffle of the texts."""
+    names = [name for name in found.columns if name != "id"]
+    lists = found.groupBy(F.col("id").alias("at")).agg(F.collect_list(F.struct(*names)).alias("found"))
+    return rows.join(lists.hint("shuffle_hash"), F.col("key") == F.col("at"), "left")
 
-def _block_cuts(table: pa.Table, window: int) -> pa.Table:
-    """What to cut of the phrases of one block, and what tasks found before."""
-    is_cut = table.column("cuts")
-    parts = [_unpacked(table.filter(is_cut), {"docs": np.int64, "starts": np.int32, "counts": np.int32})]
-    docs, starts, counts, addresses, text = _unpacked(table.filter(pc.invert(is_cut)), _KINDS)
-    counts = counts.astype(np.int64)
-    lengths = counts + (window - 1)
-    found = Phrases(docs, starts, counts, addresses, np.cumsum(lengths) - lengths, text)
-    _, inverse, shared = np.unique(addresses, return_inverse=True, return_counts=True)
-    found = _in_order(found.take(np.flatnonzero(shared[inverse] > 1)))
-    if len(found.docs):
-        original = _originals(found, window)
-        everyone = np.arange(len(original))
-        copies = np.flatnonzero((original != everyone) & ~_same_place(found, original, everyone))
-        parts.append(_cuts(found.docs[copies], found.starts[copies], found.counts[copies], window))
-        own = found.take(np.flatnonzero(original == everyone))
-        first = first_windows(own.text, own.begin, own.counts, window)
-        phrase = np.repeat(everyone[: len(own.docs)], own.counts)
-        docs, starts = own.docs[phrase], _spans(own.starts.astype(np.int64), own.counts).astype(np.int32)
-        again = np.flatnonzero((docs != docs[first]) | (starts != starts[first]))
-        parts.append(_cuts(docs[again], starts[again], np.ones(len(again), np.int32), window))
-    return pa.table([np.concatenate(c) for c in zip(*parts, strict=True)], ["id", "start", "length"])
+
+def _keyed(docs: DataFrame, id: str, text: str) -> DataFrame:
+    return docs.select(
+        F.col(id).cast("long").alias("id"), F.col(text).alias("text"), document_key(id, text, first=True).alias("key")
+    )
 
 
 def repeated_bytes(docs: DataFrame, window: int = 100, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -317,29 +338,26 @@ def repeated_bytes(docs: DataFrame, window: int = 100, id: str = "doc_id", text:
     Earlier means a smaller id, or the same id and an earlier start. Stretches
     of one text may touch or overlap. Texts without an id come first, under
     numbers of their own (see ``document_key``). Texts that are NULL or shorter
-    than a window have none. The text is read three times: to measure it, to
-    count addresses and to send its phrases.
+    than a window have none.
     """
     if not 1 <= window <= 255:
         raise ValueError("a window has 1 to 255 bytes")
-    rows = docs.select(document_key(id, text, first=True).alias("id"), F.col(text).alias("text"))
+    rows = _keyed(docs, id, text)
+    keyed = rows.select("key", "text")
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    met = rows.mapInArrow(lambda rows: _counted(rows, window), "address long, n long")
-    crowded = met.groupBy("address").agg(F.sum("n").alias("n")).filter(F.col("n") > max(BUSY_PHRASES, size // BUSY_SHARE))
-    busy = np.sort(np.array([r.address for r in crowded.select("address").collect()], np.int64).view(np.uint64))
-    blocks = size // BLOCK_BYTES + 1
-    phrases = rows.mapInArrow(lambda rows: _addressed(rows, window, blocks, busy), _PACKED)
+    busy, blocks = _busy_addresses(keyed, window, size), size // BLOCK_BYTES + 1
+    places = keyed.mapInArrow(lambda rows: _addressed(rows, window, blocks, busy), f"block long, {_kinds(_ADDRESSES)}")
+    shared = places.groupBy("block").applyInArrow(_shared, "id long, start int, n short, lead short, block long")
+    marked = _beside(rows, shared).select("key", "text", "found")
+    phrases = marked.mapInArrow(lambda rows: _phrase_bytes(rows, window), f"block long, cuts boolean, {_kinds(_BYTES)}")
     return phrases.groupBy("block").applyInArrow(lambda rows: _block_cuts(rows, window), "id long, start int, length int")
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in words.pieces(batches):
         data, at = words.text_bytes(batch.column(1))
-        cuts = batch.column(2)
-        each = pc.fill_null(pc.list_value_length(cuts), 0).to_numpy(zero_copy_only=False)
-        spans = cuts.flatten()
-        begin, length = (spans.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
-        begin = begin + np.repeat(at[:-1], each)
+        each, (starts, length) = _listed(batch.column(2))
+        begin = starts + np.repeat(at[:-1], each)
         change = np.bincount(begin, minlength=len(data) + 1) - np.bincount(begin + length, minlength=len(data) + 1)
         gone = np.cumsum(change[:-1]) > 0
         fresh = gone.copy()
@@ -364,12 +382,5 @@ def without_repeated_bytes(docs: DataFrame, window: int = 100, id: str = "doc_id
     Other columns of ``docs`` are left out, whatever their names. A text of any
     length is handled as one piece, in memory of about 50 times its size.
     """
-    cuts = (
-        repeated_bytes(docs, window, id, text)
-        .groupBy(F.col("id").alias("cut_id"))
-        .agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
-    )
-    texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    key = document_key("id", "text", first=True)
-    joined = texts.join(cuts.hint("shuffle_hash"), key == F.col("cut_id"), "left").select("id", "text", "cuts")
-    return joined.mapInArrow(_kept, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    cut = _beside(_keyed(docs, id, text), repeated_bytes(docs, window, id, text)).select("id", "text", "found")
+    return cut.mapInArrow(_kept, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
