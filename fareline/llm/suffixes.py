@@ -255,10 +255,10 @@ def _phrase_bytes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             yield _packed({"block": block, "cuts": False}, _BYTES, one.docs, one.starts, one.counts, one.leads, text)
 
     for batch in words.pieces(batches):
-        data, at = words.text_bytes(batch.column(1))
-        each, (starts, counts, leads, blocks) = _listed(batch.column(2))
+        data, at = words.text_bytes(batch.column("text"))
+        each, (starts, counts, leads, blocks) = _listed(batch.column("found"))
         text = np.repeat(np.arange(len(each)), each)
-        docs, counts, leads = words.integers(batch.column(0))[text], counts.astype(np.int64), leads.astype(np.int64)
+        docs, counts, leads = words.integers(batch.column("key"))[text], counts.astype(np.int64), leads.astype(np.int64)
         found = Phrases(docs, starts, counts, leads, blocks, at[text] + starts, data)
         # A text of one repeated letter has a phrase at every byte.
         for first in range(0, len(starts), TASK_BYTES // window):
@@ -320,10 +320,13 @@ def _busy_addresses(rows: DataFrame, window: int, size: int) -> np.ndarray:
 
 
 def _beside(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """``id, text`` of all rows and the list of what was found there; both uses read one shuffle of the texts."""
+    """All rows with the list of what was found there.
+
+    Every use selects the same columns, so that all of them read one shuffle of the texts.
+    """
     names = [name for name in found.columns if name != "id"]
     lists = found.groupBy(F.col("id").alias("at")).agg(F.collect_list(F.struct(*names)).alias("found"))
-    return rows.join(lists.hint("shuffle_hash"), F.col("key") == F.col("at"), "left")
+    return rows.join(lists.hint("shuffle_hash"), F.col("key") == F.col("at"), "left").select("id", "key", "text", "found")
 
 
 def _keyed(docs: DataFrame, id: str, text: str) -> DataFrame:
@@ -348,15 +351,15 @@ def repeated_bytes(docs: DataFrame, window: int = 100, id: str = "doc_id", text:
     busy, blocks = _busy_addresses(keyed, window, size), size // BLOCK_BYTES + 1
     places = keyed.mapInArrow(lambda rows: _addressed(rows, window, blocks, busy), f"block long, {_kinds(_ADDRESSES)}")
     shared = places.groupBy("block").applyInArrow(_shared, "id long, start int, n short, lead short, block long")
-    marked = _beside(rows, shared).select("key", "text", "found")
+    marked = _beside(rows, shared)
     phrases = marked.mapInArrow(lambda rows: _phrase_bytes(rows, window), f"block long, cuts boolean, {_kinds(_BYTES)}")
     return phrases.groupBy("block").applyInArrow(lambda rows: _block_cuts(rows, window), "id long, start int, length int")
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in words.pieces(batches):
-        data, at = words.text_bytes(batch.column(1))
-        each, (starts, length) = _listed(batch.column(2))
+        data, at = words.text_bytes(batch.column("text"))
+        each, (starts, length) = _listed(batch.column("found"))
         begin = starts + np.repeat(at[:-1], each)
         change = np.bincount(begin, minlength=len(data) + 1) - np.bincount(begin + length, minlength=len(data) + 1)
         gone = np.cumsum(change[:-1]) > 0
@@ -382,5 +385,5 @@ def without_repeated_bytes(docs: DataFrame, window: int = 100, id: str = "doc_id
     Other columns of ``docs`` are left out, whatever their names. A text of any
     length is handled as one piece, in memory of about 50 times its size.
     """
-    cut = _beside(_keyed(docs, id, text), repeated_bytes(docs, window, id, text)).select("id", "text", "found")
+    cut = _beside(_keyed(docs, id, text), repeated_bytes(docs, window, id, text))
     return cut.mapInArrow(_kept, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
