@@ -63,7 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         print(jobs.run_export_backfill(spark, args.source, db, args.format))
     elif args.command == "ingest-export":
         schema = schemas.SALES_EXPORT if args.format in ("csv", "json") else None
-        export.ingest_export(files.read(spark, args.source, args.format, schema=schema), args.target)
+        options = export.FILE_OPTIONS.get(args.format)
+        export.ingest_export(files.read(spark, args.source, args.format, schema=schema, options=options), args.target)
     elif args.command == "daily-stream":
         schema = schemas.SALES_FEED if args.layout == "feed" else schemas.TICKET_SALES
         query = streams.start_period_totals(

@@ -3,7 +3,7 @@
 from fareline.functions.keys import composite_key, qualified_name
 from fareline.functions.names import column, require_columns
 from fareline.functions.parsing import parse_amount, parse_wall_clock, strip_blanks
-from fareline.functions.time_parts import TIME_PARTS, quarter_hour_slot, time_part
+from fareline.functions.time_parts import TIME_PARTS, quarter_hour_slot, time_part, whole_seconds
 
 __all__ = [
     "TIME_PARTS",
@@ -16,4 +16,5 @@ __all__ = [
     "require_columns",
     "strip_blanks",
     "time_part",
+    "whole_seconds",
 ]

@@ -40,3 +40,9 @@ def time_part(ts: ColumnLike, part: str | Callable[[Column], Column] = "hour") -
     """
     fn = TIME_PARTS[part] if isinstance(part, str) else part
     return fn(column(ts))
+
+
+def whole_seconds(ts: ColumnLike) -> Column:
+    """A wall-clock time without the fraction of its second, whatever the session's time zone."""
+    second = F.date_part(F.lit("SECOND"), column(ts))
+    return column(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), second - F.floor(second))

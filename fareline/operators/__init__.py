@@ -3,6 +3,7 @@
 from fareline.operators.aggregate import by_keys, total
 from fareline.operators.approx import approx_distinct, approx_quantiles
 from fareline.operators.bands import by_bands
+from fareline.operators.compare import count_differences, side_by_side
 from fareline.operators.measures import MEASURES, GroupedMeasure, Measure, as_measure
 from fareline.operators.ranks import EXACT_MEDIAN, exact_median
 from fareline.operators.periods import by_period
@@ -20,12 +21,14 @@ __all__ = [
     "by_bands",
     "by_keys",
     "by_period",
+    "count_differences",
     "exact_median",
     "keep_columns",
     "keep_period",
     "keep_range",
     "keep_values",
     "rename",
+    "side_by_side",
     "total",
     "with_positions",
 ]

@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.keys import composite_key
+from fareline.functions.time_parts import whole_seconds
 from fareline.operators.aggregate import by_keys
 from fareline.operators.approx import approx_distinct, approx_quantiles
 from fareline.operators.bands import HOURS, by_bands, rows_in_bands
+from fareline.operators.compare import count_differences, side_by_side
 from fareline.operators.measures import MeasureLike
 from fareline.operators.periods import by_period
 from fareline.operators.ranks import EXACT_MEDIAN
 from fareline.operators.select import keep_period
-from fareline.plans.reports import STANDARD_BANDS, band_table
+from fareline.plans.reports import STANDARD_BANDS, band_table, stacked_suite
+from fareline.sources.export import type_export
 from fareline.sources.literal import literal_table
 
 
@@ -61,12 +64,53 @@ def period_route_class_sales(df: DataFrame, start: str, end: str, date_partition
 
 def route_window_sales(df: DataFrame, length: str = "28 days") -> DataFrame:
     """``route, window_start, window_end, total_sales`` per route and period."""
-    return by_period(df, "sold_at", "sales", length, measure="sum", name="total_sales", keys=["route"])
+    return by_period(df, "sold_at", "sales", length, measure="sum", name="total_sales", keys=["route"], ordered=False)
 
 
 def class_period_means(df: DataFrame, length: str = "90 days") -> DataFrame:
     """``travel_class, window_start, window_end, avg_sales`` per class and period."""
-    return by_period(df, "sold_at", "sales", length, measure="mean", name="avg_sales", keys=["travel_class"])
+    return by_period(df, "sold_at", "sales", length, measure="mean", name="avg_sales", keys=["travel_class"], ordered=False)
+
+
+def route_yearly_change(df: DataFrame) -> DataFrame:
+    """``route, window_start, total_sales, earlier_sales, sales_change`` per route and four weeks.
+
+    ``earlier_sales`` are those of the window that started 364 days before, 13
+    windows ago. A route that sold then but not now has a row too, as long as
+    any route sold now; its change is the whole loss.
+    """
+    now = route_window_sales(df).drop("window_end")
+    then = now.withColumn("window_start", F.col("window_start") + F.expr("INTERVAL 364 DAYS"))
+    changes = side_by_side(now, then, ["route", "window_start"], ["total_sales"], ("now", "earlier"))
+    # Windows in which anything was sold; there are 13 a year, however many sales.
+    sold = now.select("window_start").distinct()
+    filled = [F.coalesce(f"{name}_total_sales", F.lit(0)) for name in ("now", "earlier")]
+    return changes.join(sold, "window_start", "left_semi").select(
+        "route",
+        "window_start",
+        F.col("now_total_sales").alias("total_sales"),
+        F.col("earlier_total_sales").alias("earlier_sales"),
+        (filled[0] - filled[1]).cast("decimal(20,2)").alias("sales_change"),
+    )
+
+
+def backfill_differences(export: DataFrame, sales: DataFrame) -> DataFrame:
+    """``sold_at, sales, n_export, n_sales``: amounts and times that the text export and the sales table hold unequally often.
+
+    Repeated rows count once on either side. Spelling plays no part, and
+    neither does the fraction of a second, which most of the export lacks.
+    """
+    sides = [
+        df.select(whole_seconds("sold_at").alias("sold_at"), "sales")
+        for df in (type_export(export.distinct()), sales.distinct())
+    ]
+    return count_differences(*sides, ["sold_at", "sales"], ("n_export", "n_sales"))
+
+
+def compared_suites(export: DataFrame, sales: DataFrame) -> DataFrame:
+    """The six reports over the text export next to those over the sales table, row by row."""
+    suites = stacked_suite(type_export(export)), stacked_suite(sales)
+    return side_by_side(*suites, ["report", "key1", "key2"], ["total", "mean"], ("export", "sales"))
 
 
 def band_class_sales(df: DataFrame, bands=STANDARD_BANDS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,8 +33,8 @@ class SalesColumns:
         return [self.sold_at, self.sales, self.route, self.travel_class, self.service_type]
 
 
-def sales_roles(df: DataFrame, cols: SalesColumns = SalesColumns()) -> DataFrame:
-    """Project ``df`` to the five report roles under their plain names.
+def sales_roles(df: DataFrame, cols: SalesColumns = SalesColumns(), others: Sequence[str] = ()) -> DataFrame:
+    """Project ``df`` to the five report roles under their plain names, and to ``others``.
 
     The route is taken as stored; if the table has no route column but has
     both stations, it is derived as ``outbound-inbound``. Missing roles raise
@@ -53,6 +54,7 @@ def sales_roles(df: DataFrame, cols: SalesColumns = SalesColumns()) -> DataFrame
         route.alias("route"),
         column(cols.travel_class).alias("travel_class"),
         column(cols.service_type).alias("service_type"),
+        *[column(name) for name in others],
     )
 
 

@@ -1,7 +1,7 @@
 """Ready-made jobs over the tables of one data folder.
 
 Each function takes a ``SparkSession`` and a folder holding the Parquet
-tables ``ticket_sales``, ``sales_feed``, ``sales_export``, ``hour_bands``
+tables ``ticket_sales``, ``ticket_sales_2021``, ``sales_feed``, ``sales_export``, ``hour_bands``
 and ``db_tables`` (as ``<folder>/<name>.parquet``), and returns a lazy
 DataFrame. Functions that write (sinks, ingest, file jobs) write under a
 fresh path in the session's checkpoint folder and return what they read back.
@@ -22,7 +22,7 @@ from fareline.operators.periods import by_period
 from fareline.operators.positions import with_positions
 from fareline.operators.ranks import EXACT_MEDIAN
 from fareline.operators.select import keep_columns, keep_range, keep_values, rename
-from fareline.plans import analyses, jobs, reports
+from fareline.plans import analyses, cleanup, jobs, refresh, reports
 from fareline.sources import export, files, jdbc
 from fareline.sources.scratch import scratch_path
 
@@ -412,3 +412,47 @@ def file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "reports")
     jobs.run_file_job(spark, f"{data_dir.rstrip('/')}/ticket_sales.parquet", root)
     return reports.stack_reports(jobs.read_written(spark, root))
+
+
+def sales_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales history with one spelling per value, without repeats and unusable rows, stored and read back."""
+    clean, aside = scratch_path(spark, "clean-sales"), scratch_path(spark, "unusable-sales")
+    cleanup.run_cleanup_job(spark, f"{data_dir.rstrip('/')}/ticket_sales.parquet", clean, aside)
+    return files.read(spark, clean)
+
+
+def incremental_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six reports over the history and the feed, whose batches arrive in several runs.
+
+    The second run repeats a part of the first one's batches.
+    """
+    store = scratch_path(spark, "report-store")
+    refresh.start_store(_sales(spark, data_dir), store)
+    for first, last in ((0, 29), (20, 49), (50, None)):
+        batches = F.col("batch_no") >= first
+        if last is not None:
+            batches &= F.col("batch_no") <= last
+        refresh.add_batches(_table(spark, data_dir, "sales_feed").where(batches), store)
+    return refresh.refreshed_suite(spark, store)
+
+
+# -- comparing -------------------------------------------------------------
+
+
+def backfill_missing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of 2021 that the text export and the sales system do not hold equally often."""
+    return analyses.backfill_differences(
+        _table(spark, data_dir, "sales_export"), _table(spark, data_dir, "ticket_sales_2021")
+    )
+
+
+def export_report_suite_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six reports over the text export next to those over the sales system's 2021 sales."""
+    return analyses.compared_suites(
+        _table(spark, data_dir, "sales_export"), _table(spark, data_dir, "ticket_sales_2021")
+    )
+
+
+def route_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-week sales per route against the same four weeks a year earlier."""
+    return analyses.route_yearly_change(_sales(spark, data_dir))

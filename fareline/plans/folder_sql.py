@@ -251,3 +251,67 @@ FROM (SELECT time_bucket(INTERVAL 28 DAY, sold_at, TIMESTAMP '1970-01-01') AS wi
       FROM ticket_sales WHERE sold_at IS NOT NULL)
 GROUP BY window_start
 """
+
+ROUTE_YEARLY_CHANGE_SQL = """
+WITH now AS (
+  SELECT route, time_bucket(INTERVAL 28 DAY, sold_at, TIMESTAMP '1970-01-01') AS w, sum(sales) AS s
+  FROM ticket_sales WHERE sold_at IS NOT NULL GROUP BY ALL
+), both_years AS (
+  SELECT route, w, s AS total_sales, NULL AS earlier_sales FROM now
+  UNION ALL SELECT route, w + INTERVAL 364 DAY, NULL, s FROM now
+)
+SELECT route, w AS window_start, CAST(sum(total_sales) AS DECIMAL(20,2)) AS total_sales,
+       CAST(sum(earlier_sales) AS DECIMAL(20,2)) AS earlier_sales,
+       CAST(coalesce(sum(total_sales), 0) - coalesce(sum(earlier_sales), 0) AS DECIMAL(20,2)) AS sales_change
+FROM both_years WHERE w IN (SELECT w FROM now) GROUP BY route, w
+"""
+
+_EXPORT_ONCE = TYPED_EXPORT_SQL.replace("FROM sales_export", "FROM (SELECT DISTINCT * FROM sales_export)")
+BACKFILL_MISSING_SALES_SQL = f"""
+WITH export_side AS ({_EXPORT_ONCE}), both_sides AS (
+  SELECT date_trunc('second', sold_at) AS sold_at, sales, 1 AS e, 0 AS s FROM export_side
+  UNION ALL
+  SELECT date_trunc('second', sold_at), sales, 0, 1 FROM (SELECT DISTINCT * FROM ticket_sales_2021)
+)
+SELECT sold_at, sales, CAST(sum(e) AS BIGINT) AS n_export, CAST(sum(s) AS BIGINT) AS n_sales
+FROM both_sides GROUP BY sold_at, sales HAVING sum(e) <> sum(s)
+"""
+
+EXPORT_REPORT_SUITE_COMPARE_SQL = f"""
+WITH typed_export AS ({TYPED_EXPORT_SQL}), e AS ({stacked_reports("typed_export")}),
+     s AS ({stacked_reports("ticket_sales_2021")})
+SELECT coalesce(e.report, s.report) AS report, coalesce(e.key1, s.key1) AS key1, coalesce(e.key2, s.key2) AS key2,
+       e.report IS NOT NULL AS in_export, s.report IS NOT NULL AS in_sales,
+       e.total AS export_total, s.total AS sales_total, e.mean AS export_mean, s.mean AS sales_mean
+FROM e FULL JOIN s
+  ON e.report = s.report AND e.key1 IS NOT DISTINCT FROM s.key1 AND e.key2 IS NOT DISTINCT FROM s.key2
+"""
+
+INCREMENTAL_REPORTS_SQL = f"""
+WITH all_sales AS (
+  SELECT sold_at, sales, route, travel_class, service_type FROM ticket_sales
+  UNION ALL SELECT sold_at, sales, route, travel_class, service_type FROM sales_feed
+)
+SELECT * FROM ({stacked_reports("all_sales")})
+"""
+
+
+def _unified(name: str) -> str:
+    """The most frequent of the spellings alike to a value."""
+    alike = f"lower(translate(regexp_replace(nfc_normalize({name}), '\\s', '', 'g'), 'İIı', 'iii'))"
+    return f"""
+SELECT stored, first_value(stored) OVER (PARTITION BY alike ORDER BY n DESC, encode(stored)) AS unified
+FROM (SELECT {name} AS stored, {alike} AS alike, count(*) AS n FROM ticket_sales WHERE {name} IS NOT NULL GROUP BY ALL)"""
+
+
+SALES_CLEANUP_SQL = f"""
+SELECT DISTINCT sale_id, sold_at, sales, r.unified AS route, c.unified AS travel_class, v.unified AS service_type,
+       o.unified AS outbound, i.unified AS inbound, CAST(hour(sold_at) AS INTEGER) AS sale_hour
+FROM ticket_sales t
+LEFT JOIN ({_unified("route")}) r ON t.route = r.stored
+LEFT JOIN ({_unified("travel_class")}) c ON t.travel_class = c.stored
+LEFT JOIN ({_unified("service_type")}) v ON t.service_type = v.stored
+LEFT JOIN ({_unified("outbound")}) o ON t.outbound = o.stored
+LEFT JOIN ({_unified("inbound")}) i ON t.inbound = i.stored
+WHERE sales IS NOT NULL AND year(sold_at) BETWEEN 2022 AND 2024
+"""

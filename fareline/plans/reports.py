@@ -19,6 +19,8 @@ partial sums and counts for the sets (route, class), (service, class),
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, TimestampType
@@ -129,7 +131,9 @@ def instant_times(df: DataFrame, cols: SalesColumns = SalesColumns()) -> bool:
     return isinstance(sales_roles(df, cols).schema["sold_at"].dataType, TimestampType)
 
 
-def suite_partials(df: DataFrame, cols: SalesColumns = SalesColumns(), sets=tuple(_SETS)) -> DataFrame:
+def suite_partials(
+    df: DataFrame, cols: SalesColumns = SalesColumns(), sets=tuple(_SETS), apart: Sequence[str] = ()
+) -> DataFrame:
     """The shared pass: per grouping set, ``sum(sales)`` as ``_p0`` and ``count(sales)`` as ``_p1``.
 
     One scan feeds an ``Expand`` of four copies per row and a map-side partial
@@ -137,9 +141,10 @@ def suite_partials(df: DataFrame, cols: SalesColumns = SalesColumns(), sets=tupl
     hour-class and day group, small enough to persist or checkpoint when the
     six reports are written separately. The day is the wall-clock date of a
     zone-less time, or the UTC date of a zoned one (periods of zoned times
-    align to UTC, as Spark's ``window`` does).
+    align to UTC, as Spark's ``window`` does). Rows that differ in the columns
+    ``apart`` are kept apart.
     """
-    roles = sales_roles(df, cols)
+    roles = sales_roles(df, cols, apart)
     day = utc_day(F.col("sold_at")) if instant_times(df, cols) else F.to_date("sold_at")
     sales = roles.select(
         "route",
@@ -148,9 +153,11 @@ def suite_partials(df: DataFrame, cols: SalesColumns = SalesColumns(), sets=tupl
         F.hour("sold_at").alias("sale_hour"),
         day.alias("sale_date"),
         "sales",
+        *apart,
     )
-    sets = [[F.col(c) for c in _SETS[key]] for key in sets]
-    return sales.groupingSets(sets, *[F.col(c) for c in _SET_COLUMNS]).agg(
+    # The columns in every set come first, where they leave the grouping id as it is.
+    sets = [[F.col(c) for c in (*apart, *_SETS[key])] for key in sets]
+    return sales.groupingSets(sets, *[F.col(c) for c in (*apart, *_SET_COLUMNS)]).agg(
         F.sum("sales").alias("_p0"), F.count("sales").alias("_p1"), F.grouping_id().alias("_gid")
     )
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from fareline.functions.names import column
 
 # Text formats: microsecond times in both directions.
 TIME_FORMATS = {
@@ -19,8 +22,7 @@ TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# CSV as RFC 4180 writes it: comma, double quotes doubled inside quoted values,
-# values spanning lines. Spaces are kept on both sides; a NULL is an empty
+# CSV with commas and double quotes, which are doubled inside quoted values. Spaces are kept on both sides; a NULL is an empty
 # unquoted field and an empty string is a quoted "".
 CSV_WRITE = {
     "header": "true",
@@ -45,13 +47,15 @@ CSV_READ = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "mode": "FAILFAST",
     **TIME_FORMATS,
 }
+# Characters that would end a line or be taken for an escape, and what stands for them in CSV.
+CSV_ESCAPES = {"\\": "\\s", "\n": "\\n", "\r": "\\r"}
 JSON_OPTIONS = {"encoding": "UTF-8", **TIME_FORMATS}
 
 FORMAT_ALIASES = {"txt": "text", "jsonl": "json"}
@@ -69,6 +73,23 @@ def _default_write_options(fmt: str) -> dict[str, str]:
     return {"csv": CSV_WRITE, "json": JSON_OPTIONS}.get(fmt, {})
 
 
+def _spans_lines(fmt: str, options: Mapping[str, str] | None) -> bool:
+    """Whether CSV values hold their line breaks as they are; Spark then reads each file in one task."""
+    return fmt == "csv" and str((options or {}).get("multiLine", "false")).lower() == "true"
+
+
+def _escaped(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Replace each first string by its second in all text columns, pair by pair."""
+
+    def replaced(name: str) -> Column:
+        value = column(name)
+        for old, new in pairs:
+            value = F.replace(value, F.lit(old), F.lit(new))
+        return value.alias(name)
+
+    return df.select(*[replaced(f.name) if isinstance(f.dataType, StringType) else column(f.name) for f in df.schema])
+
+
 def read(
     spark: SparkSession,
     path: str,
@@ -81,12 +102,22 @@ def read(
     Pass ``schema`` for text formats: it avoids a pass over the data to infer
     types and keeps every value as declared. Options given override the
     round-trip defaults above.
+
+    CSV written by :func:`write` has one row per line, so large files are read
+    in many tasks. Files from elsewhere whose quoted values span lines, or hold
+    backslashes of their own, need ``options={"multiLine": "true"}``.
     """
     fmt = _format(fmt)
-    reader = spark.read.format(fmt).options(**{**_default_read_options(fmt), **(options or {})})
+    given = {**_default_read_options(fmt), **(options or {})}
+    if _spans_lines(fmt, options):
+        given.pop("lineSep", None)
+    reader = spark.read.format(fmt).options(**given)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    df = reader.load(path)
+    if fmt == "csv" and not _spans_lines(fmt, options):
+        df = _escaped(df, [(new, old) for old, new in reversed(CSV_ESCAPES.items())])
+    return df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -117,8 +148,12 @@ def write(
 
     ``mode`` is Spark's save mode: by default an existing folder is an error;
     ``overwrite`` replaces it, ``append`` adds files, ``ignore`` keeps it.
+    CSV keeps one row per line: line breaks in values are written as ``\\n`` and
+    ``\\r``, backslashes as ``\\s``. With the option ``multiLine`` they stay as they are.
     """
     fmt = _format(fmt)
+    if fmt == "csv" and not _spans_lines(fmt, options):
+        df = _escaped(df, list(CSV_ESCAPES.items()))
     writer = df.write.format(fmt).mode(mode).options(**{**_default_write_options(fmt), **(options or {})})
     if partition_by:
         writer = writer.partitionBy(*partition_by)

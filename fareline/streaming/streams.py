@@ -167,6 +167,26 @@ def closed_period_totals(
     )
 
 
+def first_sales(stream: DataFrame, delay: str = "4 days") -> DataFrame:
+    """``sale_date, sale_id, first, last_batch``: each sale of a day once, by the first of its rows.
+
+    The first row has the lowest ``batch_no``, then the earliest ``received_at``,
+    then the smallest amount. State is that row for every sale of a day, and is
+    dropped once the watermark, ``delay`` before the latest sale time seen, has
+    passed the day. Later rows of that day are dropped as late.
+    """
+    ahead = _ahead("1 day")
+    first = F.struct("batch_no", "received_at", F.col("sales").isNull().alias("unpriced"), "sales")
+    return (
+        stream.where("sold_at is not null")
+        .withColumn("_event", wall_clock_as_instant("sold_at") + ahead)
+        .withWatermark("_event", delay)
+        .groupBy(F.window("_event", "1 day").alias("w"), "sale_id")
+        .agg(F.min(first).alias("first"), F.max("batch_no").alias("last_batch"))
+        .select(F.to_date(instant_as_wall_clock(F.col("w.start") - ahead)).alias("sale_date"), "sale_id", "first", "last_batch")
+    )
+
+
 def start_append(
     df: DataFrame,
     sink: str,
@@ -232,6 +252,45 @@ def start_period_totals(
     return start_append(closed_period_totals(stream, length=length, delay=delay), sink, checkpoint, trigger)
 
 
+def start_unique_totals(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    schema: str = schemas.SALES_FEED,
+    delay: str = "4 days",
+    trigger: str | None = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Count each sale of a day once, however often it is repeated or sent again.
+
+    Every file holds one batch, numbered by ``batch_no`` in order of arrival, and
+    is a micro-batch by itself. ``sink`` gets a folder for each micro-batch with the sales
+    that were new in it, summed by day; one that runs again after a failure
+    replaces its folder. Read the totals with :func:`unique_totals`. State grows with
+    the sales of the last ``delay``, so it has as many partitions as other shuffles unless told otherwise.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        # A sale sent again keeps its first row, whose batch is then an older one.
+        new = batch.where("first.batch_no = last_batch")
+        totals = new.groupBy("sale_date").agg(F.count("*").alias("n_sales"), F.sum("first.sales").alias("total_sales"))
+        files.write(totals.coalesce(1), f"{sink.rstrip('/')}/micro_batch={number}", mode="overwrite")
+
+    stream = read_stream(spark, source, schema, max_files_per_trigger=1)
+    writer = first_sales(stream, delay).writeStream.outputMode("update").foreachBatch(store)
+    with query_settings(spark, _stateful(state_partitions)):
+        return _with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
+def unique_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """``sale_date, n_sales, total_sales`` per day, from the folders that :func:`start_unique_totals` wrote."""
+    new = files.read(spark, sink, schema="sale_date date, n_sales bigint, total_sales decimal(20,2)")
+    return new.groupBy("sale_date").agg(
+        F.sum("n_sales").alias("n_sales"), F.sum("total_sales").cast("decimal(20,2)").alias("total_sales")
+    )
+
+
 def start_window_totals(
     spark: SparkSession,
     source: str,

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("ticket_sales", "sales_feed", "sales_export", "hour_bands", "db_tables")
+TABLES = ("ticket_sales", "ticket_sales_2021", "sales_feed", "sales_export", "hour_bands", "db_tables")
 
 
 def duck(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -18,7 +18,7 @@ def test_ingest_export_from_csv(spark, data_root, scratch):
     from fareline.sources import files
 
     export = files.read(spark, str(data_root / "sf0.001" / "sales_export.parquet"))
-    files.write(export, f"{scratch}/csv", "csv")
+    files.write(export, f"{scratch}/csv", "csv", options={"multiLine": "true"})
     main(["ingest-export", f"{scratch}/csv", f"{scratch}/typed"])
     typed = files.read(spark, f"{scratch}/typed")
     assert typed.count() == export.count()

@@ -63,6 +63,11 @@ CASES = {
     "sink_file": (folder.sink_file, q.ALL_SALES_SQL),
     "export_ingest": (folder.export_ingest, q.TYPED_EXPORT_SQL),
     "report_suite": (folder.report_suite, q.REPORT_SUITE_SQL),
+    "route_yearly_change": (folder.route_yearly_change, q.ROUTE_YEARLY_CHANGE_SQL),
+    "backfill_missing_sales": (folder.backfill_missing_sales, q.BACKFILL_MISSING_SALES_SQL),
+    "export_report_suite_compare": (folder.export_report_suite_compare, q.EXPORT_REPORT_SUITE_COMPARE_SQL),
+    "incremental_report_job": (folder.incremental_report_job, q.INCREMENTAL_REPORTS_SQL),
+    "sales_cleanup_job": (folder.sales_cleanup_job, q.SALES_CLEANUP_SQL),
     "file_report_job": (folder.file_report_job, q.REPORT_SUITE_SQL),
 }
 

@@ -52,6 +52,28 @@ def test_csv_keeps_null_apart_from_empty(spark, scratch):
     assert _bag(files.read(spark, f"{scratch}/t", "csv", schema="a string, b string")) == _bag(df)
 
 
+def test_csv_is_read_in_several_tasks(spark, scratch):
+    values = ["line\nbreak", "\r\n", "back\\slash", "\\n", "\\\\s", "\n", '"\n"', "a,b\r", "plain", None, ""]
+    rows = [(i, values[i % len(values)]) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "id long, value string").coalesce(1)
+    files.write(df, f"{scratch}/t", "csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        back = files.read(spark, f"{scratch}/t", "csv", schema="id long, value string")
+        assert back.rdd.getNumPartitions() > 3
+        assert {tuple(r) for r in back.collect()} == set(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_csv_from_elsewhere_may_span_lines(spark, scratch):
+    df = spark.createDataFrame([("x\ny", "\\n"), ("c:\\s", None)], "a string, b string")
+    options = {"multiLine": "true"}
+    files.write(df, f"{scratch}/t", "csv", options=options)
+    assert _bag(files.read(spark, f"{scratch}/t", "csv", schema="a string, b string", options=options)) == _bag(df)
+
+
 def test_text_round_trip(spark, scratch):
     df = spark.createDataFrame([(" a ",), ("",), ("ı̇",), (" a ",)], "value string")
     files.write(df, f"{scratch}/t", "txt")
