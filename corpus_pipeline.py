@@ -31,7 +31,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose id, or number in its place, is among ``chosen.id``."""
     ids = chosen.select(F.col("id").alias("chosen_id"))
-    return docs.join(ids.hint("shuffle_hash"), document_key("doc_id", "text") == F.col("chosen_id"), "left_semi")
+    return docs.join(ids.hint("shuffle_hash"), document_key("doc_id", "text") == ids["chosen_id"], "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
