@@ -36,11 +36,11 @@ LAST_PARTS = re.compile(r"\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-VALUE = re.compile(r"""["']?[ \t]*[:=][ \t]*["']?([A-Za-z0-9+/_-]{16,})""")
-NUMBER = r"""["']?(?:[ \t]+(?:number|no\.?|nr\.?))?[ \t]*[:=#]?[ \t]*["']?"""
-IBAN = re.compile(NUMBER + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]{4}){2,7}(?:[ -]?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", re.IGNORECASE)
-ACCOUNT = re.compile(NUMBER + r"([0-9](?:[ -]?[0-9]){7,})(?![A-Za-z0-9])", re.IGNORECASE)
-PASSWORD = re.compile(r"""["']?[ \t]*[:=][ \t]*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']\S*))""")
+VALUE = re.compile(r"""["']?[ \t]*+[:=][ \t]*+["']?([A-Za-z0-9+/_-]{16,})""")
+NUMBER = r"""["']?(?:[ \t]++(?:number|no\.?|nr\.?))?[ \t]*+(?:[:=#][ \t]*+)?["']?"""
+IBAN = re.compile(NUMBER + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]{4}){2,7}(?:[ -]?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", re.IGNORECASE | re.ASCII)
+ACCOUNT = re.compile(NUMBER + r"([0-9](?:[ -]?[0-9]){7,})(?![A-Za-z0-9])", re.IGNORECASE | re.ASCII)
+PASSWORD = re.compile(r"""["']?[ \t]*+[:=][ \t]*+(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']\S*))""")
 
 #: What a parser returns: the span it consumed, and whether that is a finding.
 Found = tuple[int, int, bool] | None
@@ -91,13 +91,13 @@ def _login(text: str, at: int, least: int) -> Found:
 
 def _account(text: str, at: int, least: int) -> Found:
     """A long value with digits in it, after the identifier's name and ``=`` or ``:``."""
-    value = VALUE.match(text, _right(text, at))
+    value = VALUE.match(text, at)
     return value and (*value.span(1), not DIGITS.isdisjoint(value[1]))
 
 
 def _iban(text: str, at: int, least: int) -> Found:
     """A bank number in one piece or in groups of four. Words after it may look like more groups."""
-    value = IBAN.match(text, _right(text, at))
+    value = IBAN.match(text, at)
     if value:
         start, end = value.span(1)
         while end > start:
@@ -109,13 +109,13 @@ def _iban(text: str, at: int, least: int) -> Found:
 
 
 def _account_number(text: str, at: int, least: int) -> Found:
-    value = ACCOUNT.match(text, _right(text, at))
+    value = ACCOUNT.match(text, at)
     return (*value.span(1), True) if value else _account(text, at, least)
 
 
 def _password(text: str, at: int, least: int) -> Found:
     """All between quotes, or up to the next space without the punctuation around it."""
-    value = PASSWORD.match(text, _right(text, at))
+    value = PASSWORD.match(text, at)
     if not value:
         return None
     start, end = value.span(value.lastindex)
@@ -165,8 +165,17 @@ def find(text: str) -> list[tuple[str, int, int]]:
     turned out to be no finding.
     """
     ends, found = dict.fromkeys(KINDS, 0), []
+    named, tried = 0, set()
     for last, (kind, length, parse) in _anchors().iter(text):
         at = last - length + 1
+        if kind == "account" and at >= ends[kind]:
+            # A value follows the whole name, which is read once however many cues are in it.
+            if at >= named:
+                named, tried = _right(text, at), set()
+            if parse in tried:
+                continue
+            tried.add(parse)
+            at = named
         if at >= ends[kind] and (span := parse(text, at, ends[kind])):
             start, ends[kind], good = span
             if good:
@@ -177,7 +186,8 @@ def find(text: str) -> list[tuple[str, int, int]]:
 def personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, spans`` for every row; ``spans`` lists kind, start and end of each finding.
 
-    A NULL or empty text has an empty list.
+    A NULL or empty text has an empty list. A text of any length is read whole, in
+    time in proportion to it. Other columns are left out, whatever their names.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
