@@ -157,10 +157,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE, rounds: int = 80) -> Scorer:
-    """Estimate the labellers over all texts, then fit the scorer on about ``sample`` of them.
+    """Estimate the labellers over all texts, then fit the scorer on ``sample`` different ones at most.
 
     The sample is chosen by the texts' hash and is all that reaches the
-    driver: some kilobytes of hashed counts for each text. With no texts at
+    driver: some kilobytes of hashed counts for each text, however often it repeats. With no texts at
     all the scorer keeps everything.
     """
     rows = docs.select(F.col(text).alias("text")).filter("length(text) > 0")
@@ -169,8 +169,11 @@ def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE, rounds: int
         return Scorer(np.zeros(FEATURES), {})
     digits = seen["pattern"].to_numpy()[:, None] // 2 ** np.arange(len(LABELLERS)) % 2
     good, accuracy = posteriors(digits, seen["count"].to_numpy())
-    share = min(1.0, sample / seen["count"].sum())
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    different = rows.agg(F.approx_count_distinct(F.xxhash64("text"), 0.02)).first()[0]
+    # A tenth more than needed, since the number of different texts is an estimate.
+    drawn = rows.filter(place <= int(min(1.0, 1.1 * sample / different) * (1 << 30))).distinct()
+    chosen = drawn.orderBy(place, "text").limit(sample)
     examples = chosen.mapInArrow(_examples, "pattern long, features binary, shares binary").toArrow()
     belief = dict(zip(seen["pattern"], good, strict=True))
     target = np.array([belief[x] for x in examples.column("pattern").to_pylist()])
