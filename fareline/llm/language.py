@@ -71,9 +71,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> Filters:
-    """Build the filters from about ``sample`` labelled texts of each language, chosen by their hash.
+    """Build the filters from about ``sample`` distinct labelled texts of each language, chosen by their hash.
 
     A language with fewer texts is learned from all of them, however many others have.
+    Copies teach no more than one text does.
 
     An n-gram is common in a language if it makes up at least ``LEAST_SHARE``
     of the language's n-grams, so a filter holds no more than 1 /
@@ -81,9 +82,9 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: i
     language teach nothing.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("texts"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30) < F.lit(sample) / F.col("texts")
-    chosen = rows.join(F.broadcast(sizes), "lang").filter(drawn).select("lang", "text")
+    chosen = rows.join(F.broadcast(sizes), "lang").filter(drawn).select("lang", "text").distinct()
     grams = chosen.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     sizes = grams.groupBy("lang").agg(F.sum("n").alias("size"))
     common = grams.join(F.broadcast(sizes), "lang").filter(F.col("n") >= LEAST_SHARE * F.col("size"))
