@@ -88,7 +88,7 @@ NAMES = {
 def _patterns() -> list[tuple[str, str]]:
     """SPDX identifier and a pattern of normalised sentences that state the licence by themselves."""
     subject = r"(?:(?:(?:this|the) (?:(?!this )\w+ ){1,5}|\w+ )(?:is|are) )?(?:licensed|released|distributed|published|made available|available)"
-    notice = subject + r" under (?:the )?(?:terms of (?:the )?)?(?:NAME)(?: licen[sc]e)?(?: (?:which|see) .{0,200})?"
+    notice = subject + r" under (?:the )?(?:terms of (?:the )?)?(?:NAME)(?: licen[sc]e)?(?: (?:which|see) .*)?"
     found = [(name, notice.replace("NAME", names)) for name, names in NAMES.items()]
     found += [
         ("Apache-2.0", r"apache license version 2 0 january 2004(?: https? www apache org licenses)?"),
@@ -97,7 +97,7 @@ def _patterns() -> list[tuple[str, str]]:
         ("EPL-1.0", r"eclipse public license v ?1 0"),
         ("EPL-2.0", r"eclipse public license v ?2 0"),
         ("CC0-1.0", r"(?:creative commons(?: legal code)? )?cc0 1 0 universal"),
-        ("CC0-1.0", r"to the extent possible under law .{1,200} waived all copyright and related or neighboring rights to .{1,200}"),
+        ("CC0-1.0", r"to the extent possible under law .+ waived all copyright and related or neighboring rights to .+"),
     ]
     terms = r"(?:(?:this|the) )?(?:(?!this )\w+ ){1,4}is free software you can redistribute it and or modify it under the terms of "
     fsf = r" as published by the free software foundation"
@@ -129,7 +129,7 @@ def _patterns() -> list[tuple[str, str]]:
 
 #: Sentences of a longer rule in which a name varies.
 VARIED = {
-    "bsd-names": r"(?:neither the names? of .{1,200} nor the names? of (?:its |their |any |other )*contributors may|the names? of .{1,200} may not)"
+    "bsd-names": r"(?:neither the names? of .+ nor the names? of (?:its |their |any |other )*contributors may|the names? of .+ may not)"
     r" be used to endorse or promote products derived from this software without (?:specific )?prior written permission",
     "bsd-source": r"redistributions of source code must retain the (?:above )?copyright notice this list of conditions and the following disclaimer",
 }
@@ -174,7 +174,8 @@ SENTENCE_END = re.compile(
     r"|(?:(?<=\bare met)|(?<=\bfollowing conditions)):(?=\s)|\n[ \t\r]*(?=\n)"
 )
 COPYRIGHT = re.compile(r"^[ \t]*(?:copyright[ \t]*(?:\(c\)|©|<|\[|[0-9]{4})|\(c\)[ \t]*[0-9]{4}|©).*$", re.MULTILINE | re.IGNORECASE)
-BANNER = re.compile(r"^[ \t]*[-=*#_]{3,}[^\n]*[-=*#_]{3,}[ \t]*$", re.MULTILINE)
+BANNER = re.compile(r"^[ \t]*+[-=*#_]{3}[^\n]*$", re.MULTILINE)
+RULE_MARKS = frozenset("-=*#_")
 LIST_MARK = re.compile(r"^[ \t]*(?:\(?(?:[0-9]|[a-h]|i{1,3}|iv)[.)]|[-•])(?=[ \t])", re.MULTILINE)
 LINE = re.compile(r"[^\n]+")
 COMMENT = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|--|;+|%+|>+)[ \t]?", re.MULTILINE)
@@ -217,10 +218,20 @@ def _name(sentence: str) -> str | None:
     if name := _known().get(plain):
         return name
     pattern, names = _varied()
-    match = pattern.fullmatch(plain) if len(plain) < 1000 else None
+    match = pattern.fullmatch(plain)
     return match and names[match.lastindex - 1]
 
 
+def _blanked(mark: re.Match) -> str:
+    return " " * len(mark[0])
+
+
+def _without_banner(line: re.Match) -> str:
+    """Blank a line that begins with three marks of a ruled line if it ends with three more."""
+    body = line[0].strip(" \t")
+    return _blanked(line) if len(body) >= 6 and RULE_MARKS.issuperset(body[-3:]) else line[0]
+
+
 def _sentences(text: str) -> Iterator[tuple[int, int]]:
     at = 0
     for end in SENTENCE_END.finditer(text):
@@ -238,8 +249,9 @@ def identifiers(text: str) -> list[tuple[int, int, int, str]]:
     """
     if not any(cue in text.lower() for cue in CUES):
         return []
-    for marks in (BANNER, COMMENT, COPYRIGHT, LIST_MARK):
-        text = marks.sub(lambda mark: " " * len(mark[0]), text)
+    text = BANNER.sub(_without_banner, text)
+    for marks in (COMMENT, COPYRIGHT, LIST_MARK):
+        text = marks.sub(_blanked, text)
     number, found = 0, []
     for start, end in _sentences(text):
         if not normalised(text[start:end]):
