@@ -8,7 +8,9 @@ merged token takes the right one's place. Ordered
 aggregation puts tokens back together, here and when decoding.
 
 Texts fall into words that never merge with one another, so results are kept
-per word and a word that comes up again costs one look-up.
+per word and a word that comes up again costs one look-up. A step reads all of a
+word, so words of thousands of bytes, such as encoded data, would take the
+square of their length. They are merged pair by pair from a heap instead, with the same result.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
 
 import duckdb
@@ -34,6 +37,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_A_QUERY = 100_000
 PIECES = 400_000
+LONG_WORD = 1_000
 #: Text bytes at a time: more than elsewhere, since every query has a fixed cost.
 BATCH_BYTES = 3 * words.PIECE_BYTES
 
@@ -85,6 +89,7 @@ class Vocabulary:
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self.spaced = np.zeros(max(ranks.values()) + 1, bool)
         self.spaced[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+        self.merges: dict[int, int] | None = None
         self.pattern = regex.compile(PATTERN)
         self.pieces = Memo(self._merged, "<u4", PIECES)
         self.words = Memo(self._encoded, "<u4")
@@ -103,7 +108,36 @@ class Vocabulary:
         self.db.register("tokens", pa.table(rows))
         return self.db.sql(query).to_arrow_table().column(0)
 
+    def _merged_long(self, ids: np.ndarray) -> np.ndarray:
+        """Merge the pairs of one word by rank and then from the left, in time n log n."""
+        if self.merges is None:
+            pairs = self.db.sql("select pair, merged from merges").fetchnumpy()
+            self.merges = dict(zip(pairs["pair"].tolist(), pairs["merged"].tolist(), strict=True))
+        ids, end = ids.tolist(), len(ids)
+        after, before = [*range(1, end + 1)], [*range(-1, end - 1)]
+        rank = lambda at: self.merges.get(ids[at] << 32 | ids[after[at]]) if after[at] < end else None
+        heap = [(merged, at) for at in range(end) if (merged := rank(at)) is not None]
+        heapify(heap)
+        while heap:
+            merged, at = heappop(heap)
+            if ids[at] is None or rank(at) != merged:
+                continue
+            gone = after[at]
+            ids[at], ids[gone], after[at] = merged, None, after[gone]
+            if after[at] < end:
+                before[after[at]] = at
+            for place in (before[at], at):
+                if place >= 0 and (new := rank(place)) is not None:
+                    heappush(heap, (new, place))
+        return np.array([x for x in ids if x is not None], np.int32)
+
     def _merged(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        long = {i: self._merged_long(self.byte_ids[np.frombuffer(x.encode(), np.uint8)]) for i, x in enumerate(pieces) if len(x) > LONG_WORD}
+        if long:
+            short = [x for i, x in enumerate(pieces) if i not in long]
+            ids, counts = self._merged(short) if short else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+            parts = iter(np.split(ids, np.cumsum(counts)[:-1]))
+            return _joined([long[i] if i in long else next(parts) for i in range(len(pieces))])
         ids, counts = [], []
         for at in range(0, len(pieces), WORDS_A_QUERY):
             some = [self.byte_ids[np.frombuffer(x.encode(), np.uint8)] for x in pieces[at : at + WORDS_A_QUERY]]
@@ -145,6 +179,10 @@ class Vocabulary:
         return [data[a:b].tobytes() for a, b in pairwise(totals(counts, np.searchsorted(begin, at)).tolist())]
 
 
+def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Single spaces between two visible characters: a match of the pattern always begins there.
 
