@@ -59,6 +59,11 @@ def unified(df: DataFrame, names=SPELLED) -> DataFrame:
     return result.select(*[column(c) for c in df.columns])
 
 
+def cleaned(sales: DataFrame) -> DataFrame:
+    """Usable sales with one spelling per value and the hour of the sale time, each different row once."""
+    return with_sale_hour(unified(sales).where(unusable().isNull())).distinct()
+
+
 def run_cleanup_job(spark: SparkSession, source: str, clean: str, aside: str) -> None:
     """Clean the sales at ``source`` into the folder ``clean``, and put unusable ones ``aside``.
 
@@ -67,5 +72,4 @@ def run_cleanup_job(spark: SparkSession, source: str, clean: str, aside: str) ->
     """
     sales = files.read(spark, source)
     files.write(sales.withColumn("reason", unusable()).where("reason is not null"), aside, mode="overwrite")
-    usable = with_sale_hour(unified(sales).where(unusable().isNull()))
-    files.write(usable.distinct(), clean, mode="overwrite")
+    files.write(cleaned(sales), clean, mode="overwrite")

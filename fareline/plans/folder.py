@@ -22,7 +22,7 @@ from fareline.operators.periods import by_period
 from fareline.operators.positions import with_positions
 from fareline.operators.ranks import EXACT_MEDIAN
 from fareline.operators.select import keep_columns, keep_range, keep_values, rename
-from fareline.plans import analyses, cleanup, jobs, refresh, reports
+from fareline.plans import analyses, cleanup, history, jobs, refresh, releases, reports, review
 from fareline.sources import export, files, jdbc
 from fareline.sources.scratch import scratch_path
 
@@ -456,3 +456,46 @@ def export_report_suite_compare(spark: SparkSession, data_dir: str) -> DataFrame
 def route_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-week sales per route against the same four weeks a year earlier."""
     return analyses.route_yearly_change(_sales(spark, data_dir))
+
+
+def sales_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale once, in its last version, from a history by month that the feed is added to in several runs."""
+    store = scratch_path(spark, "sales-history")
+    history.add_sales(_table(spark, data_dir, "ticket_sales_2021"), store, source=0)
+    history.add_sales(_sales(spark, data_dir), store, source=1)
+    feed = _table(spark, data_dir, "sales_feed")
+    for batches in ("batch_no >= 40", "batch_no < 50"):
+        history.add_sales(feed.where(batches), store, source=2)
+    return history.read_history(spark, store)
+
+
+def report_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two releases of the six reports, over the history and then with the feed, as readers find them."""
+    root, sales = scratch_path(spark, "releases"), _sales(spark, data_dir)
+    feed = _table(spark, data_dir, "sales_feed")
+    published = [
+        releases.publish(rows, root) for rows in (sales, sales.unionByName(feed.select(sales.columns[:-1]), True))
+    ]
+    first, second = (
+        reports.stack_reports(releases.read_release(spark, root, n)).select(F.lit(n).alias("release"), "*") for n in published
+    )
+    return first.unionByName(second)
+
+
+# -- reviewing -------------------------------------------------------------
+
+
+def unusual_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and refunds of at least ten times the usual amount for their route, class and service."""
+    return review.unusual_sales(_sales(spark, data_dir))
+
+
+def watermark_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily stream would drop as late under several watermark delays."""
+    return review.watermark_review(_table(spark, data_dir, "sales_feed"))
+
+
+def sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct and differently spelled values of every column of the four sales tables."""
+    names = ("ticket_sales", "sales_feed", "sales_export", "ticket_sales_2021")
+    return review.column_profile({name: _table(spark, data_dir, name) for name in names})

@@ -8,6 +8,8 @@ returns. The tests run both and compare the rows. Windows use an explicit
 computed as sum over count in double.
 """
 
+from fareline.sources.schemas import SALES_EXPORT, SALES_FEED, TICKET_SALES
+
 ALL_SALES_SQL = "SELECT * FROM ticket_sales"
 
 FILTER_IN_SQL = "SELECT * FROM ticket_sales WHERE travel_class IN ('Business', 'Yataklı')"
@@ -296,9 +298,13 @@ SELECT * FROM ({stacked_reports("all_sales")})
 """
 
 
+def _alike(name: str) -> str:
+    return f"lower(translate(regexp_replace(nfc_normalize({name}), '\\s', '', 'g'), 'İIı', 'iii'))"
+
+
 def _unified(name: str) -> str:
     """The most frequent of the spellings alike to a value."""
-    alike = f"lower(translate(regexp_replace(nfc_normalize({name}), '\\s', '', 'g'), 'İIı', 'iii'))"
+    alike = _alike(name)
     return f"""
 SELECT stored, first_value(stored) OVER (PARTITION BY alike ORDER BY n DESC, encode(stored)) AS unified
 FROM (SELECT {name} AS stored, {alike} AS alike, count(*) AS n FROM ticket_sales WHERE {name} IS NOT NULL GROUP BY ALL)"""
@@ -315,3 +321,71 @@ LEFT JOIN ({_unified("outbound")}) o ON t.outbound = o.stored
 LEFT JOIN ({_unified("inbound")}) i ON t.inbound = i.stored
 WHERE sales IS NOT NULL AND year(sold_at) BETWEEN 2022 AND 2024
 """
+
+SALES_HISTORY_SQL = """
+WITH versions AS (
+  SELECT *, 2 AS source FROM sales_feed
+  UNION ALL BY NAME SELECT * EXCLUDE (sale_hour), 1 AS source FROM ticket_sales
+  UNION ALL BY NAME SELECT * EXCLUDE (sale_hour), 0 AS source FROM ticket_sales_2021
+)
+SELECT sale_id, sold_at, sales, route, travel_class, service_type, outbound, inbound FROM versions
+QUALIFY row_number() OVER (
+  PARTITION BY sale_id
+  ORDER BY source DESC, batch_no DESC, received_at DESC, sold_at DESC NULLS LAST, sales DESC NULLS LAST,
+           encode(route) DESC NULLS LAST, encode(travel_class) DESC NULLS LAST, encode(service_type) DESC NULLS LAST,
+           encode(outbound) DESC NULLS LAST, encode(inbound) DESC NULLS LAST) = 1
+"""
+
+REPORT_RELEASES_SQL = f"""
+SELECT 1 AS release, * FROM ({REPORT_SUITE_SQL}) UNION ALL SELECT 2, * FROM ({INCREMENTAL_REPORTS_SQL})
+"""
+
+UNUSUAL_SALES_SQL = f"""
+WITH clean AS ({SALES_CLEANUP_SQL}), grouped AS (
+  SELECT *, CAST(median(CAST(abs(sales) AS DECIMAL(12,3))) OVER (PARTITION BY route, travel_class, service_type) AS DOUBLE)
+            AS usual_amount
+  FROM clean WHERE sales <> 0
+)
+SELECT sale_id, sold_at, sales, route, travel_class, service_type, usual_amount
+FROM grouped WHERE abs(sales) >= CAST(round(usual_amount, 3) AS DECIMAL(13,3)) * 10
+"""
+
+WATERMARK_REVIEW_SQL = """
+WITH batch_max AS (
+  SELECT batch_no, max(sold_at) AS m FROM sales_feed GROUP BY batch_no
+), marks AS (
+  SELECT batch_no, max(m) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM batch_max
+), late AS (
+  SELECT d.delay_hours, CAST(f.sold_at AS DATE) AS sale_day, f.sales
+  FROM sales_feed f JOIN marks USING (batch_no), (VALUES (1), (6), (24), (48), (72), (96)) d(delay_hours)
+  WHERE CAST(CAST(f.sold_at AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY <= seen - to_hours(d.delay_hours)
+)
+SELECT delay_hours, count(sale_day) AS n_late, count(DISTINCT sale_day) AS n_days,
+       CAST(sum(sales) AS DECIMAL(20,2)) AS late_sales
+FROM (VALUES (1), (6), (24), (48), (72), (96)) d(delay_hours) LEFT JOIN late USING (delay_hours)
+GROUP BY delay_hours
+"""
+
+
+def _profile(table: str, name: str, is_text: bool) -> str:
+    alike = _alike(name) if is_text else "NULL"
+    unified = f"count(DISTINCT {alike})" if is_text else "CAST(NULL AS BIGINT)"
+    return f"""
+SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,
+       count(DISTINCT {name}) AS n_distinct, {unified} AS n_unified,
+       coalesce((SELECT max(n) FROM (SELECT count(*) AS n FROM {table} WHERE {name} IS NOT NULL GROUP BY {name})), 0) AS top_rows
+FROM {table}"""
+
+
+_PROFILED = {
+    "ticket_sales": TICKET_SALES,
+    "sales_feed": SALES_FEED,
+    "sales_export": SALES_EXPORT,
+    "ticket_sales_2021": TICKET_SALES,
+}
+SALES_PROFILE_SQL = "\nUNION ALL".join(
+    _profile(table, *(field.split()[0], field.endswith("string")))
+    for table, schema in _PROFILED.items()
+    for field in schema.split(", ")
+)

@@ -68,6 +68,11 @@ CASES = {
     "export_report_suite_compare": (folder.export_report_suite_compare, q.EXPORT_REPORT_SUITE_COMPARE_SQL),
     "incremental_report_job": (folder.incremental_report_job, q.INCREMENTAL_REPORTS_SQL),
     "sales_cleanup_job": (folder.sales_cleanup_job, q.SALES_CLEANUP_SQL),
+    "sales_history_job": (folder.sales_history_job, q.SALES_HISTORY_SQL),
+    "report_release_job": (folder.report_release_job, q.REPORT_RELEASES_SQL),
+    "unusual_sales": (folder.unusual_sales, q.UNUSUAL_SALES_SQL),
+    "watermark_review": (folder.watermark_review, q.WATERMARK_REVIEW_SQL),
+    "sales_profile": (folder.sales_profile, q.SALES_PROFILE_SQL),
     "file_report_job": (folder.file_report_job, q.REPORT_SUITE_SQL),
 }
 

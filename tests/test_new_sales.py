@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from fareline.operators import count_differences, side_by_side
-from fareline.plans import cleanup, refresh
+from fareline.plans import cleanup, history, refresh, releases, review
 from fareline.plans.reports import stacked_suite
 from fareline.sources import files, schemas
 from fareline.streaming import streams
@@ -93,3 +93,49 @@ def test_a_sale_counts_once_a_day_also_after_a_restart(spark, scratch):
     got = {r.sale_date: (r.n_sales, r.total_sales) for r in streams.unique_totals(spark, sink).collect()}
     want = {1: (1, Decimal(5)), 2: (2, Decimal(7)), 8: (1, Decimal(2)), 9: (1, Decimal(1))}
     assert got == {date(2025, 1, day): counts for day, counts in want.items()}
+
+
+def test_a_corrected_sale_leaves_its_month_and_old_versions_change_nothing(spark, scratch):
+    version = lambda id, month, amount, batch: (id, datetime(2024, month, 1), Decimal(amount), *[None] * 5, datetime(2024, 12, 1), batch)
+    add = lambda *rows: history.add_sales(spark.createDataFrame(rows, schemas.SALES_FEED), scratch, source=1)
+    stored = lambda: {r.sale_id: (r.sold_at and r.sold_at.month, r.sales) for r in history.read_history(spark, scratch).collect()}
+    assert stored() == {}
+    add(version(1, 3, 10, 1), version(2, 4, 20, 1), (3, None, None, *[None] * 5, datetime(2024, 12, 1), 1))
+    add(version(1, 5, 11, 2))
+    want = {1: (5, Decimal(11)), 2: (4, Decimal(20)), 3: (None, None)}
+    assert stored() == want
+    add(version(1, 3, 10, 1), version(1, 3, 9, 1))
+    assert stored() == want
+
+
+def test_readers_only_find_complete_releases(spark, scratch, monkeypatch):
+    sales = spark.createDataFrame(_rows(range(20), None), SALES)
+    with pytest.raises(ValueError):
+        releases.read_release(spark, scratch)
+    assert releases.publish(sales, scratch) == 1
+    before = set(releases.read_release(spark, scratch)["route_class_sales"].collect())
+    write = files.write
+
+    def fails_midway(df, path, *args, **kwargs):
+        if path.endswith("destinationGroupDf"):
+            raise OSError("made-up failure")
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(files, "write", fails_midway)
+    with pytest.raises(OSError):
+        releases.publish(sales.limit(3), scratch)
+    monkeypatch.undo()
+    assert set(releases.read_release(spark, scratch)["route_class_sales"].collect()) == before
+    assert releases.publish(sales.limit(3), scratch) == 2
+    assert set(releases.read_release(spark, scratch, 1)["route_class_sales"].collect()) == before
+
+
+def test_exactly_ten_times_the_usual_amount_is_unusual(spark):
+    amounts = ["12.34", "12.35", "12.35", "12.34", "0.00", "-123.45", "123.44"]
+    day = datetime(2024, 1, 1)
+    rows = [(i, day, Decimal(x), None, "c", "s", None, None, 1) for i, x in enumerate([*amounts, "12.34", "12.35"])]
+    found = review.unusual_sales(spark.createDataFrame(rows, schemas.TICKET_SALES)).collect()
+    # The median of the amounts is 12.35.
+    assert [(r.sale_id, r.usual_amount) for r in found] == []
+    more = spark.createDataFrame([*rows, (50, day, Decimal("123.50"), None, "c", "s", None, None, 1), (51, day, Decimal("1.00"), None, "c", "s", None, None, 1)], schemas.TICKET_SALES)
+    assert [(r.sale_id, r.usual_amount) for r in review.unusual_sales(more).collect()] == [(50, 12.35)]
