@@ -105,6 +105,17 @@ def test_equal_texts(docs, corpus, capacity):
     assert {r[0]: tuple(r[1:]) for r in copies.equal_texts(docs, capacity=capacity).collect()} == want
 
 
+@pytest.mark.parametrize("key_bits", [0, 3])
+def test_different_texts_with_the_same_key_are_chained(docs, corpus, key_bits):
+    want = {r.id: r[:5] for r in copies.equal_texts(docs).collect()}
+    found = copies.equal_texts(docs, capacity=8, key_bits=key_bits).collect()
+    assert {r.id: r[:5] for r in found} == want
+    links = {r.text_sha256: r.chain_link for r in found}
+    assert len(links) == len({r[4] for r in want.values()})
+    assert max(links.values()) >= len(links) / 2**key_bits
+    assert key_bits or sorted(links.values()) == list(range(1, len(links) + 1))
+
+
 def test_the_directory_doubles_until_no_bucket_is_overfull(spark):
     entries = spark.range(2000).select(F.xxhash64("id").alias("key"))
     slots, bits = copies.directory(entries, capacity=50)
