@@ -106,7 +106,7 @@ def equal_texts(
         .drop("depth", "bucket"),
         "text-index",
     )
-    return looked_up(digests, index, ["key", "text_sha256"], "group_size", often).select(
+    return looked_up(digests, index, ["key", "text_sha256"], "group_size").select(
         "id",
         "keep_id",
         "group_size",

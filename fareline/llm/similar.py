@@ -19,6 +19,13 @@ First each document is compared with one partner, and the links found are
 contracted to components. Then only documents outside their tile's main
 component are compared with those of other components, so no link between two
 components is lost.
+
+Pages that share a template without being near copies would still all be
+compared with each other. Where more than ``CROWDED`` documents lie outside the
+main component, the tile is split: its documents meet on their rarest shingles
+instead. Two sets of similarity 0.8 share a shingle among the rarest fifth of
+each, so this loses no link either, and what a template adds to every page is
+not rare.
 """
 
 from __future__ import annotations
@@ -28,15 +35,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import words
 from .components import components
+from .frequent import looked_up
 from .stored import stored
 
 ROWS, BANDS = 4, 40
 BITS = 1024
+CROWDED = 100
+SHINGLE_ROWS = 1 << 18
 
 _FACTORS = np.random.default_rng(10).integers(0, 1 << 31, ROWS * BANDS, np.uint32) * 2 + 1
 _BAND_NAMES = np.random.default_rng(11).integers(0, 1 << 64, (ROWS, BANDS), np.uint64) | 1
@@ -155,9 +165,13 @@ def similar_groups(
         ),
         "sketches",
     )
-    known = sketches.filter("id is not null and n_shingles > 0")
-    heads = known.groupBy("digest", "n_shingles").agg(F.min("id").alias("head"))
-    distinct = known.join(heads, ["digest", "n_shingles"]).filter("id = head")
+    same = ["digest", "n_shingles"]
+    heads = stored(
+        sketches.groupBy(*same).agg(F.expr("if(n_shingles > 0, min(id), null)").alias("head"), F.count("*").alias("n")),
+        "heads",
+    )
+    # The id is part of the join, which deals copies of one text to many tasks.
+    distinct = sketches.withColumn("head", F.col("id")).join(heads.drop("n"), [*same, "head"])
 
     width = math.log(100 / percent) if percent < 100 else 1
     band = F.floor(F.log("n_shingles") / width)
@@ -183,31 +197,77 @@ def similar_groups(
     links = stored(_links(pairs, sets, percent), "links")
     links = links.union(_links(_between(members, sets, components(links), percent), sets, percent))
 
-    found = components(links)
-    of_head = found.select(F.col("id").alias("head"), "component_id")
-    return (
-        sketches.join(heads, ["digest", "n_shingles"], "left")
-        .join(of_head, "head", "left")
-        .select("id", "n_shingles", F.expr("if(id is null, null, coalesce(component_id, head, id))").alias("component_id"))
+    of_head = components(links).select(F.col("id").alias("head"), "component_id")
+    groups = stored(heads.join(of_head, "head", "left"), "similar-groups")
+    return looked_up(sketches.drop("tiles"), groups, same, "n").select(
+        "id", "n_shingles", F.expr("if(id is null, null, coalesce(component_id, head, id))").alias("component_id")
     )
 
 
+def _mixed(placed: DataFrame) -> DataFrame:
+    """Members of tiles that hold several components; ``main`` is the smallest of these."""
+    parts = placed.groupBy("tile", "band").agg(F.min("part").alias("main"), F.max("part").alias("last"))
+    return placed.join(parts.filter("main < last").drop("last"), ["tile", "band"])
+
+
 def _between(members: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a tile, lie in different components and may link."""
     placed = members.join(found, "id", "left").withColumn("part", F.coalesce("component_id", "id"))
-    mixed = placed.groupBy("tile", "band").agg(F.min("part").alias("main"), F.max("part").alias("last"))
-    open_tiles = stored(
-        placed.join(mixed.filter("main < last"), ["tile", "band"])
-        .join(sets.select("id", "size", "bits"), "id")
-        .select("tile", "band", "id", "part", "main", "size", "bits"),
-        "open-tiles",
-    )
-    one, two = open_tiles.filter("part <> main").alias("one"), open_tiles.alias("two")
-    met = one.join(
+    mixed = stored(_mixed(placed.select("tile", "band", "id", "part")), "mixed-tiles")
+    others = mixed.filter("part <> main").groupBy("tile", "band").agg(F.count("*").alias("n"))
+    crowded = stored(others.filter(F.col("n") > CROWDED).select("tile", "band"), "crowded-tiles")
+    met = _met(mixed.join(crowded, ["tile", "band"], "left_anti").withColumn("leads", F.lit(True)), sets, percent)
+    if crowded.head(1):
+        busy = mixed.join(crowded, ["tile", "band"], "left_semi").select("id", "part").distinct()
+        met = met.union(_met(_mixed(_by_rare_shingles(busy, sets, percent)), sets, percent))
+    return met.distinct()
+
+
+def _met(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs within tiles; the smaller set of a pair must lead there."""
+    sized = stored(tiles.join(sets.select("id", "size", "bits"), "id"), "open-tiles")
+    one, two = sized.filter("part <> main").alias("one"), sized.alias("two")
+    pairs = one.join(
         two,
         (F.col("one.tile") == F.col("two.tile"))
         & (F.col("one.band") == F.col("two.band"))
         & (F.col("one.part") != F.col("two.part"))
+        & F.expr("(one.leads and one.size <= two.size) or (two.leads and two.size <= one.size)")
         & _may_link("one", "two", percent),
     )
-    return met.select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
+    return pairs.select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b"))
+
+
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle; ``own`` tells apart the sets of rows that share an id."""
+    for batch in batches:
+        for id, part, shingles in zip(*(batch.column(k) for k in range(3)), strict=True):
+            shingles = np.frombuffer(shingles.as_buffer(), np.int64)
+            own = int(shingles.sum())
+            for at in range(0, len(shingles), SHINGLE_ROWS):
+                some = shingles[at : at + SHINGLE_ROWS]
+                fixed = [np.full(len(some), x, np.int64) for x in (id.as_py(), part.as_py(), own, len(shingles))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*fixed, some)], ["id", "part", "own", "size", "tile"])
+
+
+def _by_rare_shingles(busy: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Tiles named by the rarest shingles of each document.
+
+    Of two sets that are similar enough, the larger has a common shingle among
+    its first ``size - percent * size / 100 + 1``, counted from the rarest, and
+    the smaller among the fewer that ``leads`` marks.
+    """
+    single = stored(
+        busy.join(sets.select("id", "shingles"), "id").mapInArrow(
+            _single_shingles, "id long, part long, own long, size long, tile long"
+        ),
+        "shingles",
+    )
+    counts = stored(single.groupBy("tile").agg(F.count("*").alias("n")), "shingle-counts")
+    rarest = Window.partitionBy("id", "own").orderBy("n", "tile")
+    ranked = looked_up(single, counts, ["tile"], "n").withColumn("place", F.row_number().over(rarest))
+    return (
+        ranked.filter(f"place <= size - ({percent} * size + 99) div 100 + 1")
+        .withColumn("leads", F.expr(f"place <= size - (2 * {percent} * size + {99 + percent}) div {100 + percent} + 1"))
+        .select("tile", F.lit(0).cast("long").alias("band"), "id", "part", "leads")
+    )

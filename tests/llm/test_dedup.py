@@ -125,7 +125,9 @@ def test_the_directory_doubles_until_no_bucket_is_overfull(spark):
     assert sum(sizes) == 2000 and max(sizes) <= 50
 
 
-def test_similar_groups(docs, corpus):
+@pytest.mark.parametrize("crowded", [0, similar.CROWDED])
+def test_similar_groups(docs, corpus, crowded, monkeypatch):
+    monkeypatch.setattr(similar, "CROWDED", crowded)
     sets = {}
     for id, text, *_ in corpus:
         words = re.sub("[A-Z]", lambda x: x[0].lower(), text or "").encode().split()
@@ -142,6 +144,34 @@ def test_similar_groups(docs, corpus):
     assert got == {id: (len(sets[id]), group[id]) for id in sets}
 
 
+def _pages(count: int) -> list[tuple]:
+    """Made-up pages that share 170 of 205 words; every fiftieth is nearly the page before it."""
+    pick = random.Random(5)
+    frame, rows = [f"t{i}" for i in range(170)], []
+    for i in range(count):
+        own = [f"p{i}x{k}" for k in range(35)]
+        if i % 50 == 49:
+            own = [*rows[-1][1].split()[170:204], "changed"]
+        rows.append((i, " ".join(frame + own)))
+    pick.shuffle(rows)
+    return rows
+
+
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    met, plain = [], similar._links
+
+    def counted(pairs, sets, percent):
+        met.append(pairs.count())
+        return plain(pairs, sets, percent)
+
+    monkeypatch.setattr(similar, "_links", counted)
+    for count in (400, 800):
+        pages = spark.createDataFrame(_pages(count), "doc_id long, text string")
+        got = {r.id: r.component_id for r in similar.similar_groups(pages).collect()}
+        assert got == {i: i - (i % 50 == 49) for i in range(count)}
+    assert met[2] + met[3] < 2.5 * (met[0] + met[1])
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1100)] + [(5, 5)]
     found = {r.id: r.component_id for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
