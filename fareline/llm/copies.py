@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .frequent import looked_up
 from .stored import stored
 
-BUCKET_TEXTS = 20_000
+BUCKET_TEXTS = 2_000
 #: Buckets grow beyond ``BUCKET_TEXTS`` rather than exceed this number, which bounds the directory.
 MOST_BUCKETS = 100_000
 SPACE_RUN = r"[\x20\x09-\x0D]+"
