@@ -16,7 +16,8 @@ threshold. The join works in tiles, and cheap tests come first:
 
 In a tile with thousands of similar documents not all pairs are looked at.
 First each document is compared with one partner, and the links found are
-contracted to components. Then only documents outside their tile's main
+contracted to components. Documents left outside their tile's main component are
+compared with one of its members, another in every tile. Then only documents outside their tile's main
 component are compared with those of other components, so no link between two
 components is lost.
 
@@ -195,6 +196,7 @@ def similar_groups(
         "sets",
     )
     links = stored(_links(pairs, sets, percent), "links")
+    links = stored(links.union(_links(_to_main(members, components(links)), sets, percent)), "more-links")
     links = links.union(_links(_between(members, sets, components(links), percent), sets, percent))
 
     of_head = components(links).select(F.col("id").alias("head"), "component_id")
@@ -210,10 +212,23 @@ def _mixed(placed: DataFrame) -> DataFrame:
     return placed.join(parts.filter("main < last").drop("last"), ["tile", "band"])
 
 
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members with ``part``, the component they belong to."""
+    part = F.coalesce("component_id", "id").alias("part")
+    return members.join(found, "id", "left").select("tile", "band", "id", part)
+
+
+def _to_main(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of a document and one member of its tile's main component, picked by hash."""
+    mixed = stored(_mixed(_placed(members, found)), "first-mixed-tiles")
+    pick = F.min(F.struct(F.xxhash64("id", "tile"), F.col("id").alias("b")))["b"].alias("b")
+    hosts = mixed.filter("part = main").groupBy("tile", "band").agg(pick)
+    return mixed.filter("part <> main").join(hosts, ["tile", "band"]).select(F.col("id").alias("a"), "b").distinct()
+
+
 def _between(members: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a tile, lie in different components and may link."""
-    placed = members.join(found, "id", "left").withColumn("part", F.coalesce("component_id", "id"))
-    mixed = stored(_mixed(placed.select("tile", "band", "id", "part")), "mixed-tiles")
+    mixed = stored(_mixed(_placed(members, found)), "mixed-tiles")
     others = mixed.filter("part <> main").groupBy("tile", "band").agg(F.count("*").alias("n"))
     crowded = stored(others.filter(F.col("n") > CROWDED).select("tile", "band"), "crowded-tiles")
     met = _met(mixed.join(crowded, ["tile", "band"], "left_anti").withColumn("leads", F.lit(True)), sets, percent)

@@ -169,7 +169,8 @@ def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
         pages = spark.createDataFrame(_pages(count), "doc_id long, text string")
         got = {r.id: r.component_id for r in similar.similar_groups(pages).collect()}
         assert got == {i: i - (i % 50 == 49) for i in range(count)}
-    assert met[2] + met[3] < 2.5 * (met[0] + met[1])
+    half = len(met) // 2
+    assert sum(met[half:]) < 2.5 * sum(met[:half])
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
