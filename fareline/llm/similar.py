@@ -36,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import words
@@ -47,6 +47,7 @@ from .stored import stored
 ROWS, BANDS = 4, 40
 BITS = 1024
 CROWDED = 100
+COUNTERS = 1 << 18
 SHINGLE_ROWS = 1 << 18
 
 _FACTORS = np.random.default_rng(10).integers(0, 1 << 31, ROWS * BANDS, np.uint32) * 2 + 1
@@ -253,36 +254,52 @@ def _met(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b"))
 
 
-def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per shingle; ``own`` tells apart the sets of rows that share an id."""
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall on each of the ``COUNTERS``, per task."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for shingles in batch.column(0):
+            np.add.at(counts, _counter(np.frombuffer(shingles.as_buffer(), np.uint64)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], ["counter", "n"])
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(20)).astype(np.int64) % COUNTERS
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The first shingles of each set, counted from the rarest; the smaller of two sets needs only those that lead."""
     for batch in batches:
         for id, part, shingles in zip(*(batch.column(k) for k in range(3)), strict=True):
-            shingles = np.frombuffer(shingles.as_buffer(), np.int64)
-            own = int(shingles.sum())
-            for at in range(0, len(shingles), SHINGLE_ROWS):
-                some = shingles[at : at + SHINGLE_ROWS]
-                fixed = [np.full(len(some), x, np.int64) for x in (id.as_py(), part.as_py(), own, len(shingles))]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*fixed, some)], ["id", "part", "own", "size", "tile"])
+            shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
+            size = len(shingles)
+            order = np.lexsort((shingles, counts[_counter(shingles)]))
+            first = shingles[order[: size - (percent * size + 99) // 100 + 1]].view(np.int64)
+            leads = np.arange(len(first)) <= size - (2 * percent * size + 99 + percent) // (100 + percent)
+            for at in range(0, len(first), SHINGLE_ROWS):
+                some = first[at : at + SHINGLE_ROWS]
+                fixed = [pa.array(np.full(len(some), x.as_py(), np.int64)) for x in (id, part)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(some), *fixed, pa.array(leads[at : at + SHINGLE_ROWS])], ["tile", "id", "part", "leads"]
+                )
 
 
 def _by_rare_shingles(busy: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Tiles named by the rarest shingles of each document.
 
     Of two sets that are similar enough, the larger has a common shingle among
-    its first ``size - percent * size / 100 + 1``, counted from the rarest, and
-    the smaller among the fewer that ``leads`` marks.
+    its first ``size - percent * size / 100 + 1``, and the smaller among fewer.
+    That holds for any order of the shingles that all documents share. Here the
+    order comes from a table of ``COUNTERS`` numbers, which has the same size for
+    any corpus: shingles on one counter pass for equally rare.
     """
-    single = stored(
-        busy.join(sets.select("id", "shingles"), "id").mapInArrow(
-            _single_shingles, "id long, part long, own long, size long, tile long"
-        ),
-        "shingles",
-    )
-    counts = stored(single.groupBy("tile").agg(F.count("*").alias("n")), "shingle-counts")
-    rarest = Window.partitionBy("id", "own").orderBy("n", "tile")
-    ranked = looked_up(single, counts, ["tile"], "n").withColumn("place", F.row_number().over(rarest))
-    return (
-        ranked.filter(f"place <= size - ({percent} * size + 99) div 100 + 1")
-        .withColumn("leads", F.expr(f"place <= size - (2 * {percent} * size + {99 + percent}) div {100 + percent} + 1"))
-        .select("tile", F.lit(0).cast("long").alias("band"), "id", "part", "leads")
+    shingles = stored(busy.join(sets.select("id", "shingles"), "id").select("id", "part", "shingles"), "busy-sets")
+    per_task = shingles.select("shingles").mapInArrow(_counted, "counter long, n long")
+    totals = per_task.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[totals["counter"].to_numpy()] = totals["n"].to_numpy()
+    rarest = shingles.mapInArrow(
+        lambda rows: _rarest(rows, counts, percent), "tile long, id long, part long, leads boolean"
     )
+    return stored(rarest.withColumn("band", F.lit(0).cast("long")), "rare-shingles")
