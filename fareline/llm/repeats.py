@@ -1,8 +1,8 @@
 """Remove passages that occur earlier in the corpus, by relative Lempel-Ziv parsing.
 
 Every document is parsed into factors: stretches copied from earlier text, the
-reference. Equal windows of words find them, and each is traced to its first
-place, so a long copy may be several factors if parts of it occur earlier. The reference is indexed in blocks, and each block is
+reference. Equal windows of words find them, and a factor goes on for as long
+as the text follows the same source. The reference is indexed in blocks, and each block is
 addressed by content: of the short word sequences inside a window, the one
 with the smallest hash (its anchor) names the block. Equal windows have equal
 anchors, so a window needs to be looked up in one block only, which gives the
@@ -14,6 +14,10 @@ position, also where one factor ends and the next begins, so a copied window
 that lies across a factor boundary is found too. Before anything is sent to a
 block, equal windows of one task are matched there, so a passage that stands
 in a third of all documents reaches its block once per task.
+
+Windows that differ but hold the same common phrase share its anchor. Anchors
+with more windows than a usual block are found first, by a count over all
+documents, and their windows are addressed by their own hash instead.
 """
 
 from __future__ import annotations
@@ -23,14 +27,17 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import words
 from .keys import document_key
+from .stored import stored
 
 ANCHOR_WORDS = 8
 BUFFERED_WINDOWS = 2_000_000
+#: Different windows at one anchor, of those a task holds at a time, from which on it is counted.
+COUNTED_WINDOWS = 16
 
 COLUMNS = ("docs", "starts", "counts", "hashes", "source_docs", "source_starts")
 PHRASES = ", ".join(["block int", *[f"{name} binary" for name in COLUMNS]])
@@ -83,23 +90,10 @@ def _parse(doc: np.ndarray, at: np.ndarray, hashes: np.ndarray, window: int):
     return fresh, (doc[first], at[first], length, doc[origin], at[origin])
 
 
-def _phrases(batches: Iterator[pa.RecordBatch], window: int, blocks: int) -> Iterator[pa.RecordBatch]:
-    """Windows addressed to their blocks, and factors already found within the task."""
+def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Id, start, hash and anchor of all windows, about ``BUFFERED_WINDOWS`` at a time."""
     anchor_words = min(ANCHOR_WORDS, window)
     held: list[tuple[np.ndarray, ...]] = []
-
-    def sent():
-        doc, at, hashes, anchors = (np.concatenate(x) for x in zip(*held, strict=True))
-        held.clear()
-        order = np.argsort(doc, kind="stable")
-        doc, at, hashes, anchors = doc[order], at[order], hashes[order], anchors[order]
-        fresh, factors = _parse(doc, at, hashes, window)
-        yield from _packed(factors[0].view(np.uint64), blocks, factors[:3], factors[3:], None)
-        doc, at, hashes, anchors = doc[fresh], at[fresh], hashes[fresh], anchors[fresh]
-        starts = _stretches((doc, 0), (at, 1), (anchors, 0))
-        phrases = (doc[starts], at[starts], _lengths(starts, len(doc)))
-        yield from _packed(anchors[starts], blocks, phrases, (), hashes)
-
     waiting = 0
     for batch in words.pieces(batches):
         found = words.split(batch.column(1))
@@ -120,10 +114,46 @@ def _phrases(batches: Iterator[pa.RecordBatch], window: int, blocks: int) -> Ite
         )
         waiting += len(begin)
         if waiting >= BUFFERED_WINDOWS:
-            yield from sent()
+            yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+            held.clear()
             waiting = 0
     if held:
-        yield from sent()
+        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+
+
+def _counted(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Different windows at each anchor that has several, and of all anchors under NULL."""
+    for _, _, hashes, anchors in _windows(batches, window):
+        _, once = np.unique(hashes, return_index=True)
+        names, counts = np.unique(anchors[once], return_counts=True)
+        many = counts >= COUNTED_WINDOWS
+        names = pa.array([None, *names[many].view(np.int64).tolist()], pa.int64())
+        yield pa.RecordBatch.from_arrays([names, pa.array([len(once), *counts[many].tolist()], pa.int64())], ["anchor", "n"])
+
+
+def _busy_anchors(rows: DataFrame, window: int, blocks: int) -> np.ndarray:
+    """Anchors with more windows than a usual block; there are fewer of them than blocks."""
+    counts = rows.mapInArrow(lambda x: _counted(x, window), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "anchor-counts")
+    total = counts.filter("anchor is null").agg(F.sum("n")).first()[0] or 0
+    busy = counts.filter(F.col("anchor").isNotNull() & (F.col("n") > total / blocks)).select("anchor").toArrow()
+    return busy["anchor"].to_numpy().view(np.uint64)
+
+
+def _phrases(
+    batches: Iterator[pa.RecordBatch], window: int, blocks: int, busy: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Windows addressed to their blocks, and factors already found within the task."""
+    for doc, at, hashes, anchors in _windows(batches, window):
+        order = np.argsort(doc, kind="stable")
+        doc, at, hashes, anchors = doc[order], at[order], hashes[order], anchors[order]
+        fresh, factors = _parse(doc, at, hashes, window)
+        yield from _packed(factors[0].view(np.uint64), blocks, factors[:3], factors[3:], None)
+        doc, at, hashes, anchors = doc[fresh], at[fresh], hashes[fresh], anchors[fresh]
+        anchors = np.where(np.isin(anchors, busy), hashes, anchors)
+        starts = _stretches((doc, 0), (at, 1), (anchors, 0))
+        phrases = (doc[starts], at[starts], _lengths(starts, len(doc)))
+        yield from _packed(anchors[starts], blocks, phrases, (), hashes)
 
 
 def _packed(keys, blocks, phrases, sources, hashes) -> Iterator[pa.RecordBatch]:
@@ -185,11 +215,28 @@ def factors(docs: DataFrame, window: int = 20, id: str = "doc_id", text: str = "
 
     The index is cut into eight blocks for each shuffle partition, and a task
     holds one block at a time: size partitions as for any other shuffle.
+    The texts are read twice, first to find common phrases.
     """
     blocks = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(document_key(id, text, first=True).alias("id"), F.col(text).alias("text"))
-    phrases = rows.mapInArrow(lambda rows: _phrases(rows, window, blocks), PHRASES)
-    return phrases.groupBy("block").applyInArrow(lambda rows: _block_factors(rows, window), FACTORS)
+    busy = _busy_anchors(rows, window, blocks)
+    phrases = rows.mapInArrow(lambda rows: _phrases(rows, window, blocks, busy), PHRASES)
+    return _joined(phrases.groupBy("block").applyInArrow(lambda rows: _block_factors(rows, window), FACTORS), window)
+
+
+def _joined(parts: DataFrame, window: int) -> DataFrame:
+    """Join factors of one document that go on where another ends, in it and in its source."""
+    same_source = Window.partitionBy("id", "source_id", F.col("source_start") - F.col("start")).orderBy("start")
+    before = F.max(F.col("start") + F.col("n_words")).over(same_source.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > before - (window - 1), F.lit(True)).cast("int")
+    return (
+        parts.repartition("id")
+        .withColumn("begins", begins)
+        .withColumn("factor", F.sum("begins").over(same_source))
+        .groupBy("id", "source_id", (F.col("source_start") - F.col("start")).alias("shift"), "factor")
+        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n_words")).alias("stop"))
+        .select("id", "start", (F.col("stop") - F.col("start")).alias("n_words"), "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
+    )
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,32 @@ def test_factors_point_to_earlier_equal_words(docs, corpus):
         assert texts[r.id][r.start : r.start + r.n_words] == copied
 
 
+def test_a_long_copy_is_one_factor(spark):
+    prose = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    copied = prose("w", 300)
+    rows = [(1, f"{prose('a', 25)} {copied}"), (2, f"{prose('b', 40)} {copied} {prose('c', 30)}")]
+    found = repeats.factors(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()
+    assert [tuple(r) for r in found] == [(2, 40, 300, 1, 25)]
+
+
+def test_windows_around_a_common_phrase_are_spread_over_blocks(spark):
+    phrase = " ".join(f"common{i}" for i in range(8))
+    own = lambda i, side: " ".join(f"{side}{i}x{k}" for k in range(12))
+    texts = [(i, f"{own(i % 900, 'a')} {phrase} {own(i % 900, 'b')}") for i in range(1000)]
+    docs = spark.createDataFrame(texts, "id long, text string").repartition(3)
+    blocks = 64
+    busy = repeats._busy_anchors(docs, 20, blocks)
+    assert 1 <= len(busy) < blocks
+
+    def largest(anchors):
+        sent = docs.mapInArrow(lambda rows: repeats._phrases(rows, 20, blocks, anchors), repeats.PHRASES)
+        return max(r.n for r in sent.groupBy("block").agg(F.sum(F.length("hashes")).alias("n")).collect() if r.n)
+
+    assert 5 * largest(busy) < largest(busy[:0])
+    got = {r.id: r.n_removed for r in repeats.without_repeats(docs, id="id").collect()}
+    assert got == {i: 32 * (i >= 900) for i in range(1000)}
+
+
 def test_rows_that_share_an_id_or_lack_one(spark):
     text = " ".join(map(str, range(30)))
     rows = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
