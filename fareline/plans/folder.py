@@ -9,6 +9,7 @@ fresh path in the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from fareline.operators.periods import by_period
 from fareline.operators.positions import with_positions
 from fareline.operators.ranks import EXACT_MEDIAN
 from fareline.operators.select import keep_columns, keep_range, keep_values, rename
-from fareline.plans import analyses, cleanup, history, jobs, refresh, releases, reports, review
+from fareline.plans import analyses, cleanup, forecast, history, jobs, refresh, releases, reports, review
 from fareline.sources import export, files, jdbc
 from fareline.sources.scratch import scratch_path
 
@@ -490,6 +491,11 @@ def unusual_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.unusual_sales(_sales(spark, data_dir))
 
 
+def route_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets each route is expected to sell per day of the 52 weeks from 2024 on, and those it sold."""
+    return forecast.route_forecast(_sales(spark, data_dir), date(2024, 1, 1))
+
+
 def watermark_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the daily stream would drop as late under several watermark delays."""
     return review.watermark_review(_table(spark, data_dir, "sales_feed"))
