@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fareline.sources.scratch import checkpoint_root, scratch_path
+from fareline.sources.scratch import checkpoint_root, stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table under the session's checkpoint folder and read it back.
-
-    The files stay after the job, since its lazy result reads them; clear the
-    checkpoint folder as for any other checkpoints.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["checkpointed", "stored"]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from fareline.functions.names import column
 from fareline.plans.columns import with_sale_hour
 from fareline.sources import files
+from fareline.sources.scratch import stored
 
 SPELLED = ("route", "travel_class", "service_type", "outbound", "inbound")
 FIRST_YEAR, LAST_YEAR = 2022, 2024
@@ -24,16 +26,19 @@ def folded(text: str | None) -> str | None:
     return "".join(unicodedata.normalize("NFC", text).split()).translate(_ONE_I).lower()
 
 
-def spellings(df: DataFrame, name: str) -> DataFrame:
-    """``stored, unified``: every value that has a more frequent spelling, and that spelling.
+def spellings(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``name, stored, unified``: every value of the columns ``names`` that has a more frequent spelling, and that spelling.
 
-    Of equally frequent ones, the first in code-point order is taken. Values are
-    counted before they are folded, so Python sees each spelling once.
+    Of equally frequent ones, the first in code-point order is taken. The counts
+    are stored before they are folded: otherwise Spark moves the folding ahead
+    of the count, and Python sees every row instead of each spelling once.
     """
-    counts = df.where(column(name).isNotNull()).groupBy(column(name).alias("stored")).count()
+    cells = F.array(*[F.struct(F.lit(name).alias("name"), column(name).alias("stored")) for name in names])
+    values = df.select(F.explode(cells).alias("cell")).select("cell.*").where("stored is not null")
+    counts = stored(values.groupBy("name", "stored").count(), "spelling-counts")
     alike = counts.withColumn("alike", F.udf(folded, "string", useArrow=True)("stored"))
-    best = alike.groupBy("alike").agg(F.min(F.struct(-F.col("count"), "stored"))["stored"].alias("unified"))
-    return alike.join(best, "alike").where("stored <> unified").select("stored", "unified")
+    best = alike.groupBy("name", "alike").agg(F.min(F.struct(-F.col("count"), "stored"))["stored"].alias("unified"))
+    return alike.join(best, ["name", "alike"]).where("stored <> unified").select("name", "stored", "unified")
 
 
 def unusable(time: str = "sold_at", amount: str = "sales") -> Column:
@@ -48,11 +53,13 @@ def unusable(time: str = "sold_at", amount: str = "sales") -> Column:
 
 def unified(df: DataFrame, names=SPELLED) -> DataFrame:
     """Give each value of the columns ``names`` its most frequent spelling; NULL stays NULL."""
+    # Stored, so that Spark knows how few they are and needn't shuffle the table to look them up.
+    better = stored(spellings(df, names), "spellings")
     result = df
     for name in names:
-        better = spellings(df, name).toDF("_stored", "_unified")
+        own = better.where(F.col("name") == name).select(F.col("stored").alias("_stored"), F.col("unified").alias("_unified"))
         result = (
-            result.join(better, column(name) == F.col("_stored"), "left")
+            result.join(own, column(name) == F.col("_stored"), "left")
             .withColumn(name, F.coalesce("_unified", column(name)))
             .drop("_stored", "_unified")
         )

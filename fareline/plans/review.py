@@ -12,6 +12,7 @@ from fareline.functions.names import column
 from fareline.operators.ranks import exact_median
 from fareline.plans.cleanup import cleaned, folded
 from fareline.sources.literal import literal_table
+from fareline.sources.scratch import stored
 
 DELAY_HOURS = (1, 6, 24, 48, 72, 96)
 KIND_OF_SALE = ("route", "travel_class", "service_type")
@@ -62,8 +63,8 @@ def unusual_sales(sales: DataFrame, times: int = 10, by: Sequence[str] = KIND_OF
     Spellings and repeats don't matter, and neither do free passes. Amounts are
     compared as exact decimals; a median of cents has three decimals at most.
     """
-    rows = cleaned(sales).where("sales <> 0").withColumn("amount", F.abs("sales"))
-    usual = exact_median(rows, by, "amount", "usual_amount")
+    rows = stored(cleaned(sales).where("sales <> 0").withColumn("amount", F.abs("sales")), "cleaned-sales")
+    usual = stored(exact_median(rows, by, "amount", "usual_amount"), "usual-amounts")
     usual = usual.select(*[column(c).alias(f"_{c}") for c in by], "usual_amount")
     same = reduce(lambda a, b: a & b, [column(c).eqNullSafe(F.col(f"_{c}")) for c in by])
     least = F.round("usual_amount", 3).cast("decimal(13,3)") * times
