@@ -17,6 +17,15 @@ from fareline.functions.names import column
 from fareline.sources.scratch import checkpoint_root
 
 
+#: Rows a task can sort or hash by their whole content within a few hundred MB.
+TASK_ROWS = 200_000
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks to deal ``rows`` out to, so that the memory of one doesn't grow with the table."""
+    return rows // TASK_ROWS + 1
+
+
 def numbered_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The rows dealt out in ranges of ``order``, with the range's number in ``_part``.
 

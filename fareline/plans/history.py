@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.operators.positions import tasks_for
 from fareline.sources import files
 from fareline.sources.literal import literal_table
+from fareline.sources.scratch import stored
 
 SALE = ("sold_at", "sales", "route", "travel_class", "service_type", "outbound", "inbound")
 # What decides between versions of a sale: the table it came from, then its batch and time of arrival.
@@ -27,6 +29,8 @@ _RECORD = "run int, month int"
 def last_versions(rows: DataFrame) -> DataFrame:
     """Each sale's last version, whole; of equal versions the row with the greatest values, NULL lowest."""
     names = ["source", "batch_no", "received_at", *SALE]
+    # A sale has few versions. Looking for them in each file's part first would sort it whole.
+    rows = rows.repartition(tasks_for(rows.count()), "sale_id")
     return rows.groupBy("sale_id").agg(F.max(F.struct(*names)).alias("last")).select("sale_id", "last.*")
 
 
@@ -68,7 +72,8 @@ def add_sales(rows: DataFrame, store: str, source: int) -> None:
         (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
         for name, kind in (("batch_no", "int"), ("received_at", "timestamp_ntz"))
     ]
-    new = _with_month(last_versions(rows.select("sale_id", F.lit(source).alias("source"), *arrival, *SALE)))
+    new = last_versions(rows.select("sale_id", F.lit(source).alias("source"), *arrival, *SALE))
+    new = _with_month(stored(new, "new-sales"))
     old = _stored(spark, store)
     moved = old.join(new.select("sale_id"), "sale_id", "left_semi").select("month")
     months = sorted(r.month for r in new.select("month").union(moved).distinct().collect())
@@ -76,7 +81,9 @@ def add_sales(rows: DataFrame, store: str, source: int) -> None:
         return
     run = (_record(spark, store).agg(F.max("run")).first()[0] or 0) + 1
     both = old.where(F.col("month").isin(months)).unionByName(new).drop("month")
-    result = _with_month(last_versions(both)).repartition("month", F.pmod("sale_id", F.lit(16)))
+    tasks = tasks_for(both.count())
+    parts = F.pmod("sale_id", F.lit(tasks // len(months) + 1))
+    result = _with_month(last_versions(both)).repartition(tasks, "month", parts)
     files.write(result, f"{store.rstrip('/')}/run={run}", mode="overwrite", partition_by=["month"])
     recorded = literal_table(spark, [(run, month) for month in months], _RECORD)
     files.write(recorded.coalesce(1), f"{store.rstrip('/')}/recorded", mode="append")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from fareline.plans import cleanup
+from pyspark.sql import functions as F
+
+from fareline.operators import positions
+from fareline.plans import cleanup, history
 
 
 def made_up_sales(spark, n: int):
@@ -24,3 +27,12 @@ def test_python_sees_spellings_not_sales(spark):
     assert "EvalPython" not in clean._jdf.queryExecution().executedPlan().toString()
     assert [r.travel_class for r in clean.select("travel_class").distinct().collect()] == ["Ekonomi"]
     assert clean.count() == 90
+
+
+def test_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(positions, "TASK_ROWS", 10)
+    arrival = [F.lit(1).alias("source"), F.lit(None).cast("timestamp_ntz").alias("received_at")]
+    rows = made_up_sales(spark, 90).select("*", *arrival, F.explode(F.array(F.lit(1), F.lit(2))).alias("batch_no"))
+    last = history.last_versions(rows)
+    assert last.rdd.getNumPartitions() == 19
+    assert last.where("batch_no = 2").count() == last.count() == 90
