@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.names import column
+from fareline.operators.positions import tasks_for
 from fareline.plans.columns import with_sale_hour
 from fareline.sources import files
 from fareline.sources.scratch import stored
@@ -68,7 +69,9 @@ def unified(df: DataFrame, names=SPELLED) -> DataFrame:
 
 def cleaned(sales: DataFrame) -> DataFrame:
     """Usable sales with one spelling per value and the hour of the sale time, each different row once."""
-    return with_sale_hour(unified(sales).where(unusable().isNull())).distinct()
+    usable = with_sale_hour(unified(sales).where(unusable().isNull()))
+    # Equal rows meet first: few rows repeat, so looking for them in each file's part would hold it whole.
+    return usable.repartition(tasks_for(sales.count()), *map(column, usable.columns)).distinct()
 
 
 def run_cleanup_job(spark: SparkSession, source: str, clean: str, aside: str) -> None:

@@ -29,6 +29,14 @@ def test_python_sees_spellings_not_sales(spark):
     assert clean.count() == 90
 
 
+def test_cleaning_deals_sales_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(positions, "TASK_ROWS", 10)
+    sales = made_up_sales(spark, 90)
+    clean = cleanup.cleaned(sales.unionByName(sales))
+    assert clean.rdd.getNumPartitions() == 19
+    assert clean.count() == 90
+
+
 def test_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(positions, "TASK_ROWS", 10)
     arrival = [F.lit(1).alias("source"), F.lit(None).cast("timestamp_ntz").alias("received_at")]
