@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.names import column
+from fareline.operators.positions import tasks_for
 from fareline.operators.ranks import exact_median
 from fareline.plans.cleanup import cleaned, folded
 from fareline.sources.literal import literal_table
@@ -25,24 +26,33 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     and is NULL for others. Each table is read once; its values are counted before anything else is done with them.
     """
 
-    def values(name: str, df: DataFrame) -> DataFrame:
+    found = ["table_name", "column_name", "is_text"]
+
+    def values(name: str, df: DataFrame, tasks: int) -> DataFrame:
+        """How often each value occurs in each of several parts of a table, which are small enough to count in memory."""
+        texts = [column(f.name).cast("string") for f in df.schema]
         cells = [
             F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.typeName() == "string").alias("is_text"),
-                column(f.name).cast("string").alias("value"),
+                F.lit(f.name).alias("column_name"), F.lit(f.dataType.typeName() == "string").alias("is_text"), text.alias("value")
             )
-            for f in df.schema
+            for f, text in zip(df.schema, texts, strict=True)
         ]
-        return df.select(F.lit(name).alias("table_name"), F.explode(F.array(*cells)).alias("cell")).select("table_name", "cell.*")
-
-    cells = reduce(DataFrame.unionByName, [values(name, df) for name, df in tables.items()])
-    found = ["table_name", "column_name", "is_text"]
-    counts = cells.groupBy(*found, "value").agg(F.count("*").alias("n"))
-    alike = F.when(F.col("is_text"), F.udf(folded, "string", useArrow=True)("value"))
-    # Alike values come together first, so that no column's values have to meet in one place.
-    spelled = counts.withColumn("alike", alike).withColumn("other", F.when(~F.col("is_text"), F.col("value")))
-    spelled = spelled.groupBy(*found, "alike", "other").agg(
+        part = F.pmod(F.xxhash64(*texts), F.lit(8 * tasks)).alias("part")
+        dealt = df.select(part, F.array(*cells).alias("cells")).repartition(tasks, "part")
+        return (
+            dealt.select("part", F.lit(name).alias("table_name"), F.explode("cells").alias("cell"))
+            .select("part", "table_name", "cell.*")
+            .groupBy("part", *found, "value")
+            .agg(F.count("*").alias("n"))
+        )
+
+    tasks = {name: tasks_for(df.count()) for name, df in tables.items()}
+    parts = reduce(DataFrame.unionByName, [values(name, df, tasks[name]) for name, df in tables.items()])
+    dealt = parts.repartition(4 * sum(tasks.values()), *found, "value")
+    counts = dealt.groupBy(*found, "value").agg(F.sum("n").alias("n"))
+    # Python gets texts only. Alike ones come together first, so that no column's values have to meet in one place.
+    alike = F.udf(folded, "string", useArrow=True)(F.when(F.col("is_text"), F.col("value")))
+    spelled = counts.withColumn("alike", alike).groupBy(*found, "alike").agg(
         F.sum("n").alias("n"),
         F.count("value").alias("values"),
         F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fareline.operators import positions
-from fareline.plans import cleanup, history
+from fareline.plans import cleanup, history, review
 
 
 def made_up_sales(spark, n: int):
@@ -44,3 +44,13 @@ def test_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
     last = history.last_versions(rows)
     assert last.rdd.getNumPartitions() == 19
     assert last.where("batch_no = 2").count() == last.count() == 90
+
+
+def test_profile_counts_values_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(positions, "TASK_ROWS", 10)
+    profile = review.column_profile({"sales": made_up_sales(spark, 90)})
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert ", 10), REPARTITION_BY_NUM" in plan and ", 40), REPARTITION_BY_NUM" in plan
+    found = {r.column_name: r for r in profile.collect()}
+    assert (found["sale_id"].n_distinct, found["sale_id"].n_unified, found["sale_id"].top_rows) == (90, None, 1)
+    assert (found["travel_class"].n_distinct, found["travel_class"].n_unified, found["travel_class"].top_rows) == (2, 1, 60)
