@@ -9,6 +9,7 @@ gives one piece on either side. Only the last sequence can be short.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,11 +26,40 @@ from .memo import Memo, totals
 from .stored import stored
 
 TOKENIZER = "word_bpe_49k.json"
+#: Rules that keep letters and digits apart from the signs after them.
+NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PRE_TOKENIZER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+
+
+def _signs_apart(path: str) -> bool:
+    """Whether ids stay the same when a text is cut before each sign that follows a letter or digit.
+
+    Far fewer words then differ, since ``end``, ``end,`` and ``end.`` share one.
+    """
+    with open(path, encoding="utf-8") as file:
+        rules = json.load(file)
+    names = pa.array([token["content"] for token in rules["added_tokens"]], pa.string())
+    whole = len(words.split(names, signs=True).begin) == len(names)
+    return whole and rules["normalizer"] == NORMALIZER and rules["pre_tokenizer"] == PRE_TOKENIZER
 
 
 @lru_cache(maxsize=1)
-def _word_ids(path: str) -> tuple[Memo, np.dtype]:
-    """Ids of single words, and the smallest type that holds the vocabulary.
+def _word_ids(path: str) -> tuple[Memo, np.dtype, bool]:
+    """Ids of single words, the smallest type that holds the vocabulary, and whether signs begin words.
 
     The tokenizer must drop white space and never join words across it.
     """
@@ -49,14 +79,14 @@ def _word_ids(path: str) -> tuple[Memo, np.dtype]:
             counts.append(np.diff(np.searchsorted(places, starts)))
         return np.concatenate(ids), np.concatenate(counts)
 
-    return Memo(encode, kind), kind
+    return Memo(encode, kind), kind, _signs_apart(path)
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    memo, kind = _word_ids(path)
+    memo, kind, signs = _word_ids(path)
     end, part, at = np.array([end_id], kind).tobytes(), TaskContext.get().partitionId(), 0
     for batch in words.pieces(batches):
-        found = words.split(batch.column(1))
+        found = words.split(batch.column(1), signs=signs)
         ids, counts = memo.look_up(found.hashes, found.word)
         cuts = totals(counts, found.first)
         n = np.diff(cuts) + 1

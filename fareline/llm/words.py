@@ -8,6 +8,7 @@ however many or long the texts are (one very long text is a piece by itself).
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -20,6 +21,9 @@ import pyarrow.compute as pc
 PIECE_BYTES = 1 << 19
 
 _WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_PLAIN = np.isin(np.arange(256), list(string.ascii_letters.encode() + string.digits.encode()))
+#: Without ``|``, which stands within the names of special tokens.
+_SIGN = np.isin(np.arange(256), list(string.punctuation.replace("|", "").encode()))
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 _LOWER = np.arange(256)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -93,12 +97,18 @@ def byte_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return span_hashes(_BYTE_VALUES[data], begin, end)
 
 
-def split(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; ``lower`` folds A-Z to a-z first."""
+def split(texts: pa.Array, lower: bool = False, signs: bool = False) -> Words:
+    """The words of each text; ``lower`` folds A-Z to a-z first.
+
+    With ``signs`` every ASCII sign but ``|`` that follows an ASCII letter or digit
+    begins a new word: ``it's,`` gives ``it``, ``'s`` and ``,``.
+    """
     data, at = text_bytes(texts)
     dark = ~_WHITE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
+    if signs:
+        edge[1:-1] |= _PLAIN[data[:-1]] & _SIGN[data[1:]]
     before = np.concatenate(([False], dark[:-1])) if len(data) else dark
     begin = np.flatnonzero(dark & (~before | edge[:-1]))
     after = np.concatenate((dark[1:], [False])) if len(data) else dark

@@ -11,12 +11,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fareline.llm import bpe, fertility, jobs, language, licences, packing, pii, quality
+from fareline.llm import bpe, fertility, jobs, language, licences, packing, pii, quality, words
+from fareline.llm.memo import Memo, totals
 
 SCHEMA = "doc_id long, text string, ids string, n long"
 PARTS = ["a", "The", " ", "  ", "\n", "é", "'s", "1", "!", "\t", "日本", "\x1c", "<|endoftext|>", "\r\n", "́", "\x85", "😀"]
@@ -65,6 +67,37 @@ def test_packed_pieces_hold_every_token_once(odd):
     assert {sequences[i] for i in range(len(sequences) - 1)} == {64}
 
 
+def test_words_that_come_up_again_outlast_a_full_memo():
+    computed = []
+
+    def compute(new):
+        computed.extend(new)
+        return np.array(new), np.ones(len(new), np.int64)
+
+    memo = Memo(compute, np.int64, entries=8)
+    for i in range(10, 100, 3):
+        batch = np.array([1, 2, i, i + 1, i + 2], np.uint64)
+        values, counts = memo.look_up(batch, lambda k, batch=batch: int(batch[k]))
+        assert values.tolist() == batch.tolist() and counts.tolist() == [1] * 5
+        assert len(memo.slots) <= 8
+    assert sorted(computed) == [1, 2, *range(10, 100)]
+
+
+def test_signs_after_letters_are_tokenised_apart():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    tokenizer, (memo, _, signs) = Tokenizer.from_file(path), packing._word_ids(path)
+    # Made up for the test: every order of signs, marks and special tokens' names.
+    parts = [*"ast1J',.|=_é \u0338\u030c\x1c", "re", "<|endoftext|>", "<|", "|>", "end", "end,", "end."]
+    pick = random.Random(6)
+    texts = ["end end, end. end's", *("".join(pick.choices(parts, k=pick.randint(1, 20))) for _ in range(3000))]
+    found = words.split(pa.array(texts), signs=signs)
+    assert [found.word(i) for i in range(found.first[1])] == [b"end", b"end", b",", b"end", b".", b"end", b"'s"]
+    ids, counts = memo.look_up(found.hashes, found.word)
+    cuts = totals(counts, found.first)
+    for text, a, b in zip(texts, cuts[:-1], cuts[1:], strict=True):
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
